@@ -147,3 +147,65 @@ def dense_global_index(
     return joined.withColumn(
         name, F.col("_coff") + F.col("_foff") + F.row_number().over(in_fine) - 1
     ).drop("_fine", "_coarse", "_coff", "_foff")
+
+
+def per_series_windows(
+    df: DataFrame,
+    keys: Sequence[str],
+    before: int,
+    after: int,
+    compute,
+    order: str = "open_time_ms",
+    chunk_rows: int = CHUNK_ROWS,
+    bucket_width: Column | None = None,
+) -> DataFrame:
+    """Evaluate row-offset windows per series without gathering a series in one task.
+
+    ``compute(frame, window)`` adds columns using ``window`` (per series and
+    chunk, ordered by position) and may look at most ``before`` rows back and
+    ``after`` rows ahead. The result has one row per input row, with ``rn``,
+    ``n`` and ``_chunk`` added.
+    """
+    keys = list(keys)
+    indexed = index_series(df, keys, order, bucket_width)
+    ctx = with_context(indexed, before, after, chunk_rows)
+    return keep_home(compute(ctx, chunk_window(keys)))
+
+
+def running_sum(chunked: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
+    """Running sum of ``value`` over each whole series, in position order.
+
+    ``chunked`` has ``rn`` and ``_chunk`` (one row per position). Chunk totals
+    are prefix-summed over the small per-chunk table and added to the
+    running sum inside each chunk. NULL values add nothing.
+    """
+    keys = list(keys)
+    totals = chunked.groupBy(*keys, "_chunk").agg(F.coalesce(F.sum(value), F.lit(0.0)).alias("_tot"))
+    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "_chunk", F.coalesce(F.sum("_tot").over(before), F.lit(0.0)).alias("_off"))
+    inside = chunk_window(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = F.coalesce(F.sum(value).over(inside), F.lit(0.0))
+    return chunked.join(offsets, [*keys, "_chunk"]).withColumn(out, F.col("_off") + local).drop("_off")
+
+
+def running_drawdown(chunked: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
+    """Per row, the drop of the cumulative sum of ``value`` below its running peak (peak starts at 0)."""
+    keys = list(keys)
+    inside = chunk_window(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = chunked.withColumn("_lcum", F.coalesce(F.sum(value).over(inside), F.lit(0.0)))
+    summary = local.groupBy(*keys, "_chunk").agg(
+        F.coalesce(F.sum(value), F.lit(0.0)).alias("_tot"), F.max("_lcum").alias("_lmax")
+    )
+    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    with_off = summary.withColumn("_off", F.coalesce(F.sum("_tot").over(before), F.lit(0.0)))
+    carry = with_off.select(
+        *keys,
+        "_chunk",
+        "_off",
+        F.greatest(F.lit(0.0), F.coalesce(F.max(F.col("_off") + F.col("_lmax")).over(before), F.lit(0.0))).alias(
+            "_peak_in"
+        ),
+    )
+    joined = local.join(carry, [*keys, "_chunk"]).withColumn("_cum", F.col("_off") + F.col("_lcum"))
+    peak = F.greatest(F.col("_peak_in"), F.max("_cum").over(inside))
+    return joined.withColumn(out, peak - F.col("_cum")).drop("_lcum", "_off", "_peak_in", "_cum")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -50,7 +51,7 @@ def _same(a, b, tol: float) -> bool:
         if math.isinf(a) or math.isinf(b):
             return a == b
         return abs(a - b) <= tol * max(1.0, abs(a), abs(b))
-    if hasattr(a, "date") and not isinstance(a, str) and hasattr(b, "date") and not isinstance(b, str):
+    if isinstance(a, (datetime.date, pd.Timestamp)) or isinstance(b, (datetime.date, pd.Timestamp)):
         return pd.Timestamp(a) == pd.Timestamp(b)
     return a == b
 
