@@ -112,12 +112,15 @@ def dense_global_index(
     fine_ms: int = 60_000,
     coarse_ms: int = 86_400_000,
     name: str = "row_index",
+    total: str | None = None,
 ) -> DataFrame:
     """Number all rows from 0 by ``order`` (whose first column is the time ``time_ms``).
 
     Rows are counted per fine time bucket; fine buckets are prefix-summed
     within their coarse bucket, coarse buckets over the small table of
-    coarse totals. Only one fine bucket's rows are ever sorted together.
+    coarse totals (one row per day by default). Only one fine bucket's rows
+    are ever sorted together. With ``total``, the overall row count is added
+    under that name.
     """
     fine = F.floor(F.col(time_ms) / F.lit(fine_ms)).cast("long")
     bucketed = df.withColumn("_fine", fine).withColumn(
@@ -131,6 +134,7 @@ def dense_global_index(
             F.sum("_ccnt").over(Window.orderBy("_coarse").rowsBetween(Window.unboundedPreceding, 0))
             - F.col("_ccnt")
         ).alias("_coff"),
+        F.sum("_ccnt").over(Window.partitionBy()).alias("_total"),
     )
     fine_offsets = fine_counts.select(
         "_coarse",
@@ -144,9 +148,10 @@ def dense_global_index(
     ).join(coarse_offsets, "_coarse")
     joined = bucketed.join(fine_offsets, ["_coarse", "_fine"])
     in_fine = Window.partitionBy("_fine").orderBy(*order)
-    return joined.withColumn(
-        name, F.col("_coff") + F.col("_foff") + F.row_number().over(in_fine) - 1
-    ).drop("_fine", "_coarse", "_coff", "_foff")
+    out = joined.withColumn(name, F.col("_coff") + F.col("_foff") + F.row_number().over(in_fine) - 1)
+    if total:
+        out = out.withColumnRenamed("_total", total)
+    return out.drop("_fine", "_coarse", "_coff", "_foff", "_total")
 
 
 def per_series_windows(

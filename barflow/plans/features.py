@@ -10,7 +10,7 @@ from barflow.operators.ema import exact_ema
 from barflow.operators.features import feature_table
 from barflow.operators.sequence import CHUNK_ROWS, add_chunk, index_series
 from barflow.plans.bars_sql import FEATURE_ROWS_CTE, FIRST_ARRIVAL_BARS_CTE, VOLUME_EMA_CTE, with_ctes
-from barflow.schema import SERIES
+from barflow.schema import MODEL_INPUTS, SERIES
 from barflow.sources import tables
 
 
@@ -117,3 +117,67 @@ SELECT * FROM (
 WHERE rn <= 5
 """
 )
+
+
+CORRELATION_VARIABLES = [*MODEL_INPUTS, "target"]
+
+
+def feature_correlations_of(features: DataFrame) -> DataFrame:
+    """Pearson correlation of every ordered pair of model inputs and the label, in one pass."""
+    pairs = [
+        (x, y) for i, x in enumerate(CORRELATION_VARIABLES) for y in CORRELATION_VARIABLES[i + 1 :]
+    ]
+    aggs = [F.corr(F.col(x).cast("double"), F.col(y).cast("double")).alias(f"{x}__{y}") for x, y in pairs]
+    one = features.agg(*aggs)
+    rows = F.array(
+        *[
+            F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), F.col(f"{x}__{y}").alias("corr"))
+            for x, y in pairs
+        ]
+    )
+    out = one.select(F.explode(rows).alias("r")).select("r.x", "r.y", "r.corr")
+    return out.withColumn("corr", F.when(~F.isnan("corr"), F.col("corr")))
+
+
+def feature_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pearson correlation between every pair of the 19 model inputs and the label, all series pooled."""
+    return feature_correlations_of(build_feature_table(spark, base_dir))
+
+
+FEATURE_CORRELATIONS_SQL = (
+    with_ctes(FIRST_ARRIVAL_BARS_CTE, FEATURE_ROWS_CTE)
+    + "\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{x}' AS x, '{y}' AS y, CASE WHEN stddev_pop({x}) = 0 OR stddev_pop({y}) = 0 THEN NULL "
+        f"ELSE corr(CAST({x} AS DOUBLE), CAST({y} AS DOUBLE)) END AS corr FROM feature_rows"
+        for i, x in enumerate(CORRELATION_VARIABLES)
+        for y in CORRELATION_VARIABLES[i + 1 :]
+    )
+)
+
+
+def spike_forward_returns_of(features: DataFrame) -> DataFrame:
+    fwd = F.col("future_close") / F.col("close") - F.lit(1.0)
+    framed = features.select(*SERIES, "volume_spike", "target", fwd.alias("r"))
+    return framed.groupBy(*SERIES, "volume_spike").agg(
+        F.count(F.lit(1)).alias("bars"),
+        F.avg(F.col("target").cast("double")).alias("up_rate"),
+        F.avg("r").alias("mean_forward_return"),
+        F.avg(F.when(F.abs("r") > 0.01, 1.0).otherwise(0.0)).alias("big_move_share"),
+    )
+
+
+def spike_forward_returns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Up-rate and mean five-bar forward return after volume-spike bars versus other bars, per series."""
+    return spike_forward_returns_of(build_feature_table(spark, base_dir))
+
+
+SPIKE_FORWARD_RETURNS_SQL = (
+    with_ctes(FIRST_ARRIVAL_BARS_CTE, FEATURE_ROWS_CTE)
+    + """
+SELECT exchange, symbol, timeframe, volume_spike, count(*) AS bars, avg(CAST(target AS DOUBLE)) AS up_rate,
+    avg(future_close / close - 1) AS mean_forward_return,
+    avg(CASE WHEN abs(future_close / close - 1) > 0.01 THEN 1.0 ELSE 0.0 END) AS big_move_share
+FROM feature_rows GROUP BY ALL
+"""
+)
