@@ -34,7 +34,7 @@ def run_feature_job(spark: SparkSession, base_dir: str, out_path: str) -> DataFr
     return spark.read.parquet(out_path)
 
 
-FEATURE_TABLE_SQL = (
+BUILD_FEATURE_TABLE_SQL = (
     with_ctes(FIRST_ARRIVAL_BARS_CTE, FEATURE_ROWS_CTE)
     + """
 SELECT exchange, symbol, timeframe, "timestamp", open, high, low, close, volume, volume_sma_10,
