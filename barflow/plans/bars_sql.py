@@ -6,14 +6,17 @@ arrival per bar key, and missing values (NULL, NaN, infinities) as NULL.
 """
 
 # First-arrived feed bars: the smallest recv_seq per (exchange, symbol, timeframe, open_time_ms).
-FIRST_ARRIVAL_BARS_CTE = """
+FIRST_BARS_FROM_FEED_CTE = """
 first_bars AS (
     SELECT * EXCLUDE (_k) FROM (
         SELECT *, row_number() OVER (
             PARTITION BY exchange, symbol, timeframe, open_time_ms ORDER BY recv_seq) AS _k
         FROM bar_feed)
     WHERE _k = 1
-),
+),"""
+
+# Cleaned and numbered bars from a ``first_bars`` expression defined before it.
+CLEAN_NUMBERED_BARS_CTE = """
 clean_bars AS (
     SELECT exchange, symbol, timeframe, open_time_ms,
            make_timestamp(open_time_ms * 1000) AS "timestamp",
@@ -30,6 +33,8 @@ numbered_bars AS (
     FROM clean_bars
 )"""
 
+FIRST_ARRIVAL_BARS_CTE = FIRST_BARS_FROM_FEED_CTE + CLEAN_NUMBERED_BARS_CTE
+
 # The exact EMA of volume by recursion over each series (span given by {alpha}),
 # with the last earlier present volume for the forward-filled percent change.
 VOLUME_EMA_CTE = """

@@ -326,15 +326,16 @@ def write_importances(ranked: DataFrame, path: str) -> None:
     )
 
 
-def train_direction(
+def train_direction_from_features(
     spark: SparkSession,
-    base_dir: str,
+    features: DataFrame,
     model_dir: str,
     depth: int = boosting.MAX_DEPTH,
     rate: float = boosting.LEARNING_RATE,
 ) -> TrainedDirectionModel:
     """Split, fit the scaler on train rows, boost with early stopping, save scaler, model and importances."""
-    rows = split_feature_rows(spark, base_dir)
+    checkpoint_root(spark)
+    rows = chrono_split_of(features).checkpoint(eager=True)
     scaler = fitted_scaler(rows)
     data = model_matrix(rows, scaler)
     result = boosting.fit_with_patience(
@@ -347,6 +348,17 @@ def train_direction(
     return trained
 
 
+def train_direction(
+    spark: SparkSession,
+    base_dir: str,
+    model_dir: str,
+    depth: int = boosting.MAX_DEPTH,
+    rate: float = boosting.LEARNING_RATE,
+) -> TrainedDirectionModel:
+    """Train the direction model on the feature table built from ``bar_feed`` under ``base_dir``."""
+    return train_direction_from_features(spark, build_feature_table(spark, base_dir), model_dir, depth, rate)
+
+
 def train_direction_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train, stop early on validation loss, save, and report rows, positives and metrics per split."""
     trained = train_direction(spark, base_dir, work_path(spark, "direction-model", fresh=True))
