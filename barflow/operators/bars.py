@@ -46,6 +46,17 @@ def clean_values(bars: DataFrame, columns: list[str] | None = None) -> DataFrame
     return bars.select(*[finite(c).alias(c) if c in columns else F.col(c) for c in bars.columns])
 
 
+def timed_feed(feed: DataFrame) -> DataFrame:
+    """Feed messages (repeats included) with a UTC ``timestamp`` and missing values as NULL.
+
+    For jobs that deduplicate inside their own per-series shuffle.
+    """
+    timed = feed.select(
+        *SERIES, "open_time_ms", ms_to_timestamp("open_time_ms").alias("timestamp"), *BAR_VALUES, "recv_seq"
+    )
+    return clean_values(timed)
+
+
 def clean_feed_bars(feed: DataFrame) -> DataFrame:
     """First-arrived bars with missing values as NULL: the input of every per-series feature."""
     return clean_values(feed_bars(feed))

@@ -12,8 +12,9 @@ only approximate. Between rows the update is affine in ``e_prev``, so each
 chunk of a series (see ``sequence.with_context``) can be summarised by the
 map it applies to the incoming state. Three passes, all partitioned:
 
-1. per (series, chunk): the first present value and the affine map of the
-   rest of the chunk (vectorised numpy inside one Arrow batch);
+1. per (series, chunk), only for series longer than one chunk: the first
+   present value and the affine map of the rest of the chunk (one pandas
+   frame per chunk, a single loop over its present values);
 2. per series, over the small table of chunk summaries: the state entering
    each chunk;
 3. per (series, chunk): the exact values, starting from that state.
@@ -24,14 +25,20 @@ forward-filled percent change needs.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Functions of this module run inside Python workers; ship them by value so that
+# workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SUMMARY_FIELDS = [
     T.StructField("_chunk", T.LongType()),
     T.StructField("_first_rn", T.LongType()),
@@ -161,22 +168,36 @@ def exact_ema(
     span: float,
     out: str = "ema",
     prev_present: str | None = None,
+    spanning: bool = True,
+    summary_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add the exact EMA of ``value`` (and optionally the last earlier present value).
 
     ``chunked`` holds one row per series position with ``rn`` and ``_chunk``
     (no context copies). NULL, NaN and infinities count as missing. Rows
-    before the series' first present value get NULL.
+    before the series' first present value get NULL. With ``spanning``
+    false the caller guarantees every series fits in one chunk, and the
+    carry passes are skipped. ``summary_source`` (the same positions with
+    ``keys``, ``_chunk``, ``rn`` and ``value``) may be given when it is cheaper
+    to read than ``chunked``, such as a checkpointed copy.
     """
     keys = list(keys)
     a = 2.0 / (span + 1.0)
     key_fields = [chunked.schema[k] for k in keys]
-    narrow = chunked.select(*keys, "_chunk", "rn", value)
-    summaries = narrow.groupBy(*keys, "_chunk").applyInPandas(
-        _summarize(keys, value, a), T.StructType(key_fields + SUMMARY_FIELDS)
-    )
-    carry = summaries.groupBy(*keys).applyInPandas(_compose(keys, a), T.StructType(key_fields + CARRY_FIELDS))
-    joined = chunked.join(carry, [*keys, "_chunk"])
+    if spanning:
+        narrow = (summary_source if summary_source is not None else chunked).select(*keys, "_chunk", "rn", value)
+        summaries = narrow.groupBy(*keys, "_chunk").applyInPandas(
+            _summarize(keys, value, a), T.StructType(key_fields + SUMMARY_FIELDS)
+        )
+        carry = summaries.groupBy(*keys).applyInPandas(_compose(keys, a), T.StructType(key_fields + CARRY_FIELDS))
+        joined = chunked.join(carry, [*keys, "_chunk"], "left")
+    else:
+        joined = chunked.select(
+            "*",
+            F.lit(None).cast("double").alias("_e_in"),
+            F.lit(None).cast("long").alias("_lp_in"),
+            F.lit(None).cast("double").alias("_lv_in"),
+        )
     fields = [f for f in joined.schema.fields if f.name not in ("_e_in", "_lp_in", "_lv_in")]
     fields.append(T.StructField(out, T.DoubleType()))
     if prev_present:

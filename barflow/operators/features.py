@@ -14,9 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.columns import finite, ratio
-from barflow.operators.bars import clean_feed_bars
+from barflow.operators.bars import timed_feed
 from barflow.operators.ema import exact_ema
-from barflow.operators.sequence import CHUNK_ROWS, chunk_window, index_series, keep_home, with_context
+from barflow.operators.sequence import (
+    CHUNK_ROWS,
+    add_chunk,
+    chunk_window,
+    index_series,
+    keep_home,
+    longest_series,
+    with_context,
+)
+from barflow.session import checkpoint_root
 from barflow.operators.windows import lag, lead, rolling_mean, rolling_std
 from barflow.schema import FEATURE_TABLE_COLUMNS, SERIES
 
@@ -59,17 +68,41 @@ def add_window_features(ctx: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def all_features(bars: DataFrame, keys: list[str] | None = None, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def all_features(
+    bars: DataFrame,
+    keys: list[str] | None = None,
+    chunk_rows: int = CHUNK_ROWS,
+    first_by: str | None = None,
+) -> DataFrame:
     """Every bar with every feature column, before incomplete rows are dropped.
 
-    ``bars`` are first-arrived bars with missing values already NULL and
-    columns keys, open_time_ms, timestamp, open, high, low, close, volume.
+    ``bars`` have columns keys, open_time_ms, timestamp, open, high, low,
+    close, volume with missing values already NULL. With ``first_by`` they
+    may hold repeated deliveries, and the row with the smallest ``first_by``
+    per bar is used (deduplicated in the same shuffle that numbers rows).
+
+    When some series is longer than one chunk, the numbered bars are
+    checkpointed once so that the window pass and the EMA's carry pass do not
+    both recompute them.
     """
     keys = keys or SERIES
-    indexed = index_series(bars, keys)
+    indexed = index_series(bars, keys, first_by=first_by)
+    spanning = longest_series(bars, keys) > chunk_rows
+    if spanning:
+        checkpoint_root(bars.sparkSession)
+        indexed = indexed.checkpoint(eager=True)
     ctx = with_context(indexed, before=SPIKE_WINDOW - 1, after=HORIZON, chunk_rows=chunk_rows)
     home = keep_home(add_window_features(ctx, keys))
-    scanned = exact_ema(home, keys, "volume", EMA_SPAN, out="volume_ema_10", prev_present="_prev_volume")
+    scanned = exact_ema(
+        home,
+        keys,
+        "volume",
+        EMA_SPAN,
+        out="volume_ema_10",
+        prev_present="_prev_volume",
+        spanning=spanning,
+        summary_source=add_chunk(indexed, chunk_rows) if spanning else None,
+    )
     return scanned.withColumn("volume_change", ratio("volume", "_prev_volume") - F.lit(1.0))
 
 
@@ -82,13 +115,13 @@ def drop_incomplete(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.where(cond)
 
 
-def feature_table_from_bars(bars: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def feature_table_from_bars(bars: DataFrame, chunk_rows: int = CHUNK_ROWS, first_by: str | None = None) -> DataFrame:
     """The feature table: complete rows only, in the published column order."""
-    full = all_features(bars, SERIES, chunk_rows)
+    full = all_features(bars, SERIES, chunk_rows, first_by)
     table = full.select(*FEATURE_TABLE_COLUMNS)
     return drop_incomplete(table, FEATURE_TABLE_COLUMNS[len(SERIES) + 1 :])
 
 
 def feature_table(feed: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """The feature table from raw feed messages (first arrival per bar wins)."""
-    return feature_table_from_bars(clean_feed_bars(feed), chunk_rows)
+    return feature_table_from_bars(timed_feed(feed), chunk_rows, first_by="recv_seq")

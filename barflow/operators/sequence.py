@@ -41,17 +41,22 @@ def index_series(
     keys: Sequence[str],
     order: str = "open_time_ms",
     bucket_width: Column | None = None,
+    first_by: str | None = None,
 ) -> DataFrame:
     """Add ``rn`` (0-based position by ``order`` within the series) and ``n`` (series length).
 
-    ``order`` must be a long, unique within a series. ``bucket_width`` (a
-    positive long expression, by default 4096 bar lengths) bounds how many
-    rows are numbered in one group.
+    ``bucket_width`` (a positive long expression, by default 4096 bar
+    lengths) bounds how many rows are numbered in one group. ``order`` must
+    be a long; it must be unique within a series unless ``first_by`` is
+    given, in which case only the row with the smallest ``first_by`` per
+    (series, order) is kept. That deduplication runs in the same shuffle and
+    sort as the numbering, since all copies of a key share a bucket.
     """
     keys = list(keys)
     width = bucket_width if bucket_width is not None else default_bucket_width()
     bucketed = df.withColumn("_bucket", F.floor(F.col(order) / width).cast("long"))
-    counts = bucketed.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
+    distinct_times = bucketed.select(*keys, "_bucket", order).distinct() if first_by else bucketed
+    counts = distinct_times.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
     by_series = Window.partitionBy(*keys)
     running = by_series.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = counts.select(
@@ -60,13 +65,25 @@ def index_series(
         (F.sum("_cnt").over(running) - F.col("_cnt")).alias("_offset"),
         F.sum("_cnt").over(by_series).alias("n"),
     )
-    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(order)
     joined = bucketed.join(offsets, [*keys, "_bucket"])
+    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(order)
+    if first_by:
+        by_arrival = Window.partitionBy(*keys, "_bucket").orderBy(order, first_by)
+        previous = F.lag(order).over(by_arrival)
+        joined = joined.withColumn("_repeat", F.coalesce(previous == F.col(order), F.lit(False)))
+        joined = joined.where(~F.col("_repeat")).drop("_repeat")
     return joined.withColumn("rn", F.col("_offset") + F.row_number().over(in_bucket) - 1).drop(
         "_bucket", "_offset"
     )
 
 
+def longest_series(df: DataFrame, keys: Sequence[str], order: str = "open_time_ms") -> int:
+    """Rows of the longest series (distinct ``order`` values): one small aggregate to the driver."""
+    lengths = df.select(*keys, order).distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    value = lengths.agg(F.max("_n")).first()[0]
+    return int(value or 0)
+
+
 def add_chunk(indexed: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     return indexed.withColumn("_chunk", F.floor(F.col("rn") / F.lit(chunk_rows)).cast("long"))
 
@@ -163,16 +180,18 @@ def per_series_windows(
     order: str = "open_time_ms",
     chunk_rows: int = CHUNK_ROWS,
     bucket_width: Column | None = None,
+    first_by: str | None = None,
 ) -> DataFrame:
     """Evaluate row-offset windows per series without gathering a series in one task.
 
     ``compute(frame, window)`` adds columns using ``window`` (per series and
     chunk, ordered by position) and may look at most ``before`` rows back and
-    ``after`` rows ahead. The result has one row per input row, with ``rn``,
+    ``after`` rows ahead. The result has one row per input row (per
+    (series, order) with ``first_by``, see ``index_series``), with ``rn``,
     ``n`` and ``_chunk`` added.
     """
     keys = list(keys)
-    indexed = index_series(df, keys, order, bucket_width)
+    indexed = index_series(df, keys, order, bucket_width, first_by)
     ctx = with_context(indexed, before, after, chunk_rows)
     return keep_home(compute(ctx, chunk_window(keys)))
 

@@ -33,12 +33,12 @@ def latest_scores(scores: DataFrame) -> DataFrame:
 
 def labelled_bars(feed: DataFrame, horizon: int = HORIZON, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """First-arrived bars with the close ``horizon`` rows later; only bars where both closes are finite."""
-    bars = first_arrivals(feed).select(*BAR_KEY, "close")
+    messages = feed.select(*BAR_KEY, "close", "recv_seq")
 
     def compute(frame, w):
         return frame.select("*", lead("close", w, horizon).alias("future_close"))
 
-    out = per_series_windows(bars, SERIES, 0, horizon, compute, chunk_rows=chunk_rows)
+    out = per_series_windows(messages, SERIES, 0, horizon, compute, chunk_rows=chunk_rows, first_by="recv_seq")
     usable = finite("close").isNotNull() & finite("future_close").isNotNull()
     return out.where(usable).select(*BAR_KEY, "close", "future_close")
 

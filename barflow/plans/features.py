@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barflow.operators.bars import clean_feed_bars
+from barflow.operators.bars import timed_feed
 from barflow.operators.ema import exact_ema
 from barflow.operators.features import feature_table
-from barflow.operators.sequence import CHUNK_ROWS, add_chunk, index_series
+from barflow.operators.sequence import CHUNK_ROWS, add_chunk, index_series, longest_series
 from barflow.plans.bars_sql import FEATURE_ROWS_CTE, FIRST_ARRIVAL_BARS_CTE, VOLUME_EMA_CTE, with_ctes
 from barflow.schema import MODEL_INPUTS, SERIES
+from barflow.session import checkpoint_root
 from barflow.sources import tables
 
 
@@ -74,9 +75,13 @@ FROM feature_rows WHERE volume_spike = 1
 
 def volume_ema(spark: SparkSession, base_dir: str, span: float = 1440, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Exact EMA of volume per series over its whole history (missing volumes hold the EMA)."""
-    bars = clean_feed_bars(tables.bar_feed(spark, base_dir))
-    chunked = add_chunk(index_series(bars, SERIES), chunk_rows)
-    out = exact_ema(chunked, SERIES, "volume", span, out="ema")
+    feed = timed_feed(tables.bar_feed(spark, base_dir))
+    indexed = index_series(feed, SERIES, first_by="recv_seq")
+    spanning = longest_series(feed, SERIES) > chunk_rows
+    if spanning:
+        checkpoint_root(spark)
+        indexed = indexed.checkpoint(eager=True)
+    out = exact_ema(add_chunk(indexed, chunk_rows), SERIES, "volume", span, out="ema", spanning=spanning)
     return out.select(*SERIES, "timestamp", "volume", "ema")
 
 
@@ -123,20 +128,25 @@ CORRELATION_VARIABLES = [*MODEL_INPUTS, "target"]
 
 
 def feature_correlations_of(features: DataFrame) -> DataFrame:
-    """Pearson correlation of every ordered pair of model inputs and the label, in one pass."""
-    pairs = [
-        (x, y) for i, x in enumerate(CORRELATION_VARIABLES) for y in CORRELATION_VARIABLES[i + 1 :]
+    """Pearson correlation of every ordered pair of model inputs and the label.
+
+    One distributed pass computes the whole correlation matrix (MLlib
+    ``Correlation``); only the 20 x 20 matrix reaches the driver. A constant
+    variable gives NULL.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+
+    doubles = features.select(*[F.col(c).cast("double").alias(c) for c in CORRELATION_VARIABLES])
+    vectors = VectorAssembler(inputCols=CORRELATION_VARIABLES, outputCol="_v").transform(doubles).select("_v")
+    matrix = Correlation.corr(vectors, "_v").first()[0].toArray()
+    rows = [
+        (x, y, None if matrix[i, j] != matrix[i, j] else float(matrix[i, j]))
+        for i, x in enumerate(CORRELATION_VARIABLES)
+        for j, y in enumerate(CORRELATION_VARIABLES)
+        if j > i
     ]
-    aggs = [F.corr(F.col(x).cast("double"), F.col(y).cast("double")).alias(f"{x}__{y}") for x, y in pairs]
-    one = features.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), F.col(f"{x}__{y}").alias("corr"))
-            for x, y in pairs
-        ]
-    )
-    out = one.select(F.explode(rows).alias("r")).select("r.x", "r.y", "r.corr")
-    return out.withColumn("corr", F.when(~F.isnan("corr"), F.col("corr")))
+    return features.sparkSession.createDataFrame(rows, "x string, y string, corr double")
 
 
 def feature_correlations(spark: SparkSession, base_dir: str) -> DataFrame:

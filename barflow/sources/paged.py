@@ -16,11 +16,13 @@ reproduces a download without a network.
 
 from __future__ import annotations
 
+import sys
 import time
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +30,10 @@ from pyspark.sql import types as T
 from barflow.functions.columns import timeframe_ms
 from barflow.schema import SERIES
 
+# Functions of this module run inside Python workers; ship them by value so that
+# workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PAGE_LIMIT = 1000
 
 # fetch(exchange, symbol, timeframe, since_ms, limit) -> rows of [open_time_ms, open, high, low, close, volume]

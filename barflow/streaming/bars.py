@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barflow.functions.columns import finite, floor_ms, ms_to_timestamp
+from barflow.functions.columns import MS_PER_DAY, finite, floor_ms, ms_to_timestamp
 from barflow.operators.bars import first_arrivals
 from barflow.plans.ingest import BUILD_BARS_FROM_TICKS_SQL, INGEST_BAR_FEED_SQL
 from barflow.schema import BAR_FEED, BAR_KEY, BAR_VALUES, SERIES, TICKS
@@ -45,36 +45,51 @@ def read_stream(spark: SparkSession, directory: str, schema: T.StructType, name:
 BAR_TABLE_SCHEMA = T.StructType([f for f in BAR_FEED.fields])
 
 
+DAY = "_day"
+BAR_PARTITIONS = [*SERIES, DAY]
+
+
+def _with_day(df: DataFrame) -> DataFrame:
+    return df.withColumn(DAY, F.floor(F.col("open_time_ms") / F.lit(MS_PER_DAY)).cast("long"))
+
+
 class FirstArrivalSink:
-    """foreachBatch sink maintaining the first-arrived message of every bar."""
+    """foreachBatch sink maintaining the first-arrived message of every bar.
+
+    Rows are stored per batch and partitioned by series and bar day, so a
+    batch reads back only the (series, day) partitions its own messages
+    fall in (dynamic partition pruning on the small set of touched days).
+    """
 
     def __init__(self, table: str):
         self.table = table
 
     def held(self, spark: SparkSession) -> DataFrame | None:
-        return read_batches(spark, self.table, BAR_TABLE_SCHEMA, SERIES)
+        extra = [T.StructField(DAY, T.LongType())]
+        return read_batches(spark, self.table, BAR_TABLE_SCHEMA, SERIES, extra)
 
     def new_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        candidates = first_arrivals(batch)
+        candidates = _with_day(first_arrivals(batch))
         held = earlier_batches(self.held(batch.sparkSession), batch_id)
         if held is None:
             return candidates
-        touched = held.join(series_of(candidates), SERIES, "left_semi")
+        touched_days = candidates.select(*BAR_PARTITIONS).distinct()
+        touched = held.join(touched_days, BAR_PARTITIONS, "left_semi")
         best = touched.groupBy(*BAR_KEY).agg(F.min("recv_seq").alias("_held"))
         joined = candidates.join(best, BAR_KEY, "left")
         return joined.where(F.col("_held").isNull() | (F.col("recv_seq") < F.col("_held"))).drop("_held")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = self.new_rows(batch, batch_id).checkpoint(eager=True)
-        write_batch(rows, self.table, batch_id, SERIES)
+        write_batch(rows, self.table, batch_id, BAR_PARTITIONS)
 
 
 def read_bar_table(spark: SparkSession, table: str) -> DataFrame:
     """The current bar table: the smallest recv_seq per bar over all written batches."""
-    held = read_batches(spark, table, BAR_TABLE_SCHEMA, SERIES)
+    held = FirstArrivalSink(table).held(spark)
     if held is None:
         return spark.createDataFrame([], BAR_TABLE_SCHEMA)
-    return first_arrivals(held.drop("_batch"))
+    return first_arrivals(held.drop("_batch", DAY))
 
 
 BAR_STREAM_COLUMNS = [*SERIES, "timestamp", *BAR_VALUES, "recv_seq", "received_at"]

@@ -57,7 +57,7 @@ class SeriesSnapshots:
 
 def _bars_of_series(sink: FirstArrivalSink, spark: SparkSession, touched: DataFrame, upto_batch: int) -> DataFrame:
     held = sink.held(spark).where(F.col(BATCH) <= F.lit(upto_batch)).join(touched, SERIES, "left_semi")
-    return first_arrivals(held.drop(BATCH))
+    return first_arrivals(held.drop(BATCH, "_day"))
 
 
 # ---------------------------------------------------------------- spike alerts
@@ -197,7 +197,7 @@ class ScoreMonitor:
             .distinct()
         )
         in_groups = scores.withColumn("day", utc_date_of_ms("open_time_ms")).join(groups, ["model_version", "day"], "left_semi")
-        labelled = labelled_scores_of(in_groups.drop("day"), bar_rows.drop(BATCH))
+        labelled = labelled_scores_of(in_groups.drop("day"), bar_rows.drop(BATCH, "_day"))
         drift = daily_metric_drift_of(labelled)
         # Groups whose scores all lack labels yet get no row; record them so older rows are replaced.
         result = groups.join(drift, ["model_version", "day"], "left").select(*DRIFT_SCHEMA.fieldNames())

@@ -33,11 +33,20 @@ def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: list[str
     writer.parquet(batch_path(table, batch_id))
 
 
-def read_batches(spark: SparkSession, table: str, schema: T.StructType, partition_by: list[str] | None = None) -> DataFrame | None:
-    """All written batches with their ``_batch`` number, or None before the first batch."""
+def read_batches(
+    spark: SparkSession,
+    table: str,
+    schema: T.StructType,
+    partition_by: list[str] | None = None,
+    extra: list[T.StructField] | None = None,
+) -> DataFrame | None:
+    """All written batches with their ``_batch`` number, or None before the first batch.
+
+    ``extra`` declares partition columns that are not part of ``schema``.
+    """
     if not _exists(spark, table):
         return None
-    fields = list(schema.fields)
+    fields = list(schema.fields) + list(extra or [])
     names = {f.name for f in fields}
     for p in partition_by or []:
         if p not in names:
