@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -139,7 +140,12 @@ def feature_correlations_of(features: DataFrame) -> DataFrame:
 
     doubles = features.select(*[F.col(c).cast("double").alias(c) for c in CORRELATION_VARIABLES])
     vectors = VectorAssembler(inputCols=CORRELATION_VARIABLES, outputCol="_v").transform(doubles).select("_v")
-    matrix = Correlation.corr(vectors, "_v").first()[0].toArray()
+    # The matrix takes several passes over its input; keep the vectors for them, then release.
+    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        matrix = Correlation.corr(vectors, "_v").first()[0].toArray()
+    finally:
+        vectors.unpersist()
     rows = [
         (x, y, None if matrix[i, j] != matrix[i, j] else float(matrix[i, j]))
         for i, x in enumerate(CORRELATION_VARIABLES)

@@ -27,15 +27,24 @@ from barflow.session import checkpoint_root, work_path
 # ---------------------------------------------------------------- splits
 
 
+def materialized_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The feature table, checkpointed once in the shared checkpoint folder.
+
+    Numbering rows for a split reads the table twice (counts, then rows);
+    without the checkpoint both reads would rebuild it from the feed.
+    """
+    checkpoint_root(spark)
+    return build_feature_table(spark, base_dir).checkpoint(eager=True)
+
+
 def split_feature_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feature rows with their per-series position and split, materialised once."""
-    checkpoint_root(spark)
-    return chrono_split_of(build_feature_table(spark, base_dir)).checkpoint(eager=True)
+    return chrono_split_of(materialized_features(spark, base_dir)).checkpoint(eager=True)
 
 
 def chrono_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each feature row's split by time within its series: first 70% train, next 15% validation, rest test."""
-    return chrono_split_of(build_feature_table(spark, base_dir)).select(*FEATURE_KEY, "rn", "split")
+    return chrono_split_of(materialized_features(spark, base_dir)).select(*FEATURE_KEY, "rn", "split")
 
 
 _SPLIT_CTE = """,
@@ -59,7 +68,7 @@ SELECT exchange, symbol, timeframe, "timestamp", CAST(rn2 AS BIGINT) AS rn, spli
 
 def global_chrono_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pooled split across all series by (timestamp, exchange, symbol, timeframe) with a dense row index."""
-    return global_chrono_split_of(build_feature_table(spark, base_dir)).select(*FEATURE_KEY, "row_index", "split")
+    return global_chrono_split_of(materialized_features(spark, base_dir)).select(*FEATURE_KEY, "row_index", "split")
 
 
 GLOBAL_CHRONO_SPLIT_SQL = (
@@ -99,7 +108,7 @@ def split_shape_of(split_rows: DataFrame) -> DataFrame:
 
 def split_shape(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and positive labels per series and split, with series totals and the input count."""
-    return split_shape_of(chrono_split_of(build_feature_table(spark, base_dir)))
+    return split_shape_of(chrono_split_of(materialized_features(spark, base_dir)))
 
 
 SPLIT_SHAPE_SQL = (
@@ -121,7 +130,7 @@ GROUP BY ALL
 
 def scaler_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per model input: training mean and population deviation (1 for constant inputs)."""
-    rows = chrono_split_of(build_feature_table(spark, base_dir))
+    rows = chrono_split_of(materialized_features(spark, base_dir))
     return fit_standard(rows.where(F.col("split") == "train"))
 
 
@@ -220,7 +229,7 @@ def rule_baseline_of(split_rows: DataFrame) -> DataFrame:
 
 def rule_baseline_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Metrics per split of the fixed rule 'up after a falling bar', an exact baseline."""
-    return rule_baseline_of(chrono_split_of(build_feature_table(spark, base_dir)))
+    return rule_baseline_of(chrono_split_of(materialized_features(spark, base_dir)))
 
 
 RULE_BASELINE_METRICS_SQL = (
@@ -335,7 +344,7 @@ def train_direction_from_features(
 ) -> TrainedDirectionModel:
     """Split, fit the scaler on train rows, boost with early stopping, save scaler, model and importances."""
     checkpoint_root(spark)
-    rows = chrono_split_of(features).checkpoint(eager=True)
+    rows = chrono_split_of(features.checkpoint(eager=True)).checkpoint(eager=True)
     scaler = fitted_scaler(rows)
     data = model_matrix(rows, scaler)
     result = boosting.fit_with_patience(
