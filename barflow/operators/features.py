@@ -22,7 +22,7 @@ from barflow.operators.sequence import (
     chunk_window,
     index_series,
     keep_home,
-    longest_series,
+    longest_series_bound,
     with_context,
 )
 from barflow.session import checkpoint_root
@@ -87,7 +87,7 @@ def all_features(
     """
     keys = keys or SERIES
     indexed = index_series(bars, keys, first_by=first_by)
-    spanning = longest_series(bars, keys) > chunk_rows
+    spanning = longest_series_bound(bars, keys) > chunk_rows
     if spanning:
         checkpoint_root(bars.sparkSession)
         indexed = indexed.checkpoint(eager=True)

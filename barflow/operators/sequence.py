@@ -77,10 +77,14 @@ def index_series(
     )
 
 
-def longest_series(df: DataFrame, keys: Sequence[str], order: str = "open_time_ms") -> int:
-    """Rows of the longest series (distinct ``order`` values): one small aggregate to the driver."""
-    lengths = df.select(*keys, order).distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    value = lengths.agg(F.max("_n")).first()[0]
+def longest_series_bound(df: DataFrame, keys: Sequence[str]) -> int:
+    """An upper bound on the longest series: the most rows any series has, repeats included.
+
+    A plain count per series aggregates map-side to one row per series per
+    task, so only that small result is shuffled and one number reaches the driver.
+    """
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    value = counts.agg(F.max("_n")).first()[0]
     return int(value or 0)
 
 

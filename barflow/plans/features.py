@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barflow.operators.bars import timed_feed
 from barflow.operators.ema import exact_ema
 from barflow.operators.features import feature_table
-from barflow.operators.sequence import CHUNK_ROWS, add_chunk, index_series, longest_series
+from barflow.operators.sequence import CHUNK_ROWS, add_chunk, index_series, longest_series_bound
 from barflow.plans.bars_sql import FEATURE_ROWS_CTE, FIRST_ARRIVAL_BARS_CTE, VOLUME_EMA_CTE, with_ctes
 from barflow.schema import MODEL_INPUTS, SERIES
 from barflow.session import checkpoint_root
@@ -78,7 +78,7 @@ def volume_ema(spark: SparkSession, base_dir: str, span: float = 1440, chunk_row
     """Exact EMA of volume per series over its whole history (missing volumes hold the EMA)."""
     feed = timed_feed(tables.bar_feed(spark, base_dir))
     indexed = index_series(feed, SERIES, first_by="recv_seq")
-    spanning = longest_series(feed, SERIES) > chunk_rows
+    spanning = longest_series_bound(feed, SERIES) > chunk_rows
     if spanning:
         checkpoint_root(spark)
         indexed = indexed.checkpoint(eager=True)

@@ -9,6 +9,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barflow.schema import TABLE_SCHEMAS
 
@@ -63,3 +65,24 @@ def scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def instruments(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "instruments")
+
+
+def read_series_file(spark: SparkSession, path: str, exchange: str, symbol: str, timeframe: str) -> DataFrame:
+    """Read a single-series bar file (a ``timestamp`` column and the five values) as keyed bars.
+
+    Files written by pandas store the time index in nanoseconds, which Spark
+    only reads as a whole number; this sets ``spark.sql.legacy.parquet.nanosAsLong``
+    for the session and converts either encoding to ``open_time_ms``.
+    """
+    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    df = read_parquet(spark, path)
+    kind = df.schema["timestamp"].dataType
+    ms = F.floor(F.col("timestamp") / F.lit(1_000_000)) if isinstance(kind, T.LongType) else F.unix_millis("timestamp")
+    return df.select(
+        F.lit(exchange).alias("exchange"),
+        F.lit(symbol).alias("symbol"),
+        F.lit(timeframe).alias("timeframe"),
+        ms.cast("long").alias("open_time_ms"),
+        F.timestamp_millis(ms.cast("long")).alias("timestamp"),
+        *[F.col(c).cast("double").alias(c) for c in ("open", "high", "low", "close", "volume")],
+    )

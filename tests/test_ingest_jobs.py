@@ -227,3 +227,23 @@ def test_tick_stream_ends_equal_to_batch_bars(spark, scratch):
     got = stream_bars.read_minute_bars(spark, table).toPandas()
     want = ingest.build_bars_from_ticks(spark, base).toPandas()
     assert_frames_match(got, want, ["exchange", "symbol", "timestamp"])
+
+
+def test_reads_nanosecond_series_files(spark, scratch):
+    import pandas as pd
+
+    from barflow.operators.bars import clean_values
+    from barflow.operators.features import feature_table_from_bars
+
+    times = pd.to_datetime([1_640_995_200_000 + i * 60_000 for i in range(30)], unit="ms")
+    frame = pd.DataFrame(
+        {"open": 1.0, "high": 2.0, "low": 0.5, "close": [100.0 + i % 7 for i in range(30)], "volume": 10.0 + 0.0},
+        index=pd.Index(times, name="timestamp"),
+    )
+    path = os.path.join(scratch, "series.parquet")
+    frame.to_parquet(path)
+    bars = tables.read_series_file(spark, path, "ex", "A/B", "1m")
+    first = bars.orderBy("open_time_ms").first()
+    assert first["open_time_ms"] == 1_640_995_200_000
+    assert first["timestamp"] == dt.datetime(2022, 1, 1)
+    assert feature_table_from_bars(clean_values(bars)).count() == 30 - 24

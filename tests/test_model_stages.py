@@ -129,3 +129,17 @@ def test_boosting_learns_a_planted_signal_and_reloads(spark, scratch):
     b = [r["probability"][1] for r in again.orderBy("id").collect()]
     assert a == b
     assert sum(result.model.featureImportances.toArray()) == pytest.approx(1.0)
+
+
+def test_boosted_regression_stops_on_validation_error(spark):
+    from pyspark.ml.linalg import Vectors
+
+    # Made-up data: the target is a step function of the first input.
+    rows = [(i, Vectors.dense([(i % 50) / 10.0, (i % 3) * 1.0]), 1.0 if i % 50 >= 25 else -1.0) for i in range(300)]
+    data = spark.createDataFrame(rows, ["id", "vec", "y"])
+    train, val = data.where(F.col("id") < 200), data.where(F.col("id") >= 200)
+    result = fit_with_patience(train, val, kind="regressor", label="y", max_rounds=5, step=5, depth=2)
+    assert len(result.curve) == result.scanned
+    assert result.curve[result.best_round] == min(result.curve)
+    mse = result.model.transform(val).agg(F.avg((F.col("prediction") - F.col("y")) ** 2)).first()[0]
+    assert mse == pytest.approx(result.curve[result.best_round], rel=1e-9)
