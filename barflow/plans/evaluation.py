@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from barflow.functions.columns import finite, ratio, utc_date_of_ms
 from barflow.functions.metrics import confusion_aggs, log_loss_term, report_rows, with_class1_metrics
-from barflow.operators.bars import first_arrivals
 from barflow.operators.sequence import CHUNK_ROWS, add_chunk, index_series, per_series_windows, running_drawdown
 from barflow.operators.windows import lead
 from barflow.plans.bars_sql import FIRST_ARRIVAL_BARS_CTE, with_ctes

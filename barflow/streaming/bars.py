@@ -25,7 +25,7 @@ from barflow.operators.bars import first_arrivals
 from barflow.plans.ingest import BUILD_BARS_FROM_TICKS_SQL, INGEST_BAR_FEED_SQL
 from barflow.schema import BAR_FEED, BAR_KEY, BAR_VALUES, SERIES, TICKS
 from barflow.session import work_path
-from barflow.streaming.tables import earlier_batches, read_batches, run_available, series_of, write_batch
+from barflow.streaming.tables import earlier_batches, read_batches, run_available, write_batch
 
 # ---------------------------------------------------------------- sources
 

@@ -26,7 +26,7 @@ from barflow.plans.evaluation import DAILY_METRIC_DRIFT_SQL, daily_metric_drift_
 from barflow.plans.features import BUILD_FEATURE_TABLE_SQL
 from barflow.schema import BAR_FEED, BAR_KEY, BAR_VALUES, FEATURE_TABLE_COLUMNS, SCORES, SERIES
 from barflow.session import work_path
-from barflow.streaming.bars import BAR_TABLE_SCHEMA, FirstArrivalSink, read_stream
+from barflow.streaming.bars import FirstArrivalSink, read_stream
 from barflow.streaming.tables import BATCH, read_batches, run_available, series_of, write_batch
 
 SPIKE_WINDOW = 20

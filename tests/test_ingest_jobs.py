@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from barflow.plans import history, ingest
-from barflow.plans.refresh import incremental_feature_update, read_feature_table
+from barflow.plans.refresh import incremental_feature_update
 from barflow.plans.features import build_feature_table
-from barflow.schema import BAR_FEED, OHLCV_PAGES, SERIES, TICKS
+from barflow.schema import OHLCV_PAGES, SERIES
 from barflow.sources import paged, tables
 from barflow.sources.pages import UnresolvedFetchError, decode
 from barflow.streaming import bars as stream_bars
@@ -247,3 +247,21 @@ def test_reads_nanosecond_series_files(spark, scratch):
     assert first["open_time_ms"] == 1_640_995_200_000
     assert first["timestamp"] == dt.datetime(2022, 1, 1)
     assert feature_table_from_bars(clean_values(bars)).count() == 30 - 24
+
+
+def test_daily_batches_build_the_bar_table_and_reruns_change_nothing(spark, scratch):
+    base = data_dir("odd")
+    table = os.path.join(scratch, "daily")
+    days = ingest.apply_daily_batches(spark, base, table)
+    from barflow.operators.bars import first_arrivals
+    from barflow.streaming.bars import read_bar_table
+
+    want = first_arrivals(tables.bar_feed(spark, base))
+    got = read_bar_table(spark, table)
+    assert got.exceptAll(want.select(*got.columns)).count() == 0 and got.count() == want.count()
+    report = ingest.daily_feed_upsert_report(spark, base).orderBy("arrival_date").collect()
+    assert [r["arrival_date"] for r in report] == days
+    before = spark.read.parquet(table).count()
+    ingest.apply_daily_batches(spark, base, table, days=[days[len(days) // 2]])
+    assert spark.read.parquet(table).count() == before
+    assert read_bar_table(spark, table).exceptAll(got).count() == 0
