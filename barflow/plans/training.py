@@ -460,3 +460,60 @@ def return_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     return names.join(agg, "split", "left").select(
         "split", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"), "mse", "mae", "baseline_mse"
     )
+
+
+# ---------------------------------------------------------------- input drift
+
+
+def feature_drift_of(split_rows: DataFrame, scaler: FittedScaler) -> DataFrame:
+    """Per series, UTC day and model input: the day's mean and its shift from the training mean.
+
+    ``shift`` is (day mean - training mean) / training scale, the drift in
+    training standard deviations. The inputs are unpivoted in one projection
+    and averaged with one aggregate; the 19 fitted pairs are literals.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_millis("timestamp") / F.lit(86_400_000)).cast("int"))
+    pairs = F.array(
+        *[
+            F.struct(F.lit(name).alias("feature"), F.col(name).cast("double").alias("x"), F.lit(m).alias("m"), F.lit(s).alias("s"))
+            for name, m, s in zip(scaler.features, scaler.centres, scaler.scales)
+        ]
+    )
+    long = split_rows.select(*SERIES, day.alias("day"), F.explode(pairs).alias("p"))
+    agg = long.groupBy(*SERIES, "day", "p.feature").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("p.x").alias("mean"),
+        F.first("p.m").alias("train_mean"),
+        F.first("p.s").alias("train_scale"),
+    )
+    return agg.select(
+        *SERIES, "day", "feature", "rows", "mean", "train_mean",
+        ((F.col("mean") - F.col("train_mean")) / F.col("train_scale")).alias("shift"),
+    )
+
+
+def feature_drift_by_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily drift of every model input per series, against the training split's statistics."""
+    rows = split_feature_rows(spark, base_dir)
+    return feature_drift_of(rows, fitted_scaler(rows))
+
+
+FEATURE_DRIFT_BY_SERIES_SQL = (
+    with_ctes(FIRST_ARRIVAL_BARS_CTE, FEATURE_ROWS_CTE)
+    + _SPLIT_CTE
+    + _TRAIN_STATS_CTE
+    + """,
+long AS (
+"""
+    + "\nUNION ALL\n".join(
+        f"    SELECT exchange, symbol, timeframe, CAST(\"timestamp\" AS DATE) AS day, '{c}' AS feature, "
+        f"CAST({c} AS DOUBLE) AS x, m{i} AS m, s{i} AS s FROM split_rows, train_stats"
+        for i, c in enumerate(MODEL_INPUTS)
+    )
+    + """
+)
+SELECT exchange, symbol, timeframe, day, feature, count(*) AS rows, avg(x) AS mean, any_value(m) AS train_mean,
+    (avg(x) - any_value(m)) / any_value(s) AS shift
+FROM long GROUP BY exchange, symbol, timeframe, day, feature
+"""
+)
