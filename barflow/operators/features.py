@@ -19,6 +19,7 @@ from barflow.operators.ema import exact_ema
 from barflow.operators.sequence import (
     CHUNK_ROWS,
     add_chunk,
+    by_chunk,
     chunk_window,
     index_series,
     keep_home,
@@ -91,7 +92,7 @@ def all_features(
     if spanning:
         checkpoint_root(bars.sparkSession)
         indexed = indexed.checkpoint(eager=True)
-    ctx = with_context(indexed, before=SPIKE_WINDOW - 1, after=HORIZON, chunk_rows=chunk_rows)
+    ctx = by_chunk(with_context(indexed, before=SPIKE_WINDOW - 1, after=HORIZON, chunk_rows=chunk_rows), keys)
     home = keep_home(add_window_features(ctx, keys))
     scanned = exact_ema(
         home,

@@ -117,6 +117,17 @@ def with_context(indexed: DataFrame, before: int, after: int, chunk_rows: int =
     ).drop("_home_chunk")
 
 
+def by_chunk(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash-partition rows by (series, chunk) into ``spark.sql.shuffle.partitions`` parts.
+
+    This is the exchange the chunk windows need anyway; giving the count
+    keeps adaptive execution from merging it into a few partitions when the
+    input is small, since the window and scan work that follows is CPU-bound.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts, *keys, "_chunk")
+
+
 def chunk_window(keys: Sequence[str]):
     """The window every chunked computation uses: per series and chunk, by position."""
     return Window.partitionBy(*keys, "_chunk").orderBy("rn")
@@ -196,7 +207,7 @@ def per_series_windows(
     """
     keys = list(keys)
     indexed = index_series(df, keys, order, bucket_width, first_by)
-    ctx = with_context(indexed, before, after, chunk_rows)
+    ctx = by_chunk(with_context(indexed, before, after, chunk_rows), keys)
     return keep_home(compute(ctx, chunk_window(keys)))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barflow.operators.bars import timed_feed
 from barflow.operators.ema import exact_ema
 from barflow.operators.features import feature_table
-from barflow.operators.sequence import CHUNK_ROWS, add_chunk, index_series, longest_series_bound
+from barflow.operators.sequence import CHUNK_ROWS, add_chunk, by_chunk, index_series, longest_series_bound
 from barflow.plans.bars_sql import FEATURE_ROWS_CTE, FIRST_ARRIVAL_BARS_CTE, VOLUME_EMA_CTE, with_ctes
 from barflow.schema import MODEL_INPUTS, SERIES
 from barflow.session import checkpoint_root
@@ -82,7 +82,8 @@ def volume_ema(spark: SparkSession, base_dir: str, span: float = 1440, chunk_row
     if spanning:
         checkpoint_root(spark)
         indexed = indexed.checkpoint(eager=True)
-    out = exact_ema(add_chunk(indexed, chunk_rows), SERIES, "volume", span, out="ema", spanning=spanning)
+    chunked = by_chunk(add_chunk(indexed, chunk_rows), SERIES)
+    out = exact_ema(chunked, SERIES, "volume", span, out="ema", spanning=spanning)
     return out.select(*SERIES, "timestamp", "volume", "ema")
 
 
