@@ -80,8 +80,9 @@ class FirstArrivalSink:
         return joined.where(F.col("_held").isNull() | (F.col("recv_seq") < F.col("_held"))).drop("_held")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = self.new_rows(batch, batch_id).checkpoint(eager=True)
-        write_batch(rows, self.table, batch_id, BAR_PARTITIONS)
+        # The held rows are read only from earlier batches' folders, so writing
+        # this batch's folder while reading the table is safe, also on a retry.
+        write_batch(self.new_rows(batch, batch_id), self.table, batch_id, BAR_PARTITIONS)
 
 
 def read_bar_table(spark: SparkSession, table: str) -> DataFrame:
