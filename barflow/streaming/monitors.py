@@ -12,7 +12,7 @@ snapshot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,45 +77,102 @@ ALERT_SCHEMA = T.StructType(
 
 def spike_alerts_of(bars: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Bars whose volume is strictly above mean + 2 sample deviations of it and the 19 rows before it."""
-    clean = clean_values(bars.select(*BAR_KEY, *BAR_VALUES))
+    spikes = judge_spikes(bars, chunk_rows).where(F.col("alert"))
+    return spikes.select(*SERIES, ms_to_timestamp("open_time_ms").alias("timestamp"), "volume", "band_mean", "band_std")
 
-    def compute(frame, w):
-        return frame.select(
-            "*",
-            rolling_mean("volume", w, SPIKE_WINDOW).alias("band_mean"),
-            rolling_std("volume", w, SPIKE_WINDOW).alias("band_std"),
-        )
 
-    out = per_series_windows(clean, SERIES, SPIKE_WINDOW - 1, 0, compute, chunk_rows=chunk_rows)
-    spikes = out.where(F.col("volume") > F.col("band_mean") + F.lit(2.0) * F.col("band_std"))
-    return spikes.select(*SERIES, ms_to_timestamp("open_time_ms").alias("timestamp"), "volume", "band_mean", "band_std")
+VERDICT_SCHEMA = T.StructType(
+    [
+        T.StructField("exchange", T.StringType()),
+        T.StructField("symbol", T.StringType()),
+        T.StructField("timeframe", T.StringType()),
+        T.StructField("open_time_ms", T.LongType()),
+        T.StructField("alert", T.BooleanType()),
+        T.StructField("volume", T.DoubleType()),
+        T.StructField("band_mean", T.DoubleType()),
+        T.StructField("band_std", T.DoubleType()),
+    ]
+)
 
 
 class SpikeAlertSink:
-    """Keeps bars current, re-judges touched series, and logs alerts the first time they appear."""
+    """Keeps bars current and re-judges only the bars a micro-batch can change.
+
+    A bar's verdict depends on it and the 19 rows before it, so a new or
+    replaced bar at time t changes verdicts only at or after t. Per touched
+    series the sink re-judges bars from its earliest new bar onward, reading
+    the 19 bars before that as context (a per-series top-19 with partial
+    limits, never the whole history), and stores a verdict per re-judged bar.
+    The latest verdict of each bar wins; alerts that appear for the first
+    time are also logged once.
+    """
 
     def __init__(self, root: str):
         self.bars = FirstArrivalSink(f"{root}/bars")
-        self.alerts = SeriesSnapshots(f"{root}/alerts", ALERT_SCHEMA)
+        self.verdicts = f"{root}/verdicts"
         self.log = f"{root}/emitted"
 
+    def current_verdicts(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame | None:
+        held = read_batches(spark, self.verdicts, VERDICT_SCHEMA)
+        if held is None:
+            return None
+        if before_batch is not None:
+            held = held.where(F.col(BATCH) < F.lit(before_batch))
+        rest = [c for c in VERDICT_SCHEMA.fieldNames() if c not in BAR_KEY]
+        latest = held.groupBy(*BAR_KEY).agg(F.max_by(F.struct(*rest), F.col(BATCH)).alias("v"))
+        return latest.select(*BAR_KEY, "v.*")
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        self.bars(batch, batch_id)
-        touched = series_of(batch).checkpoint(eager=True)
-        previous = self.alerts.current(spark).join(touched, SERIES, "left_semi")
-        alerts = spike_alerts_of(_bars_of_series(self.bars, spark, touched, batch_id)).checkpoint(eager=True)
-        key = [*SERIES, "timestamp"]
-        emitted = alerts.join(previous.select(*key), key, "left_anti").checkpoint(eager=True)
-        self.alerts.write(spark, alerts, touched, batch_id)
-        write_batch(emitted, self.log, batch_id)
+        inserted = self.bars.new_rows(batch, batch_id).checkpoint(eager=True)
+        write_batch(inserted, self.bars.table, batch_id, [*SERIES, "_day"])
+        start = inserted.groupBy(*SERIES).agg(F.min("open_time_ms").alias("_t0")).checkpoint(eager=True)
+        held = self.bars.held(spark).where(F.col(BATCH) <= F.lit(batch_id)).join(start, SERIES)
+        after = first_arrivals(held.where(F.col("open_time_ms") >= F.col("_t0")).drop(BATCH, "_day"))
+        latest_first = Window.partitionBy(*SERIES).orderBy(F.desc("open_time_ms"))
+        earlier = held.where(F.col("open_time_ms") < F.col("_t0")).withColumn(
+            "_r", F.dense_rank().over(latest_first)
+        )
+        context = first_arrivals(earlier.where(F.col("_r") < SPIKE_WINDOW).drop(BATCH, "_day", "_r"))
+        window_rows = after.unionByName(context)
+        judged = judge_spikes(window_rows).join(start, SERIES).where(F.col("open_time_ms") >= F.col("_t0"))
+        verdicts = judged.select(*VERDICT_SCHEMA.fieldNames()).checkpoint(eager=True)
+        previous = self.current_verdicts(spark, before_batch=batch_id)
+        fresh = verdicts.where(F.col("alert"))
+        if previous is not None:
+            fresh = fresh.join(previous.where(F.col("alert")).select(*BAR_KEY), BAR_KEY, "left_anti")
+        write_batch(verdicts, self.verdicts, batch_id)
+        write_batch(fresh, self.log, batch_id)
+
+    def alerts(self, spark: SparkSession) -> DataFrame:
+        verdicts = self.current_verdicts(spark)
+        if verdicts is None:
+            return spark.createDataFrame([], ALERT_SCHEMA)
+        alerts = verdicts.where(F.col("alert"))
+        return alerts.select(*SERIES, ms_to_timestamp("open_time_ms").alias("timestamp"), "volume", "band_mean", "band_std")
+
+
+def judge_spikes(bars: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Every bar with its 20-row band and whether its volume is above the band."""
+    clean = clean_values(bars.select(*BAR_KEY, *BAR_VALUES))
+
+    def compute(frame, w):
+        return frame.select(
+            "*",
+            rolling_mean("volume", w, SPIKE_WINDOW).alias("band_mean"),
+            rolling_std("volume", w, SPIKE_WINDOW).alias("band_std"),
+        )
+
+    out = per_series_windows(clean, SERIES, SPIKE_WINDOW - 1, 0, compute, chunk_rows=chunk_rows)
+    alert = F.coalesce(F.col("volume") > F.col("band_mean") + F.lit(2.0) * F.col("band_std"), F.lit(False))
+    return out.withColumn("alert", alert)
 
 
 def stream_spike_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Alert on live bars whose volume spikes above the 20-bar band; return the final alert set."""
     root = work_path(spark, "stream-alerts", fresh=True)
     run_available(read_stream(spark, base_dir, BAR_FEED, "bar_feed"), SpikeAlertSink(root), f"{root}/checkpoint")
-    return SpikeAlertSink(root).alerts.current(spark)
+    return SpikeAlertSink(root).alerts(spark)
 
 
 # ---------------------------------------------------------------- continuous feature table

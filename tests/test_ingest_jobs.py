@@ -265,3 +265,31 @@ def test_daily_batches_build_the_bar_table_and_reruns_change_nothing(spark, scra
     ingest.apply_daily_batches(spark, base, table, days=[days[len(days) // 2]])
     assert spark.read.parquet(table).count() == before
     assert read_bar_table(spark, table).exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize("in_order", [True, False])
+def test_spike_alert_stream_ends_with_the_batch_alert_set(spark, scratch, in_order):
+    from barflow.plans.indicators import rolling_volume_stats
+    from barflow.streaming.monitors import SpikeAlertSink
+
+    base = data_dir("odd")
+    source = os.path.join(scratch, "incoming")
+    os.makedirs(source)
+    staged = _split_feed_files(spark, base, os.path.join(scratch, "staged"), 3, in_order)
+    root = os.path.join(scratch, "alerts")
+    for i, path in enumerate(staged):
+        for name in os.listdir(path):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(path, name), os.path.join(source, f"feed-{i}.parquet"))
+        stream = stream_bars.read_stream(spark, source, tables.TABLE_SCHEMAS["bar_feed"], None, max_files=1)
+        from barflow.streaming.tables import run_available
+
+        run_available(stream, SpikeAlertSink(root), os.path.join(scratch, "checkpoint"))
+    got = SpikeAlertSink(root).alerts(spark).toPandas()
+    want = (
+        rolling_volume_stats(spark, base)
+        .where("volume > vol_mean + 2 * vol_std")
+        .selectExpr("exchange", "symbol", "timeframe", "timestamp", "volume", "vol_mean AS band_mean", "vol_std AS band_std")
+        .toPandas()
+    )
+    assert_frames_match(got, want, [*SERIES, "timestamp"])
