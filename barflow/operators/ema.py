@@ -48,6 +48,9 @@ SUMMARY_FIELDS = [
     T.StructField("_A", T.DoubleType()),
     T.StructField("_B", T.DoubleType()),
 ]
+# Per-row state after the row: rows since the last present value, and that value.
+STATE_SINCE = "_since_present"
+STATE_LAST = "_last_present"
 CARRY_FIELDS = [
     T.StructField("_chunk", T.LongType()),
     T.StructField("_e_in", T.DoubleType()),
@@ -101,7 +104,10 @@ def _summarize(keys: Sequence[str], value: str, a: float):
 def _compose(keys: Sequence[str], a: float):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_chunk")
-        e, lp, lv = None, None, None
+        first = pdf.iloc[0]
+        e = None if pd.isna(first["_e0"]) else float(first["_e0"])
+        lp = None if pd.isna(first["_lp0"]) else int(first["_lp0"])
+        lv = None if pd.isna(first["_lv0"]) else float(first["_lv0"])
         rows = []
         cols = zip(
             pdf["_chunk"].tolist(),
@@ -130,7 +136,7 @@ def _compose(keys: Sequence[str], a: float):
     return run
 
 
-def _scan(value: str, out_ema: str, out_prev: str | None, a: float, drop: list[str]):
+def _scan(value: str, out_ema: str, out_prev: str | None, a: float, drop: list[str], state: bool):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("rn")
         rn = pdf["rn"].to_numpy(dtype=np.int64)
@@ -143,6 +149,8 @@ def _scan(value: str, out_ema: str, out_prev: str | None, a: float, drop: list[s
         lv = None if pd.isna(lv_in) else float(lv_in)
         ema = np.full(len(rn), np.nan)
         prev = np.full(len(rn), np.nan)
+        since = np.full(len(rn), np.nan)
+        last = np.full(len(rn), np.nan)
         ok = _present(v)
         for i, (r, x, present) in enumerate(zip(rn.tolist(), v.tolist(), ok.tolist())):
             if lv is not None:
@@ -152,10 +160,16 @@ def _scan(value: str, out_ema: str, out_prev: str | None, a: float, drop: list[s
                 lp, lv = r, x
             if e is not None:
                 ema[i] = e
+            if lp is not None:
+                since[i] = r - lp
+                last[i] = lv
         pdf = pdf.drop(columns=drop)
         pdf[out_ema] = ema
         if out_prev:
             pdf[out_prev] = prev
+        if state:
+            pdf[STATE_SINCE] = since
+            pdf[STATE_LAST] = last
         return pdf
 
     return run
@@ -170,6 +184,8 @@ def exact_ema(
     prev_present: str | None = None,
     spanning: bool = True,
     summary_source: DataFrame | None = None,
+    initial: DataFrame | None = None,
+    state: bool = False,
 ) -> DataFrame:
     """Add the exact EMA of ``value`` (and optionally the last earlier present value).
 
@@ -180,17 +196,39 @@ def exact_ema(
     carry passes are skipped. ``summary_source`` (the same positions with
     ``keys``, ``_chunk``, ``rn`` and ``value``) may be given when it is cheaper
     to read than ``chunked``, such as a checkpointed copy.
+
+    ``initial`` (keys, ``_e_in``, ``_lp_in``, ``_lv_in``) gives the state
+    before position 0 of a series when its earlier history is not in
+    ``chunked``: the EMA, the position of the last present value (negative)
+    and that value. With ``state`` the rows also get ``_since_present`` and
+    ``_last_present``, which with the EMA are exactly what a later run needs
+    as ``initial``.
     """
     keys = list(keys)
     a = 2.0 / (span + 1.0)
     key_fields = [chunked.schema[k] for k in keys]
+    carry_names = ["_e_in", "_lp_in", "_lv_in"]
+    if initial is not None:
+        initial = initial.select(*keys, *[F.col(c).cast(t) for c, t in zip(carry_names, ["double", "long", "double"])])
     if spanning:
         narrow = (summary_source if summary_source is not None else chunked).select(*keys, "_chunk", "rn", value)
         summaries = narrow.groupBy(*keys, "_chunk").applyInPandas(
             _summarize(keys, value, a), T.StructType(key_fields + SUMMARY_FIELDS)
         )
+        if initial is not None:
+            start = initial.select(*keys, *[F.col(c).alias(c.replace("_in", "0")) for c in carry_names])
+            summaries = summaries.join(start, keys, "left")
+        else:
+            summaries = summaries.select(
+                "*",
+                F.lit(None).cast("double").alias("_e0"),
+                F.lit(None).cast("long").alias("_lp0"),
+                F.lit(None).cast("double").alias("_lv0"),
+            )
         carry = summaries.groupBy(*keys).applyInPandas(_compose(keys, a), T.StructType(key_fields + CARRY_FIELDS))
         joined = chunked.join(carry, [*keys, "_chunk"], "left")
+    elif initial is not None:
+        joined = chunked.join(initial, keys, "left")
     else:
         joined = chunked.select(
             "*",
@@ -198,12 +236,17 @@ def exact_ema(
             F.lit(None).cast("long").alias("_lp_in"),
             F.lit(None).cast("double").alias("_lv_in"),
         )
-    fields = [f for f in joined.schema.fields if f.name not in ("_e_in", "_lp_in", "_lv_in")]
+    fields = [f for f in joined.schema.fields if f.name not in carry_names]
     fields.append(T.StructField(out, T.DoubleType()))
     if prev_present:
         fields.append(T.StructField(prev_present, T.DoubleType()))
+    if state:
+        fields += [T.StructField(STATE_SINCE, T.DoubleType()), T.StructField(STATE_LAST, T.DoubleType())]
     result = joined.groupBy(*keys, "_chunk").applyInPandas(
-        _scan(value, out, prev_present, a, ["_e_in", "_lp_in", "_lv_in"]), T.StructType(fields)
+        _scan(value, out, prev_present, a, carry_names, state), T.StructType(fields)
     )
-    outs = [out] + ([prev_present] if prev_present else [])
-    return result.select(*chunked.columns, *[F.when(~F.isnan(c), F.col(c)).alias(c) for c in outs])
+    outs = [out] + ([prev_present] if prev_present else []) + ([STATE_SINCE, STATE_LAST] if state else [])
+    cleaned = [F.when(~F.isnan(c), F.col(c)).alias(c) for c in outs]
+    if state:
+        cleaned[-2] = F.when(~F.isnan(STATE_SINCE), F.col(STATE_SINCE)).cast("long").alias(STATE_SINCE)
+    return result.select(*chunked.columns, *cleaned)

@@ -10,7 +10,7 @@ single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.columns import finite, ratio
@@ -74,6 +74,8 @@ def all_features(
     keys: list[str] | None = None,
     chunk_rows: int = CHUNK_ROWS,
     first_by: str | None = None,
+    initial: DataFrame | None = None,
+    state: bool = False,
 ) -> DataFrame:
     """Every bar with every feature column, before incomplete rows are dropped.
 
@@ -84,7 +86,8 @@ def all_features(
 
     When some series is longer than one chunk, the numbered bars are
     checkpointed once so that the window pass and the EMA's carry pass do not
-    both recompute them.
+    both recompute them. ``initial`` and ``state`` continue a series from a
+    stored EMA state (see ``ema.exact_ema``) when ``bars`` start mid-series.
     """
     keys = keys or SERIES
     indexed = index_series(bars, keys, first_by=first_by)
@@ -103,6 +106,8 @@ def all_features(
         prev_present="_prev_volume",
         spanning=spanning,
         summary_source=add_chunk(indexed, chunk_rows) if spanning else None,
+        initial=initial,
+        state=state,
     )
     return scanned.withColumn("volume_change", ratio("volume", "_prev_volume") - F.lit(1.0))
 
@@ -126,3 +131,12 @@ def feature_table_from_bars(bars: DataFrame, chunk_rows: int = CHUNK_ROWS, first
 def feature_table(feed: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """The feature table from raw feed messages (first arrival per bar wins)."""
     return feature_table_from_bars(timed_feed(feed), chunk_rows, first_by="recv_seq")
+
+
+def complete(df: DataFrame, columns: list[str]) -> Column:
+    """True where every listed column is present, and every double is finite."""
+    cond = F.lit(True)
+    for c in columns:
+        present = finite(c).isNotNull() if df.schema[c].dataType.typeName() == "double" else F.col(c).isNotNull()
+        cond = cond & present
+    return cond

@@ -2,12 +2,10 @@
 table, and running evaluation of stored model scores.
 
 Each monitor keeps the first-arrived bar table up to date (see
-``streaming.bars``) and, per micro-batch, recomputes its result only for
-the series the batch touched: a late bar changes the row windows of every
-later bar of its series, so recomputing the touched series from the bar
-table is what keeps the final result exact. Results are written as
-per-batch snapshots of the touched series; readers take each series' latest
-snapshot.
+``streaming.bars``) and, per micro-batch, recomputes only what the batch
+can change: row windows look back and the label looks five rows ahead, so a
+bar that arrives at time t changes results from a few rows before t onward.
+Re-judged rows are written per batch; the latest version of each row wins.
 """
 
 from __future__ import annotations
@@ -18,7 +16,8 @@ from pyspark.sql import types as T
 
 from barflow.functions.columns import ms_to_timestamp, utc_date_of_ms
 from barflow.operators.bars import clean_values, first_arrivals
-from barflow.operators.features import feature_table_from_bars
+from barflow.operators.ema import STATE_LAST, STATE_SINCE
+from barflow.operators.features import all_features, complete
 from barflow.operators.sequence import CHUNK_ROWS, per_series_windows
 from barflow.operators.windows import rolling_mean, rolling_std
 from barflow.plans.bars_sql import FIRST_ARRIVAL_BARS_CTE, with_ctes
@@ -31,35 +30,6 @@ from barflow.streaming.tables import BATCH, read_batches, run_available, series_
 
 SPIKE_WINDOW = 20
 
-# ---------------------------------------------------------------- series snapshots
-
-
-class SeriesSnapshots:
-    """Per-batch results for the series a batch touched, plus a record of which series each batch covered."""
-
-    def __init__(self, root: str, schema: T.StructType):
-        self.rows = f"{root}/rows"
-        self.runs = f"{root}/runs"
-        self.schema = schema
-
-    def write(self, spark: SparkSession, result: DataFrame, touched: DataFrame, batch_id: int) -> None:
-        write_batch(touched.select(*SERIES), self.runs, batch_id)
-        write_batch(result, self.rows, batch_id)
-
-    def current(self, spark: SparkSession) -> DataFrame:
-        runs = read_batches(spark, self.runs, T.StructType([T.StructField(c, T.StringType()) for c in SERIES]))
-        rows = read_batches(spark, self.rows, self.schema)
-        if runs is None or rows is None:
-            return spark.createDataFrame([], self.schema)
-        latest = runs.groupBy(*SERIES).agg(F.max(BATCH).alias(BATCH))
-        return rows.join(latest, [*SERIES, BATCH]).select(*self.schema.fieldNames())
-
-
-def _bars_of_series(sink: FirstArrivalSink, spark: SparkSession, touched: DataFrame, upto_batch: int) -> DataFrame:
-    held = sink.held(spark).where(F.col(BATCH) <= F.lit(upto_batch)).join(touched, SERIES, "left_semi")
-    return first_arrivals(held.drop(BATCH, "_day"))
-
-
 # ---------------------------------------------------------------- spike alerts
 
 ALERT_SCHEMA = T.StructType(
@@ -178,35 +148,103 @@ def stream_spike_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- continuous feature table
 
 
-def _feature_schema() -> T.StructType:
-    fields = [T.StructField(c, T.StringType()) for c in SERIES] + [T.StructField("timestamp", T.TimestampType())]
+def _feature_state_schema() -> T.StructType:
+    fields = [T.StructField(c, T.StringType()) for c in SERIES]
+    fields += [T.StructField("open_time_ms", T.LongType()), T.StructField("timestamp", T.TimestampType())]
     for c in FEATURE_TABLE_COLUMNS[len(SERIES) + 1 :]:
         fields.append(T.StructField(c, T.IntegerType() if c in ("volume_spike", "target") else T.DoubleType()))
+    fields += [
+        T.StructField(STATE_SINCE, T.LongType()),
+        T.StructField(STATE_LAST, T.DoubleType()),
+        T.StructField("complete", T.BooleanType()),
+    ]
     return T.StructType(fields)
 
 
+FEATURE_STATE_SCHEMA = _feature_state_schema()
+# Rows a new bar can change before it: its future close reaches back this far.
+LOOK_AHEAD = 5
+# Rows of context each re-judged row needs behind it.
+LOOK_BACK = SPIKE_WINDOW - 1
+
+
 class FeatureTableSink:
-    """Keeps bars current and rebuilds the feature rows of every touched series."""
+    """Keeps bars current and re-judges only the feature rows a micro-batch can change.
+
+    A new or replaced bar at time t changes the rows from five bars before t
+    (their future close) onward. Per touched series the sink rebuilds those
+    rows with 19 more bars of window context and the EMA continued from the
+    stored state of the bar just before that context, so it never rereads
+    the whole series. Each re-judged row is stored with its EMA state and a
+    completeness flag; the latest version of each row wins, and incomplete
+    rows drop out of the table.
+    """
 
     def __init__(self, root: str):
         self.bars = FirstArrivalSink(f"{root}/bars")
-        self.features = SeriesSnapshots(f"{root}/features", _feature_schema())
+        self.rows = f"{root}/rows"
+
+    def latest_rows(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame | None:
+        held = read_batches(spark, self.rows, FEATURE_STATE_SCHEMA)
+        if held is None:
+            return None
+        if before_batch is not None:
+            held = held.where(F.col(BATCH) < F.lit(before_batch))
+        rest = [c for c in FEATURE_STATE_SCHEMA.fieldNames() if c not in BAR_KEY]
+        latest = held.groupBy(*BAR_KEY).agg(F.max_by(F.struct(*rest), F.col(BATCH)).alias("r"))
+        return latest.select(*BAR_KEY, "r.*")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        self.bars(batch, batch_id)
-        touched = series_of(batch).checkpoint(eager=True)
-        bars = _bars_of_series(self.bars, spark, touched, batch_id)
-        timed = clean_values(bars.withColumn("timestamp", ms_to_timestamp("open_time_ms")))
-        rows = feature_table_from_bars(timed.select(*SERIES, "open_time_ms", "timestamp", *BAR_VALUES))
-        self.features.write(spark, rows.checkpoint(eager=True), touched, batch_id)
+        inserted = self.bars.new_rows(batch, batch_id).checkpoint(eager=True)
+        write_batch(inserted, self.bars.table, batch_id, [*SERIES, "_day"])
+        start = inserted.groupBy(*SERIES).agg(F.min("open_time_ms").alias("_t0")).checkpoint(eager=True)
+        held = self.bars.held(spark).where(F.col(BATCH) <= F.lit(batch_id)).join(start, SERIES)
+        after = first_arrivals(held.where(F.col("open_time_ms") >= F.col("_t0")).drop(BATCH, "_day"))
+        reach = LOOK_AHEAD + LOOK_BACK + 1
+        latest_first = Window.partitionBy(*SERIES).orderBy(F.desc("open_time_ms"))
+        earlier = held.where(F.col("open_time_ms") < F.col("_t0")).withColumn("_r", F.dense_rank().over(latest_first))
+        earlier = first_arrivals(earlier.where(F.col("_r") <= reach).drop(BATCH, "_day")).checkpoint(eager=True)
+        # Re-judge from the fifth bar before the earliest new bar; anchor the EMA just before the context.
+        rejudge_from = (
+            start.join(
+                earlier.where(F.col("_r") <= LOOK_AHEAD).groupBy(*SERIES).agg(F.min("open_time_ms").alias("_tr")),
+                SERIES,
+                "left",
+            )
+            .select(*SERIES, F.coalesce("_tr", "_t0").alias("_tr"))
+        )
+        window_bars = after.unionByName(earlier.where(F.col("_r") < reach).drop("_r"))
+        anchor = earlier.where(F.col("_r") == reach).select(*BAR_KEY)
+        initial = None
+        previous = self.latest_rows(spark, before_batch=batch_id)
+        if previous is not None:
+            initial = previous.join(anchor, BAR_KEY).select(
+                *SERIES,
+                F.col("volume_ema_10").alias("_e_in"),
+                (F.lit(-1) - F.col(STATE_SINCE)).alias("_lp_in"),
+                F.col(STATE_LAST).alias("_lv_in"),
+            )
+        timed = clean_values(window_bars.withColumn("timestamp", ms_to_timestamp("open_time_ms")))
+        bars = timed.select(*SERIES, "open_time_ms", "timestamp", *BAR_VALUES)
+        rows = all_features(bars, SERIES, initial=initial, state=True)
+        rows = rows.join(rejudge_from, SERIES).where(F.col("open_time_ms") >= F.col("_tr"))
+        flagged = rows.withColumn("complete", complete(rows, FEATURE_TABLE_COLUMNS[len(SERIES) + 1 :]))
+        write_batch(flagged.select(*FEATURE_STATE_SCHEMA.fieldNames()), self.rows, batch_id)
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """The feature table as of the last committed batch."""
+        latest = self.latest_rows(spark)
+        if latest is None:
+            return spark.createDataFrame([], FEATURE_STATE_SCHEMA).select(*FEATURE_TABLE_COLUMNS)
+        return latest.where(F.col("complete")).select(*FEATURE_TABLE_COLUMNS)
 
 
 def stream_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Maintain the feature table from the live feed, late and revised bars included; return it."""
     root = work_path(spark, "stream-features", fresh=True)
     run_available(read_stream(spark, base_dir, BAR_FEED, "bar_feed"), FeatureTableSink(root), f"{root}/checkpoint")
-    return FeatureTableSink(root).features.current(spark)
+    return FeatureTableSink(root).current(spark)
 
 
 # ---------------------------------------------------------------- score monitor

@@ -200,3 +200,25 @@ def test_series_do_not_affect_each_other(spark):
     other = bars_frame(spark, [(t, o * 3, h * 3, lo * 3, c * 3, v + 7) for t, o, h, lo, c, v in golden_rows()], symbol="CCC/DDD")
     table = feature_table_from_bars(one.unionByName(other))
     assert_golden(table.where(F.col("symbol") == "AAA/BBB").orderBy("timestamp").collect())
+
+
+def test_ema_continues_from_stored_state(spark):
+    from barflow.operators.ema import STATE_LAST, STATE_SINCE
+
+    values = [5.0, None, 7.0, None, None, 3.0, 8.0, None, 2.0, 9.0, None, None, 4.0]
+    rows = [("ex", "A/B", "1m", i * 60_000, v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "exchange string, symbol string, timeframe string, open_time_ms long, v double")
+    whole = exact_ema(add_chunk(index_series(df, SERIES)), SERIES, "v", 10, out="ema", state=True)
+    whole_rows = whole.orderBy("open_time_ms").collect()
+    cut = 7  # continue after the row before this position, with only its stored state
+    anchor = whole_rows[cut - 1]
+    initial = spark.createDataFrame(
+        [("ex", "A/B", "1m", anchor["ema"], -1 - anchor[STATE_SINCE], anchor[STATE_LAST])],
+        "exchange string, symbol string, timeframe string, _e_in double, _lp_in long, _lv_in double",
+    )
+    tail = df.where(F.col("open_time_ms") >= cut * 60_000)
+    for spanning, chunk in [(False, 1000), (True, 2)]:
+        part = exact_ema(
+            add_chunk(index_series(tail, SERIES), chunk), SERIES, "v", 10, out="ema", spanning=spanning, initial=initial
+        ).orderBy("open_time_ms").collect()
+        assert [r["ema"] for r in part] == pytest.approx([r["ema"] for r in whole_rows[cut:]], rel=1e-12)

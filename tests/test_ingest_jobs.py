@@ -293,3 +293,24 @@ def test_spike_alert_stream_ends_with_the_batch_alert_set(spark, scratch, in_ord
         .toPandas()
     )
     assert_frames_match(got, want, [*SERIES, "timestamp"])
+
+
+@pytest.mark.parametrize("in_order", [True, False])
+def test_feature_stream_ends_with_the_batch_feature_table(spark, scratch, in_order):
+    from barflow.streaming.monitors import FeatureTableSink
+    from barflow.streaming.tables import run_available
+
+    base = data_dir("odd")
+    source = os.path.join(scratch, "incoming")
+    os.makedirs(source)
+    staged = _split_feed_files(spark, base, os.path.join(scratch, "staged"), 3, in_order)
+    root = os.path.join(scratch, "features")
+    for i, path in enumerate(staged):
+        for name in os.listdir(path):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(path, name), os.path.join(source, f"feed-{i}.parquet"))
+        stream = stream_bars.read_stream(spark, source, tables.TABLE_SCHEMAS["bar_feed"], None, max_files=1)
+        run_available(stream, FeatureTableSink(root), os.path.join(scratch, "checkpoint"))
+    got = FeatureTableSink(root).current(spark).toPandas()
+    want = build_feature_table(spark, base).toPandas()
+    assert_frames_match(got, want, [*SERIES, "timestamp"])
