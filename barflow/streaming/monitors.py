@@ -10,11 +10,13 @@ Re-judged rows are written per batch; the latest version of each row wins.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barflow.functions.columns import ms_to_timestamp, utc_date_of_ms
+from barflow.functions.columns import MS_PER_DAY, ms_to_timestamp, utc_date_of_ms
 from barflow.operators.bars import clean_values, first_arrivals
 from barflow.operators.ema import STATE_LAST, STATE_SINCE
 from barflow.operators.features import all_features, complete
@@ -168,6 +170,17 @@ LOOK_AHEAD = 5
 LOOK_BACK = SPIKE_WINDOW - 1
 
 
+def rejudge_start(sink: FirstArrivalSink, spark: SparkSession, inserted: DataFrame, batch_id: int, ahead: int) -> DataFrame:
+    """Per touched series, ``_t0`` (its earliest new bar) and ``_tr``, the time of the ``ahead``-th
+    held bar before it (or ``_t0``): rows from ``_tr`` on may change when looking ``ahead`` rows forward."""
+    start = inserted.groupBy(*SERIES).agg(F.min("open_time_ms").alias("_t0"))
+    held = sink.held(spark).where(F.col(BATCH) <= F.lit(batch_id)).join(start, SERIES)
+    latest_first = Window.partitionBy(*SERIES).orderBy(F.desc("open_time_ms"))
+    earlier = held.where(F.col("open_time_ms") < F.col("_t0")).withColumn("_r", F.dense_rank().over(latest_first))
+    back = earlier.where(F.col("_r") <= ahead).groupBy(*SERIES).agg(F.min("open_time_ms").alias("_back"))
+    return start.join(back, SERIES, "left").select(*SERIES, "_t0", F.coalesce("_back", "_t0").alias("_tr"))
+
+
 class FeatureTableSink:
     """Keeps bars current and re-judges only the feature rows a micro-batch can change.
 
@@ -266,10 +279,14 @@ DRIFT_SCHEMA = T.StructType(
 class ScoreMonitor:
     """Two sinks sharing one state folder: bars from the feed, scores from the score stream.
 
-    After each batch of either stream, the daily metrics of every
-    (model_version, day) whose labels or scores may have changed are
-    recomputed from the two tables; a score without a known label yet is
-    simply not counted until its bar and the bar five rows later arrive.
+    After each batch of either stream, the daily metrics of the
+    (model_version, day) groups the batch can change are recomputed from the
+    two tables: for a score batch, the groups of its scores; for a bar
+    batch, the groups of scores on bars from five bars before its earliest
+    new bar onward (their labels look five rows ahead). Labels are computed
+    from bars no older than the earliest affected day. A score whose label
+    is not known yet is not counted until its bar and the bar five rows
+    later arrive.
     """
 
     def __init__(self, root: str):
@@ -280,24 +297,6 @@ class ScoreMonitor:
     def score_table(self, spark: SparkSession) -> DataFrame | None:
         return read_batches(spark, self.scores, SCORE_TABLE_SCHEMA)
 
-    def refresh(self, spark: SparkSession, touched_series: DataFrame, tag: int) -> None:
-        scores = self.score_table(spark)
-        bar_rows = self.bars.held(spark)
-        if scores is None or bar_rows is None:
-            return
-        scores = scores.drop(BATCH)
-        groups = (
-            scores.join(touched_series, SERIES, "left_semi")
-            .select("model_version", utc_date_of_ms("open_time_ms").alias("day"))
-            .distinct()
-        )
-        in_groups = scores.withColumn("day", utc_date_of_ms("open_time_ms")).join(groups, ["model_version", "day"], "left_semi")
-        labelled = labelled_scores_of(in_groups.drop("day"), bar_rows.drop(BATCH, "_day"))
-        drift = daily_metric_drift_of(labelled)
-        # Groups whose scores all lack labels yet get no row; record them so older rows are replaced.
-        result = groups.join(drift, ["model_version", "day"], "left").select(*DRIFT_SCHEMA.fieldNames())
-        write_batch(result, self.metrics, tag)
-
     def next_tag(self, spark: SparkSession) -> int:
         """Refreshes are numbered in the order they run, across both streams."""
         held = read_batches(spark, self.metrics, DRIFT_SCHEMA)
@@ -306,15 +305,39 @@ class ScoreMonitor:
         last = held.agg(F.max(BATCH)).first()[0]
         return 0 if last is None else int(last) + 1
 
+    def refresh(self, spark: SparkSession, groups: DataFrame) -> None:
+        scores = self.score_table(spark)
+        bar_rows = self.bars.held(spark)
+        if scores is None or bar_rows is None:
+            return
+        groups = groups.distinct().checkpoint(eager=True)
+        earliest = groups.agg(F.min("day")).first()[0]
+        if earliest is None:
+            return
+        since_ms = int((earliest - dt.date(1970, 1, 1)).days) * MS_PER_DAY
+        dated = scores.drop(BATCH).withColumn("day", utc_date_of_ms("open_time_ms"))
+        in_groups = dated.join(groups, ["model_version", "day"], "left_semi").drop("day")
+        recent_bars = bar_rows.where(F.col("open_time_ms") >= F.lit(since_ms)).drop(BATCH, "_day")
+        drift = daily_metric_drift_of(labelled_scores_of(in_groups, recent_bars))
+        # Groups whose scores all lack labels yet get no row; record them so older rows are replaced.
+        result = groups.join(drift, ["model_version", "day"], "left").select(*DRIFT_SCHEMA.fieldNames())
+        write_batch(result, self.metrics, self.next_tag(spark))
+
     def bar_sink(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        self.bars(batch, batch_id)
-        self.refresh(spark, series_of(batch), self.next_tag(spark))
+        inserted = self.bars.new_rows(batch, batch_id).checkpoint(eager=True)
+        write_batch(inserted, self.bars.table, batch_id, [*SERIES, "_day"])
+        scores = self.score_table(spark)
+        if scores is None:
+            return
+        changed_from = rejudge_start(self.bars, spark, inserted, batch_id, LOOK_AHEAD)
+        touched = scores.join(changed_from, SERIES).where(F.col("open_time_ms") >= F.col("_tr"))
+        self.refresh(spark, touched.select("model_version", utc_date_of_ms("open_time_ms").alias("day")))
 
     def score_sink(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         write_batch(batch, self.scores, batch_id)
-        self.refresh(spark, series_of(batch), self.next_tag(spark))
+        self.refresh(spark, batch.select("model_version", utc_date_of_ms("open_time_ms").alias("day")))
 
     def current(self, spark: SparkSession) -> DataFrame:
         """Latest metrics per (model_version, day); groups whose scores have no label yet are omitted."""

@@ -314,3 +314,45 @@ def test_feature_stream_ends_with_the_batch_feature_table(spark, scratch, in_ord
     got = FeatureTableSink(root).current(spark).toPandas()
     want = build_feature_table(spark, base).toPandas()
     assert_frames_match(got, want, [*SERIES, "timestamp"])
+
+
+def test_score_monitor_interleaved_streams_end_with_batch_metrics(spark, scratch):
+    from barflow.plans.evaluation import daily_metric_drift
+    from barflow.streaming.monitors import ScoreMonitor
+    from barflow.streaming.tables import run_available
+
+    base = data_dir("odd")
+    feed_parts = _split_feed_files(spark, base, os.path.join(scratch, "feed"), 2)
+    scores = tables.scores(spark, base)
+    score_parts = []
+    for i in range(2):
+        path = os.path.join(scratch, "scores", f"part{i}")
+        scores.where(F.col("score_id") % 2 == i).coalesce(1).write.parquet(path)
+        score_parts.append(path)
+    monitor = ScoreMonitor(os.path.join(scratch, "monitor"))
+    bar_in, score_in = os.path.join(scratch, "bars_in"), os.path.join(scratch, "scores_in")
+    os.makedirs(bar_in)
+    os.makedirs(score_in)
+
+    def deliver(parts, target, i, prefix):
+        for name in os.listdir(parts[i]):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(parts[i], name), os.path.join(target, f"{prefix}-{i}.parquet"))
+
+    # Scores arrive before some of their bars and outcomes, and each run is a restart.
+    for i in range(2):
+        deliver(score_parts, score_in, i, "scores")
+        run_available(
+            stream_bars.read_stream(spark, score_in, tables.TABLE_SCHEMAS["scores"], None),
+            monitor.score_sink,
+            os.path.join(scratch, "ck-scores"),
+        )
+        deliver(feed_parts, bar_in, i, "feed")
+        run_available(
+            stream_bars.read_stream(spark, bar_in, tables.TABLE_SCHEMAS["bar_feed"], None),
+            monitor.bar_sink,
+            os.path.join(scratch, "ck-bars"),
+        )
+    got = monitor.current(spark).toPandas()
+    want = daily_metric_drift(spark, base).toPandas()
+    assert_frames_match(got, want, ["model_version", "day"])
