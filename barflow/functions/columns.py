@@ -28,11 +28,6 @@ def finite(c: str | Column) -> Column:
     return F.when(F.abs(c) < F.lit(INF), c)
 
 
-def is_finite(c: str | Column) -> Column:
-    """True only for a present, finite number; never NULL."""
-    return F.coalesce(F.abs(col(c)) < F.lit(INF), F.lit(False))
-
-
 def is_missing(c: str | Column) -> Column:
     """NULL or NaN; never NULL itself."""
     c = col(c)
@@ -43,11 +38,6 @@ def is_infinite(c: str | Column) -> Column:
     return F.coalesce(F.abs(col(c)) == F.lit(INF), F.lit(False))
 
 
-def nan_to_null(c: str | Column) -> Column:
-    c = col(c)
-    return F.when(~F.isnan(c), c)
-
-
 def timeframe_ms(tf: str | Column) -> Column:
     """Bar length in milliseconds for '1m', '5m', '15m' and '1h'; NULL otherwise."""
     tf = col(tf)
@@ -61,10 +51,6 @@ def ms_to_timestamp(ms: str | Column) -> Column:
     return F.timestamp_millis(col(ms))
 
 
-def timestamp_to_ms(ts: str | Column) -> Column:
-    return F.unix_millis(col(ts))
-
-
 def utc_date_of_ms(ms: str | Column) -> Column:
     """The UTC calendar date of an epoch-millisecond instant."""
     return F.date_from_unix_date(F.floor(col(ms) / F.lit(MS_PER_DAY)).cast("int"))

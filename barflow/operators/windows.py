@@ -36,13 +36,6 @@ def rolling_std(value: str | Column, window: WindowSpec, n: int) -> Column:
     return F.when(full, F.when(hi == lo, F.lit(0.0)).otherwise(F.stddev_samp(v).over(frame)))
 
 
-def rolling_sum_full(value: str | Column, window: WindowSpec, n: int) -> Column:
-    """Sum of a full window of n present values, else NULL."""
-    frame = trailing(window, n)
-    v = col(value)
-    return F.when(F.count(v).over(frame) == F.lit(n), F.sum(v).over(frame))
-
-
 def lag(value: str | Column, window: WindowSpec, k: int = 1) -> Column:
     return F.lag(col(value), k).over(window)
 

@@ -356,3 +356,28 @@ def test_score_monitor_interleaved_streams_end_with_batch_metrics(spark, scratch
     got = monitor.current(spark).toPandas()
     want = daily_metric_drift(spark, base).toPandas()
     assert_frames_match(got, want, ["model_version", "day"])
+
+
+def test_writers_produce_their_tables(spark, scratch):
+    from barflow.plans.bar_reports import write_quarantine
+    from barflow.plans.features import run_feature_job
+
+    base = data_dir("odd")
+    valid, bad = os.path.join(scratch, "valid"), os.path.join(scratch, "quarantine")
+    write_quarantine(tables.bar_feed(spark, base), valid, bad)
+    from barflow.operators.bars import first_arrivals
+
+    assert spark.read.parquet(valid).count() + spark.read.parquet(bad).count() == first_arrivals(tables.bar_feed(spark, base)).count()
+
+    cursor_path = os.path.join(scratch, "cursor")
+    history.save_cursor(history.resume_cursor_per_series(spark, base), cursor_path)
+    assert spark.read.parquet(cursor_path).count() == history.resume_cursor_per_series(spark, base).count()
+
+    features_path = os.path.join(scratch, "features")
+    assert run_feature_job(spark, base, features_path).count() == build_feature_table(spark, base).count()
+
+    merged = os.path.join(scratch, "merged")
+    first = history.run_merge(spark, base, merged)
+    second = history.run_merge(spark, base, merged)
+    a, b = spark.read.parquet(first), spark.read.parquet(second)
+    assert first != second and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
