@@ -44,3 +44,19 @@ def test_indicator_and_label_plans_stay_in_the_jvm(spark):
         evaluation.score_labels(spark, data_dir("sf0.001")),
     ]:
         assert "Python" not in _plan(df)
+
+
+def test_day_buckets_do_not_depend_on_the_session_time_zone(spark):
+    from barflow.plans import bar_reports
+
+    from oracle import assert_frames_match
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ["UTC", "Asia/Tokyo"]:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append(bar_reports.late_arrival_profile(spark, data_dir("sf0.001")).toPandas())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert_frames_match(results[0], results[1], ["exchange", "bar_day", "bucket"])
