@@ -316,7 +316,7 @@ class TrainedDirectionModel:
 
 
 def importances_frame(spark: SparkSession, model, inputs=MODEL_INPUTS, k: int = 20) -> DataFrame:
-    values = model.featureImportances.toArray().tolist()
+    values = model.feature_importances
     total = sum(values) or 1.0
     rows = [(name, float(v) / total) for name, v in zip(inputs, values)]
     df = spark.createDataFrame(rows, "feature string, importance double")
@@ -347,12 +347,12 @@ def train_direction_from_features(
     rows = chrono_split_of(features.checkpoint(eager=True)).checkpoint(eager=True)
     scaler = fitted_scaler(rows)
     data = model_matrix(rows, scaler)
-    result = boosting.fit_with_patience(
+    result = boosting.fit_logistic_boosting(
         data.where(F.col("split") == "train"), data.where(F.col("split") == "validation"), depth=depth, rate=rate
     )
     trained = TrainedDirectionModel(model_dir, scaler, result, data)
     scaler.save(spark, trained.scaler_path)
-    result.model.write().overwrite().save(trained.model_path)
+    result.model.save(spark, trained.model_path)
     write_importances(importances_frame(spark, result.model), trained.importances_path)
     return trained
 
@@ -371,16 +371,16 @@ def train_direction(
 def train_direction_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train, stop early on validation loss, save, and report rows, positives and metrics per split."""
     trained = train_direction(spark, base_dir, work_path(spark, "direction-model", fresh=True))
-    scored = probability_up(trained.result.model.transform(trained.data))
+    scored = trained.result.model.transform(trained.data)
     return split_report(scored, trained.result.n_trees)
 
 
 def score_saved(spark: SparkSession, features: DataFrame, model_dir: str) -> DataFrame:
     """Score feature rows with a saved scaler and model: probability of up and a 0/1 prediction."""
     scaler = FittedScaler.load(spark, os.path.join(model_dir, "scaler"))
-    model = boosting.load_classifier(os.path.join(model_dir, "model"))
+    model = boosting.TreeEnsemble.load(spark, os.path.join(model_dir, "model"))
     vectors = scaler.transform(features).withColumn("vec", array_to_vector("features"))
-    scored = probability_up(model.transform(vectors))
+    scored = model.transform(vectors)
     return scored.select(*FEATURE_KEY, F.col("prob").alias("prob_up"), "prediction")
 
 
@@ -414,8 +414,8 @@ def tune_on_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     train, val = data.where(F.col("split") == "train"), data.where(F.col("split") == "validation")
     results = []
     for depth, rate in TUNING_GRID:
-        res = boosting.fit_with_patience(train, val, depth=depth, rate=rate)
-        scored = probability_up(res.model.transform(val))
+        res = boosting.fit_logistic_boosting(train, val, depth=depth, rate=rate)
+        scored = res.model.transform(val)
         loss = scored.agg(F.avg(log_loss_term("prob", "target"))).first()[0]
         results.append((depth, rate, res.n_trees, float(loss) if loss is not None else None))
     best = min(results, key=lambda r: (float("inf") if r[3] is None else r[3], r[0], r[1]))
@@ -447,7 +447,7 @@ def return_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = split_feature_rows(spark, base_dir)
     data = model_matrix(rows, fitted_scaler(rows)).withColumn("y", ratio("future_close", "close") - 1)
     train, val = data.where(F.col("split") == "train"), data.where(F.col("split") == "validation")
-    res = boosting.fit_with_patience(train, val, kind="regressor", label="y")
+    res = boosting.fit_with_patience(train, val, label="y")
     mean_y = train.agg(F.avg("y")).first()[0]
     scored = res.model.transform(data)
     agg = scored.groupBy("split").agg(

@@ -40,7 +40,7 @@ def trained(spark):
 
 def test_training_report_is_consistent(spark, trained):
     base, model = trained
-    scored = training.probability_up(model.result.model.transform(model.data))
+    scored = model.result.model.transform(model.data)
     report = {r["split"]: r for r in training.split_report(scored, model.result.n_trees).collect()}
     shape = {
         r["split"]: r

@@ -112,23 +112,29 @@ def test_patience_rule():
 
 
 def test_boosting_learns_a_planted_signal_and_reloads(spark, scratch):
-    from pyspark.ml.classification import GBTClassificationModel
     from pyspark.ml.linalg import Vectors
 
+    from barflow.ml.boosting import TreeEnsemble, fit_logistic_boosting
+
     # Made-up training data: the label is whether the first input is positive.
     rows = [(i, Vectors.dense([((i * 37) % 101 - 50) / 10.0, (i % 7) / 7.0]), int(((i * 37) % 101 - 50) > 0)) for i in range(400)]
     data = spark.createDataFrame(rows, ["id", "vec", "target"])
     train, val = data.where(F.col("id") < 300), data.where(F.col("id") >= 300)
-    result = fit_with_patience(train, val, max_rounds=6, step=3, depth=2)
+    result = fit_logistic_boosting(train, val, max_rounds=12, depth=2)
+    assert result.curve[:8] == sorted(result.curve[:8], reverse=True), "a clean signal keeps improving"
+    assert result.best_round >= 7 and len(result.curve) == 12
+    assert result.curve[0] < 0.693147
     scored = result.model.transform(data)
     accuracy = scored.where(F.col("prediction") == F.col("target")).count() / data.count()
     assert accuracy > 0.95
-    result.model.write().overwrite().save(f"{scratch}/model")
-    again = GBTClassificationModel.load(f"{scratch}/model").transform(data)
-    a = [r["probability"][1] for r in scored.orderBy("id").collect()]
-    b = [r["probability"][1] for r in again.orderBy("id").collect()]
+    loss = scored.where(F.col("id") >= 300).agg(F.avg(log_loss_term("prob", "target"))).first()[0]
+    assert loss == pytest.approx(result.curve[result.best_round], rel=1e-9)
+    result.model.save(spark, f"{scratch}/model")
+    again = TreeEnsemble.load(spark, f"{scratch}/model").transform(data)
+    a = [r["prob"] for r in scored.orderBy("id").collect()]
+    b = [r["prob"] for r in again.orderBy("id").collect()]
     assert a == b
-    assert sum(result.model.featureImportances.toArray()) == pytest.approx(1.0)
+    assert sum(result.model.feature_importances) == pytest.approx(1.0)
 
 
 def test_boosted_regression_stops_on_validation_error(spark):
@@ -138,7 +144,7 @@ def test_boosted_regression_stops_on_validation_error(spark):
     rows = [(i, Vectors.dense([(i % 50) / 10.0, (i % 3) * 1.0]), 1.0 if i % 50 >= 25 else -1.0) for i in range(300)]
     data = spark.createDataFrame(rows, ["id", "vec", "y"])
     train, val = data.where(F.col("id") < 200), data.where(F.col("id") >= 200)
-    result = fit_with_patience(train, val, kind="regressor", label="y", max_rounds=5, step=5, depth=2)
+    result = fit_with_patience(train, val, label="y", max_rounds=5, step=5, depth=2)
     assert len(result.curve) == result.scanned
     assert result.curve[result.best_round] == min(result.curve)
     mse = result.model.transform(val).agg(F.avg((F.col("prediction") - F.col("y")) ** 2)).first()[0]
