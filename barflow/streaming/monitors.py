@@ -5,7 +5,7 @@ Each monitor keeps the first-arrived bar table up to date (see
 ``streaming.bars``) and, per micro-batch, recomputes only what the batch
 can change: row windows look back and the label looks five rows ahead, so a
 bar that arrives at time t changes results from a few rows before t onward.
-Re-judged rows are written per batch; the latest version of each row wins.
+Re-assessed rows are written per batch; the latest version of each row wins.
 """
 
 from __future__ import annotations
@@ -49,11 +49,11 @@ ALERT_SCHEMA = T.StructType(
 
 def spike_alerts_of(bars: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Bars whose volume is strictly above mean + 2 sample deviations of it and the 19 rows before it."""
-    spikes = judge_spikes(bars, chunk_rows).where(F.col("alert"))
+    spikes = assess_spikes(bars, chunk_rows).where(F.col("alert"))
     return spikes.select(*SERIES, ms_to_timestamp("open_time_ms").alias("timestamp"), "volume", "band_mean", "band_std")
 
 
-VERDICT_SCHEMA = T.StructType(
+DECISION_SCHEMA = T.StructType(
     [
         T.StructField("exchange", T.StringType()),
         T.StructField("symbol", T.StringType()),
@@ -68,29 +68,29 @@ VERDICT_SCHEMA = T.StructType(
 
 
 class SpikeAlertSink:
-    """Keeps bars current and re-judges only the bars a micro-batch can change.
+    """Keeps bars current and re-evaluates only the bars a micro-batch can change.
 
-    A bar's verdict depends on it and the 19 rows before it, so a new or
-    replaced bar at time t changes verdicts only at or after t. Per touched
-    series the sink re-judges bars from its earliest new bar onward, reading
+    A bar's decision depends on it and the 19 rows before it, so a new or
+    replaced bar at time t changes decisions only at or after t. Per touched
+    series the sink re-evaluates bars from its earliest new bar onward, reading
     the 19 bars before that as context (a per-series top-19 with partial
-    limits, never the whole history), and stores a verdict per re-judged bar.
-    The latest verdict of each bar wins; alerts that appear for the first
+    limits, never the whole history), and stores a decision per re-assessed bar.
+    The latest decision of each bar wins; alerts that appear for the first
     time are also logged once.
     """
 
     def __init__(self, root: str):
         self.bars = FirstArrivalSink(f"{root}/bars")
-        self.verdicts = f"{root}/verdicts"
+        self.decisions = f"{root}/decisions"
         self.log = f"{root}/emitted"
 
-    def current_verdicts(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame | None:
-        held = read_batches(spark, self.verdicts, VERDICT_SCHEMA)
+    def current_decisions(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame | None:
+        held = read_batches(spark, self.decisions, DECISION_SCHEMA)
         if held is None:
             return None
         if before_batch is not None:
             held = held.where(F.col(BATCH) < F.lit(before_batch))
-        rest = [c for c in VERDICT_SCHEMA.fieldNames() if c not in BAR_KEY]
+        rest = [c for c in DECISION_SCHEMA.fieldNames() if c not in BAR_KEY]
         latest = held.groupBy(*BAR_KEY).agg(F.max_by(F.struct(*rest), F.col(BATCH)).alias("v"))
         return latest.select(*BAR_KEY, "v.*")
 
@@ -107,24 +107,24 @@ class SpikeAlertSink:
         )
         context = first_arrivals(earlier.where(F.col("_r") < SPIKE_WINDOW).drop(BATCH, "_day", "_r"))
         window_rows = after.unionByName(context)
-        judged = judge_spikes(window_rows).join(start, SERIES).where(F.col("open_time_ms") >= F.col("_t0"))
-        verdicts = judged.select(*VERDICT_SCHEMA.fieldNames()).checkpoint(eager=True)
-        previous = self.current_verdicts(spark, before_batch=batch_id)
-        fresh = verdicts.where(F.col("alert"))
+        assessed = assess_spikes(window_rows).join(start, SERIES).where(F.col("open_time_ms") >= F.col("_t0"))
+        decisions = assessed.select(*DECISION_SCHEMA.fieldNames()).checkpoint(eager=True)
+        previous = self.current_decisions(spark, before_batch=batch_id)
+        fresh = decisions.where(F.col("alert"))
         if previous is not None:
             fresh = fresh.join(previous.where(F.col("alert")).select(*BAR_KEY), BAR_KEY, "left_anti")
-        write_batch(verdicts, self.verdicts, batch_id)
+        write_batch(decisions, self.decisions, batch_id)
         write_batch(fresh, self.log, batch_id)
 
     def alerts(self, spark: SparkSession) -> DataFrame:
-        verdicts = self.current_verdicts(spark)
-        if verdicts is None:
+        decisions = self.current_decisions(spark)
+        if decisions is None:
             return spark.createDataFrame([], ALERT_SCHEMA)
-        alerts = verdicts.where(F.col("alert"))
+        alerts = decisions.where(F.col("alert"))
         return alerts.select(*SERIES, ms_to_timestamp("open_time_ms").alias("timestamp"), "volume", "band_mean", "band_std")
 
 
-def judge_spikes(bars: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def assess_spikes(bars: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Every bar with its 20-row band and whether its volume is above the band."""
     clean = clean_values(bars.select(*BAR_KEY, *BAR_VALUES))
 
@@ -166,11 +166,11 @@ def _feature_state_schema() -> T.StructType:
 FEATURE_STATE_SCHEMA = _feature_state_schema()
 # Rows a new bar can change before it: its future close reaches back this far.
 LOOK_AHEAD = 5
-# Rows of context each re-judged row needs behind it.
+# Rows of context each re-assessed row needs behind it.
 LOOK_BACK = SPIKE_WINDOW - 1
 
 
-def rejudge_start(sink: FirstArrivalSink, spark: SparkSession, inserted: DataFrame, batch_id: int, ahead: int) -> DataFrame:
+def recompute_start(sink: FirstArrivalSink, spark: SparkSession, inserted: DataFrame, batch_id: int, ahead: int) -> DataFrame:
     """Per touched series, ``_t0`` (its earliest new bar) and ``_tr``, the time of the ``ahead``-th
     held bar before it (or ``_t0``): rows from ``_tr`` on may change when looking ``ahead`` rows forward."""
     start = inserted.groupBy(*SERIES).agg(F.min("open_time_ms").alias("_t0"))
@@ -182,13 +182,13 @@ def rejudge_start(sink: FirstArrivalSink, spark: SparkSession, inserted: DataFra
 
 
 class FeatureTableSink:
-    """Keeps bars current and re-judges only the feature rows a micro-batch can change.
+    """Keeps bars current and re-evaluates only the feature rows a micro-batch can change.
 
     A new or replaced bar at time t changes the rows from five bars before t
     (their future close) onward. Per touched series the sink rebuilds those
     rows with 19 more bars of window context and the EMA continued from the
     stored state of the bar just before that context, so it never rereads
-    the whole series. Each re-judged row is stored with its EMA state and a
+    the whole series. Each re-assessed row is stored with its EMA state and a
     completeness flag; the latest version of each row wins, and incomplete
     rows drop out of the table.
     """
@@ -218,8 +218,8 @@ class FeatureTableSink:
         latest_first = Window.partitionBy(*SERIES).orderBy(F.desc("open_time_ms"))
         earlier = held.where(F.col("open_time_ms") < F.col("_t0")).withColumn("_r", F.dense_rank().over(latest_first))
         earlier = first_arrivals(earlier.where(F.col("_r") <= reach).drop(BATCH, "_day")).checkpoint(eager=True)
-        # Re-judge from the fifth bar before the earliest new bar; anchor the EMA just before the context.
-        rejudge_from = (
+        # Recompute from the fifth bar before the earliest new bar; anchor the EMA just before the context.
+        recompute_from = (
             start.join(
                 earlier.where(F.col("_r") <= LOOK_AHEAD).groupBy(*SERIES).agg(F.min("open_time_ms").alias("_tr")),
                 SERIES,
@@ -241,7 +241,7 @@ class FeatureTableSink:
         timed = clean_values(window_bars.withColumn("timestamp", ms_to_timestamp("open_time_ms")))
         bars = timed.select(*SERIES, "open_time_ms", "timestamp", *BAR_VALUES)
         rows = all_features(bars, SERIES, initial=initial, state=True)
-        rows = rows.join(rejudge_from, SERIES).where(F.col("open_time_ms") >= F.col("_tr"))
+        rows = rows.join(recompute_from, SERIES).where(F.col("open_time_ms") >= F.col("_tr"))
         flagged = rows.withColumn("complete", complete(rows, FEATURE_TABLE_COLUMNS[len(SERIES) + 1 :]))
         write_batch(flagged.select(*FEATURE_STATE_SCHEMA.fieldNames()), self.rows, batch_id)
 
@@ -330,7 +330,7 @@ class ScoreMonitor:
         scores = self.score_table(spark)
         if scores is None:
             return
-        changed_from = rejudge_start(self.bars, spark, inserted, batch_id, LOOK_AHEAD)
+        changed_from = recompute_start(self.bars, spark, inserted, batch_id, LOOK_AHEAD)
         touched = scores.join(changed_from, SERIES).where(F.col("open_time_ms") >= F.col("_tr"))
         self.refresh(spark, touched.select("model_version", utc_date_of_ms("open_time_ms").alias("day")))
 
