@@ -8,6 +8,7 @@ many passes that splitting, scaling and boosting make over it.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -407,17 +408,25 @@ def feature_importances(spark: SparkSession, base_dir: str, k: int = 20) -> Data
 TUNING_GRID = [(3, 0.05), (3, 0.1), (6, 0.05), (6, 0.1)]
 
 
-def tune_on_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Depth and learning rate chosen by validation log loss over a small grid, train split only."""
+def tune_on_validation(spark: SparkSession, base_dir: str, parallelism: int = len(TUNING_GRID)) -> DataFrame:
+    """Depth and learning rate chosen by validation log loss over a small grid, train split only.
+
+    The grid points are independent fits; like MLlib's ``CrossValidator``
+    they are submitted from a small thread pool so Spark schedules them
+    side by side.
+    """
     rows = split_feature_rows(spark, base_dir)
     data = model_matrix(rows, fitted_scaler(rows))
     train, val = data.where(F.col("split") == "train"), data.where(F.col("split") == "validation")
-    results = []
-    for depth, rate in TUNING_GRID:
+
+    def evaluate(point):
+        depth, rate = point
         res = boosting.fit_logistic_boosting(train, val, depth=depth, rate=rate)
-        scored = res.model.transform(val)
-        loss = scored.agg(F.avg(log_loss_term("prob", "target"))).first()[0]
-        results.append((depth, rate, res.n_trees, float(loss) if loss is not None else None))
+        loss = res.model.transform(val).agg(F.avg(log_loss_term("prob", "target"))).first()[0]
+        return depth, rate, res.n_trees, float(loss) if loss is not None else None
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(evaluate, TUNING_GRID))
     best = min(results, key=lambda r: (float("inf") if r[3] is None else r[3], r[0], r[1]))
     out = [(d, r, n, loss, (d, r) == (best[0], best[1])) for d, r, n, loss in results]
     return spark.createDataFrame(out, "max_depth int, learning_rate double, n_trees int, val_log_loss double, chosen boolean")

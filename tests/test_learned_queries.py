@@ -84,3 +84,12 @@ def test_saved_model_scores_reproducibly(spark, trained):
     again = training.score_saved(spark, rows.repartition(3), model.model_dir).orderBy(*SERIES, "timestamp").collect()
     assert first == again
     assert all(0.0 <= r["prob_up"] <= 1.0 and r["prediction"] == int(r["prob_up"] > 0.5) for r in first)
+
+
+def test_tuning_chooses_the_lowest_validation_loss(spark):
+    rows = training.tune_on_validation(spark, data_dir("sf0.001")).collect()
+    assert sorted((r["max_depth"], r["learning_rate"]) for r in rows) == sorted(training.TUNING_GRID)
+    chosen = [r for r in rows if r["chosen"]]
+    assert len(chosen) == 1
+    assert chosen[0]["val_log_loss"] == min(r["val_log_loss"] for r in rows)
+    assert all(r["n_trees"] >= 1 for r in rows)
