@@ -62,6 +62,14 @@ def text_blocks(texts, size: int = BLOCK_BYTES) -> Iterator[tuple[int, list[byte
         yield first, held
 
 
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of values[start:end] for every span; equal contents have equal hashes."""
+    up, down = _PowerTable.upto(max(len(values), BLOCK_BYTES + (BLOCK_BYTES >> 2)))
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * up[: len(values)], out=sums[1:])
+    return mix64((sums[ends] - sums[starts]) * down[starts])
+
+
 def word_hashes(texts: list[bytes], lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words in order, and where each text's words start (one more entry).
 
@@ -72,20 +80,11 @@ def word_hashes(texts: list[bytes], lower: bool = True) -> tuple[np.ndarray, np.
     space = _IS_SPACE[data]
     edge = np.flatnonzero(np.diff(space, prepend=True))
     starts, ends = edge[::2], edge[1::2]
-    folded = (_LOWER[data] if lower else data).astype(np.uint64) + np.uint64(1)
-    up, down = _powers_for(len(data))
-    folded *= up
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(folded, dtype=np.uint64)])
-    hashes = mix64((sums[ends] - sums[starts]) * down[starts])
+    hashes = span_hashes(_LOWER[data] if lower else data, starts, ends)
     offsets = np.searchsorted(starts, np.concatenate([[0], np.cumsum(lengths)]))
     return hashes, offsets
 
 
-def _powers_for(n: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = _PowerTable.upto(max(n, BLOCK_BYTES + (BLOCK_BYTES >> 2)))
-    return up[:n], down
-
-
 def shingle_hashes(words: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct `width`-word shingles of each text, sorted within it, and their offsets.
 
