@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.tables import written
+from barflow.llm.tables import broadcast_if_small, written
 
 CHUNK_ITEMS = 256
 
@@ -71,7 +71,7 @@ def _runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[list[d
         yield held
 
 
-def _compare(grouped: DataFrame, keys: list[str], percent: int, id_type: str) -> DataFrame:
+def _compare(grouped: DataFrame, keys: list[str], percent: int) -> DataFrame:
     """Links (a, b) within each group of (hub, id, items, side) rows, and the members apart from the hub.
 
     A group with both sides, left and right, is only searched for links between them.
@@ -93,10 +93,9 @@ def _compare(grouped: DataFrame, keys: list[str], percent: int, id_type: str) ->
         if out:
             yield pa.RecordBatch.from_pylist(out, schema)
 
-    kind = pa.int64() if id_type == "bigint" else pa.list_(pa.int64())
-    schema = pa.schema([("hub", kind), ("a", kind), ("b", kind), ("apart", pa.bool_())])
+    schema = pa.schema([("hub", pa.int64()), ("a", pa.int64()), ("b", pa.int64()), ("apart", pa.bool_())])
     dealt = grouped.repartition(*keys).sortWithinPartitions(*keys, "id")
-    return dealt.mapInArrow(search, f"hub {id_type}, a {id_type}, b {id_type}, apart boolean")
+    return dealt.mapInArrow(search, "hub long, a long, b long, apart boolean")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -116,7 +115,8 @@ def components(links: DataFrame) -> DataFrame:
         moved = small.where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         after = written(moved.unionByName(lowest.select("a", F.col("low").alias("b"))).distinct(), "links")
         if after.exceptAll(edges).isEmpty() and edges.exceptAll(after).isEmpty():
-            return after.select(F.col("a").alias("id"), F.col("b").alias("component"))
+            roots = after.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
+            return after.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots)
         edges = after
 
 
@@ -126,19 +126,18 @@ def similar_groups(keys: DataFrame, sets_of: Callable[[DataFrame], DataFrame], p
     keys holds (key, id) rows; sets_of returns (id, items) for a table of ids, where items are the
     distinct 64-bit members of the item's set, as bytes.
     """
-    id_type = dict(keys.dtypes)["id"]
-    repeated = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    shared = written(keys.join(repeated, "key"), "shared-keys")
+    repeated = written(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "repeated-keys")
+    shared = written(keys.join(broadcast_if_small(repeated), "key"), "shared-keys")
     met = shared.groupBy("id").agg(F.sum("n").alias("met"))
     hubs = shared.join(met, "id").groupBy("key").agg(F.min(F.struct((-F.col("met")).alias("met"), "id"))["id"].alias("hub"))
     family = written(shared.join(hubs, "key").select("hub", "id").distinct(), "families")
-    sets = written(sets_of(family.select("id").distinct()), "sets")
+    sets = written(sets_of(broadcast_if_small(written(family.select("id").distinct(), "ids"))), "sets")
 
     sizes = family.groupBy("hub").agg(F.ceil(F.count("*") / CHUNK_ITEMS).cast("int").alias("chunks"))
     dealt = family.join(sizes, "hub").withColumn("chunk", F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int"))
     everywhere = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
     members = dealt.where("id != hub").unionByName(dealt.where("id = hub").withColumn("chunk", everywhere))
-    first = written(_compare(members.join(sets, "id").withColumn("side", F.lit(0)), ["hub", "chunk"], percent, id_type), "compared")
+    first = written(_compare(members.join(sets, "id").withColumn("side", F.lit(0)), ["hub", "chunk"], percent), "compared")
 
     # Families of one chunk are done. In larger ones, items apart from the hub meet all other chunks.
     large = dealt.where("chunks > 1")
@@ -148,5 +147,5 @@ def similar_groups(keys: DataFrame, sets_of: Callable[[DataFrame], DataFrame], p
     left = left.withColumn("chunk", everywhere).select("hub", "id", "part", "chunk", F.lit(1).alias("side"))
     right = large.join(parts, "hub").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     right = right.select("hub", "id", "part", "chunk", F.lit(2).alias("side"))
-    rest = _compare(left.unionByName(right).join(sets, "id"), ["hub", "part", "chunk"], percent, id_type)
+    rest = _compare(left.unionByName(right).join(sets, "id"), ["hub", "part", "chunk"], percent)
     return components(first.select("a", "b").unionByName(rest.select("a", "b")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barflow.session import work_path
 
@@ -18,5 +19,13 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(df: DataFrame, most_rows: int = 4_000_000) -> DataFrame:
+    """df marked for broadcasting if it has few rows; for tables of a few short columns only.
+
+    Beyond that, Spark joins it by shuffle.
+    """
+    return F.broadcast(df) if df.count() <= most_rows else df
+
+
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/documents.parquet")
