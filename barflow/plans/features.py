@@ -6,6 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barflow.functions.columns import ratio
 from barflow.operators.bars import timed_feed
 from barflow.operators.ema import exact_ema
 from barflow.operators.features import feature_table
@@ -174,7 +175,7 @@ FEATURE_CORRELATIONS_SQL = (
 
 
 def spike_forward_returns_of(features: DataFrame) -> DataFrame:
-    fwd = F.col("future_close") / F.col("close") - F.lit(1.0)
+    fwd = ratio("future_close", "close") - F.lit(1.0)
     framed = features.select(*SERIES, "volume_spike", "target", fwd.alias("r"))
     return framed.groupBy(*SERIES, "volume_spike").agg(
         F.count(F.lit(1)).alias("bars"),

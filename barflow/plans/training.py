@@ -455,6 +455,7 @@ def return_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     """Boosted regression of the five-bar forward return with early stopping; error per split vs a mean baseline."""
     rows = split_feature_rows(spark, base_dir)
     data = model_matrix(rows, fitted_scaler(rows)).withColumn("y", ratio("future_close", "close") - 1)
+    data = data.where(F.col("y").isNotNull())  # a bar that closed at 0 has no return
     train, val = data.where(F.col("split") == "train"), data.where(F.col("split") == "validation")
     res = boosting.fit_with_patience(train, val, label="y")
     mean_y = train.agg(F.avg("y")).first()[0]

@@ -6,8 +6,6 @@ reads nothing would overwrite good output with nothing.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,13 +21,20 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, with or without a scheme, and the path in its terms."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path or path.startswith("file:"):
-        return os.path.exists(path.removeprefix("file:"))
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+    store, hadoop_path = _file_system(spark, path)
+    return store.exists(hadoop_path)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    store, hadoop_path = _file_system(spark, path)
+    return store.exists(hadoop_path) and store.getFileStatus(hadoop_path).isDirectory()
 
 
 def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:

@@ -25,15 +25,21 @@ from barflow.operators.bars import first_arrivals
 from barflow.plans.ingest import BUILD_BARS_FROM_TICKS_SQL, INGEST_BAR_FEED_SQL
 from barflow.schema import BAR_FEED, BAR_KEY, BAR_VALUES, SERIES, TICKS
 from barflow.session import work_path
+from barflow.sources.tables import is_folder, table_path
 from barflow.streaming.tables import earlier_batches, read_batches, run_available, write_batch
 
 # ---------------------------------------------------------------- sources
 
 
 def read_stream(spark: SparkSession, directory: str, schema: T.StructType, name: str | None = None, max_files: int | None = None) -> DataFrame:
-    """A file stream of Parquet files in ``directory`` (only ``<name>.parquet`` when a name is given)."""
+    """A file stream of Parquet files in ``directory``.
+
+    With a name, only that table is read: the files of the folder ``<name>.parquet``, or the single file of that name.
+    """
     reader = spark.readStream.schema(schema)
-    if name:
+    if name and is_folder(spark, table_path(directory, name)):
+        directory = table_path(directory, name)
+    elif name:
         reader = reader.option("pathGlobFilter", f"{name}.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
