@@ -30,7 +30,7 @@ from barflow.llm.words import mix64, span_hashes
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-BATCH_CHARS = 1 << 21
+BATCH_CHARS = 1 << 19
 NEVER = np.iinfo(np.int64).max
 _CACHE_BITS = 20
 
