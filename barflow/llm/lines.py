@@ -101,13 +101,13 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     described = describe_lines(docs, shingle_counts(docs), percent)
     lines = written(described, "lines")
     place = F.struct("doc_id", "line")
-    classes = written(lines.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.first("keys").alias("keys")), "line-classes")
+    classes = written(lines.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("n")), "line-classes")
 
     def sets_of(ids: DataFrame) -> DataFrame:
         firsts = classes.join(ids, "id", "left_semi").groupBy("first.doc_id").agg(F.collect_list("first.line").alias("lines"))
         return _sets(docs.join(broadcast_if_small(written(firsts, "line-places")), "doc_id").select("text", "lines"))
 
-    groups = written(similar_groups(classes.select(F.explode("keys").alias("key"), "id"), sets_of, percent), "line-groups")
+    groups = written(similar_groups(lines.select(F.explode("keys").alias("key"), "id"), sets_of, percent), "line-groups")
     linked = classes.join(broadcast_if_small(groups), "id", "left").select("id", "first", "n", "component").where("n > 1 or component is not null")
     linked = written(linked.withColumn("component", F.coalesce("component", "id")), "linked-lines")
     stays = linked.groupBy("component").agg(F.min("first").alias("stays"))

@@ -123,12 +123,14 @@ def components(links: DataFrame) -> DataFrame:
 def similar_groups(keys: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """(id, component) of all items linked with another one.
 
-    keys holds (key, id) rows; sets_of returns (id, items) for a table of ids, where items are the
-    distinct 64-bit members of the item's set, as bytes.
+    keys holds (key, id) rows, which may repeat; sets_of returns (id, items) for a table of ids, where
+    items are the distinct 64-bit members of the item's set, as bytes.
     """
-    repeated = written(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "repeated-keys")
-    shared = written(keys.join(broadcast_if_small(repeated), "key"), "shared-keys")
-    met = shared.groupBy("id").agg(F.sum("n").alias("met"))
+    spans = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    repeated = written(spans.where("low < high").select("key"), "repeated-keys")
+    shared = written(keys.join(broadcast_if_small(repeated), "key").select("key", "id").distinct(), "shared-keys")
+    counted = shared.groupBy("key").agg(F.count("*").alias("n"))
+    met = shared.join(counted, "key").groupBy("id").agg(F.sum("n").alias("met"))
     hubs = shared.join(met, "id").groupBy("key").agg(F.min(F.struct((-F.col("met")).alias("met"), "id"))["id"].alias("hub"))
     family = written(shared.join(hubs, "key").select("hub", "id").distinct(), "families")
     sets = written(sets_of(broadcast_if_small(written(family.select("id").distinct(), "ids"))), "sets")
