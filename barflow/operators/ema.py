@@ -12,9 +12,8 @@ only approximate. Between rows the update is affine in ``e_prev``, so each
 chunk of a series (see ``sequence.with_context``) can be summarised by the
 map it applies to the incoming state. Three passes, all partitioned:
 
-1. per (series, chunk), only for series longer than one chunk: the first
-   present value and the affine map of the rest of the chunk (one pandas
-   frame per chunk, a single loop over its present values);
+1. per (series, chunk): the first present value and the affine map of the rest of the chunk (one pandas
+   frame per chunk);
 2. per series, over the small table of chunk summaries: the state entering
    each chunk;
 3. per (series, chunk): the exact values, starting from that state.
@@ -68,6 +67,21 @@ def _step(e_prev: float, g: int, v: float, a: float) -> float:
     return (q * e_prev + a * v) / (q + a)
 
 
+def _prefix_maps(gaps: np.ndarray, values: np.ndarray, a: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each present value, the map e -> m*e + c from the state before the first one to the state after it.
+
+    Neighbouring maps are composed over doubling distances, so n values take log2(n) array steps.
+    """
+    q = (1.0 - a) ** gaps.astype(np.float64)
+    m, c = q / (q + a), a * values / (q + a)
+    reach = 1
+    while reach < len(m):
+        c[reach:] += m[reach:] * c[:-reach]
+        m[reach:] = m[reach:] * m[:-reach]
+        reach *= 2
+    return m, c
+
+
 def _summarize(keys: Sequence[str], value: str, a: float):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("rn")
@@ -80,21 +94,15 @@ def _summarize(keys: Sequence[str], value: str, a: float):
             row.update(_first_rn=None, _first_v=None, _last_rn=None, _last_v=None, _A=1.0, _B=0.0)
             return pd.DataFrame([row])
         prn, pv = rn[ok], v[ok]
-        # Affine map of the present rows after the first: e -> A*e + B.
-        big_a, big_b = 1.0, 0.0
-        gaps = np.diff(prn)
-        q = (1.0 - a) ** gaps.astype(np.float64)
-        c1 = q / (q + a)
-        c2 = a * pv[1:] / (q + a)
-        for m, c in zip(c1.tolist(), c2.tolist()):
-            big_a, big_b = m * big_a, m * big_b + c
+        # The map of the present rows after the first.
+        m, c = _prefix_maps(np.diff(prn), pv[1:], a)
         row.update(
             _first_rn=int(prn[0]),
             _first_v=float(pv[0]),
             _last_rn=int(prn[-1]),
             _last_v=float(pv[-1]),
-            _A=big_a,
-            _B=big_b,
+            _A=float(m[-1]) if len(m) else 1.0,
+            _B=float(c[-1]) if len(c) else 0.0,
         )
         return pd.DataFrame([row])
 
@@ -141,28 +149,20 @@ def _scan(value: str, out_ema: str, out_prev: str | None, a: float, drop: list[s
         pdf = pdf.sort_values("rn")
         rn = pdf["rn"].to_numpy(dtype=np.int64)
         v = pdf[value].to_numpy(dtype=np.float64, na_value=np.nan)
-        e_in = pdf["_e_in"].iloc[0]
-        lp_in = pdf["_lp_in"].iloc[0]
-        lv_in = pdf["_lv_in"].iloc[0]
-        e = None if pd.isna(e_in) else float(e_in)
-        lp = None if pd.isna(lp_in) else int(lp_in)
-        lv = None if pd.isna(lv_in) else float(lv_in)
-        ema = np.full(len(rn), np.nan)
-        prev = np.full(len(rn), np.nan)
-        since = np.full(len(rn), np.nan)
-        last = np.full(len(rn), np.nan)
         ok = _present(v)
-        for i, (r, x, present) in enumerate(zip(rn.tolist(), v.tolist(), ok.tolist())):
-            if lv is not None:
-                prev[i] = lv
-            if present:
-                e = x if e is None else _step(e, r - lp, x, a)
-                lp, lv = r, x
-            if e is not None:
-                ema[i] = e
-            if lp is not None:
-                since[i] = r - lp
-                last[i] = lv
+        e_in, lp_in, lv_in = (float(x) if pd.notna(x) else np.nan for x in pdf[["_e_in", "_lp_in", "_lv_in"]].iloc[0])
+        # States after each present value, with the incoming state in front of them.
+        at = np.concatenate([[lp_in], rn[ok]])
+        values = np.concatenate([[lv_in], v[ok]])
+        states = np.full(len(at), e_in)
+        first = 1 if np.isnan(e_in) else 0  # a series' first present value is its own average
+        if len(at) > first:
+            states[first] = values[first] if first else e_in
+            m, c = _prefix_maps(np.diff(at[first:]), values[first + 1 :], a)
+            states[first + 1 :] = m * states[first] + c
+        held = np.cumsum(ok)
+        ema, last, since = states[held], values[held], rn - at[held]
+        prev = values[held - ok]
         pdf = pdf.drop(columns=drop)
         pdf[out_ema] = ema
         if out_prev:
@@ -182,7 +182,6 @@ def exact_ema(
     span: float,
     out: str = "ema",
     prev_present: str | None = None,
-    spanning: bool = True,
     summary_source: DataFrame | None = None,
     initial: DataFrame | None = None,
     state: bool = False,
@@ -191,9 +190,7 @@ def exact_ema(
 
     ``chunked`` holds one row per series position with ``rn`` and ``_chunk``
     (no context copies). NULL, NaN and infinities count as missing. Rows
-    before the series' first present value get NULL. With ``spanning``
-    false the caller guarantees every series fits in one chunk, and the
-    carry passes are skipped. ``summary_source`` (the same positions with
+    before the series' first present value get NULL. ``summary_source`` (the same positions with
     ``keys``, ``_chunk``, ``rn`` and ``value``) may be given when it is cheaper
     to read than ``chunked``, such as a checkpointed copy.
 
@@ -210,32 +207,22 @@ def exact_ema(
     carry_names = ["_e_in", "_lp_in", "_lv_in"]
     if initial is not None:
         initial = initial.select(*keys, *[F.col(c).cast(t) for c, t in zip(carry_names, ["double", "long", "double"])])
-    if spanning:
-        narrow = (summary_source if summary_source is not None else chunked).select(*keys, "_chunk", "rn", value)
-        summaries = narrow.groupBy(*keys, "_chunk").applyInPandas(
-            _summarize(keys, value, a), T.StructType(key_fields + SUMMARY_FIELDS)
-        )
-        if initial is not None:
-            start = initial.select(*keys, *[F.col(c).alias(c.replace("_in", "0")) for c in carry_names])
-            summaries = summaries.join(start, keys, "left")
-        else:
-            summaries = summaries.select(
-                "*",
-                F.lit(None).cast("double").alias("_e0"),
-                F.lit(None).cast("long").alias("_lp0"),
-                F.lit(None).cast("double").alias("_lv0"),
-            )
-        carry = summaries.groupBy(*keys).applyInPandas(_compose(keys, a), T.StructType(key_fields + CARRY_FIELDS))
-        joined = chunked.join(carry, [*keys, "_chunk"], "left")
-    elif initial is not None:
-        joined = chunked.join(initial, keys, "left")
+    narrow = (summary_source if summary_source is not None else chunked).select(*keys, "_chunk", "rn", value)
+    summaries = narrow.groupBy(*keys, "_chunk").applyInPandas(
+        _summarize(keys, value, a), T.StructType(key_fields + SUMMARY_FIELDS)
+    )
+    if initial is not None:
+        start = initial.select(*keys, *[F.col(c).alias(c.replace("_in", "0")) for c in carry_names])
+        summaries = summaries.join(start, keys, "left")
     else:
-        joined = chunked.select(
+        summaries = summaries.select(
             "*",
-            F.lit(None).cast("double").alias("_e_in"),
-            F.lit(None).cast("long").alias("_lp_in"),
-            F.lit(None).cast("double").alias("_lv_in"),
+            F.lit(None).cast("double").alias("_e0"),
+            F.lit(None).cast("long").alias("_lp0"),
+            F.lit(None).cast("double").alias("_lv0"),
         )
+    carry = summaries.groupBy(*keys).applyInPandas(_compose(keys, a), T.StructType(key_fields + CARRY_FIELDS))
+    joined = chunked.join(carry, [*keys, "_chunk"], "left")
     fields = [f for f in joined.schema.fields if f.name not in carry_names]
     fields.append(T.StructField(out, T.DoubleType()))
     if prev_present:

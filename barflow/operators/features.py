@@ -23,10 +23,8 @@ from barflow.operators.sequence import (
     chunk_window,
     index_series,
     keep_home,
-    longest_series_bound,
     with_context,
 )
-from barflow.session import checkpoint_root
 from barflow.operators.windows import lag, lead, rolling_mean, rolling_std
 from barflow.schema import FEATURE_TABLE_COLUMNS, SERIES
 
@@ -76,6 +74,7 @@ def all_features(
     first_by: str | None = None,
     initial: DataFrame | None = None,
     state: bool = False,
+    average: bool = True,
 ) -> DataFrame:
     """Every bar with every feature column, before incomplete rows are dropped.
 
@@ -84,19 +83,19 @@ def all_features(
     may hold repeated deliveries, and the row with the smallest ``first_by``
     per bar is used (deduplicated in the same shuffle that numbers rows).
 
-    When some series is longer than one chunk, the numbered bars are
-    checkpointed once so that the window pass and the EMA's carry pass do not
-    both recompute them. ``initial`` and ``state`` continue a series from a
-    stored EMA state (see ``ema.exact_ema``) when ``bars`` start mid-series.
+    ``initial`` and ``state`` continue a series from a stored EMA state (see
+    ``ema.exact_ema``) when ``bars`` start mid-series. Without ``average`` the
+    EMA is left out and everything stays in built-in expressions; the change
+    of volume is then measured from the row before, which is the same on
+    every row that has a full window of volumes.
     """
     keys = keys or SERIES
     indexed = index_series(bars, keys, first_by=first_by)
-    spanning = longest_series_bound(bars, keys) > chunk_rows
-    if spanning:
-        checkpoint_root(bars.sparkSession)
-        indexed = indexed.checkpoint(eager=True)
+    chunk_rows = max(chunk_rows, SPIKE_WINDOW)
     ctx = by_chunk(with_context(indexed, before=SPIKE_WINDOW - 1, after=HORIZON, chunk_rows=chunk_rows), keys)
     home = keep_home(add_window_features(ctx, keys))
+    if not average:
+        return home.withColumn("volume_change", ratio("volume", "volume_lag_1") - F.lit(1.0))
     scanned = exact_ema(
         home,
         keys,
@@ -104,8 +103,7 @@ def all_features(
         EMA_SPAN,
         out="volume_ema_10",
         prev_present="_prev_volume",
-        spanning=spanning,
-        summary_source=add_chunk(indexed, chunk_rows) if spanning else None,
+        summary_source=add_chunk(indexed, chunk_rows),
         initial=initial,
         state=state,
     )
@@ -121,16 +119,21 @@ def drop_incomplete(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.where(cond)
 
 
-def feature_table_from_bars(bars: DataFrame, chunk_rows: int = CHUNK_ROWS, first_by: str | None = None) -> DataFrame:
-    """The feature table: complete rows only, in the published column order."""
-    full = all_features(bars, SERIES, chunk_rows, first_by)
-    table = full.select(*FEATURE_TABLE_COLUMNS)
-    return drop_incomplete(table, FEATURE_TABLE_COLUMNS[len(SERIES) + 1 :])
+def feature_table_from_bars(
+    bars: DataFrame, chunk_rows: int = CHUNK_ROWS, first_by: str | None = None, average: bool = True
+) -> DataFrame:
+    """The feature table: complete rows only, in the published column order.
+
+    Without ``average`` it has the same rows but no ``volume_ema_10``, for jobs that don't read it.
+    """
+    full = all_features(bars, SERIES, chunk_rows, first_by, average=average)
+    columns = [c for c in FEATURE_TABLE_COLUMNS if average or c != "volume_ema_10"]
+    return drop_incomplete(full.select(*columns), columns[len(SERIES) + 1 :])
 
 
-def feature_table(feed: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def feature_table(feed: DataFrame, chunk_rows: int = CHUNK_ROWS, average: bool = True) -> DataFrame:
     """The feature table from raw feed messages (first arrival per bar wins)."""
-    return feature_table_from_bars(timed_feed(feed), chunk_rows, first_by="recv_seq")
+    return feature_table_from_bars(timed_feed(feed), chunk_rows, "recv_seq", average)
 
 
 def complete(df: DataFrame, columns: list[str]) -> Column:

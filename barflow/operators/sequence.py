@@ -77,17 +77,6 @@ def index_series(
     )
 
 
-def longest_series_bound(df: DataFrame, keys: Sequence[str]) -> int:
-    """An upper bound on the longest series: the most rows any series has, repeats included.
-
-    A plain count per series aggregates map-side to one row per series per
-    task, so only that small result is shuffled and one number reaches the driver.
-    """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    value = counts.agg(F.max("_n")).first()[0]
-    return int(value or 0)
-
-
 def add_chunk(indexed: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     return indexed.withColumn("_chunk", F.floor(F.col("rn") / F.lit(chunk_rows)).cast("long"))
 
@@ -99,10 +88,10 @@ def with_context(indexed: DataFrame, before: int, after: int, chunk_rows: int =
     (true for the copy that belongs to that chunk). A row is also copied into
     the next chunk when it is among the last ``before`` rows of its own chunk,
     and into the previous chunk when it is among the first ``after`` rows.
-    Evaluate windows over ``chunk_window`` and keep ``_home`` rows.
+    Evaluate windows over ``chunk_window`` and keep ``_home`` rows. Chunks are
+    at least as long as the window reaches, so any window length works.
     """
-    if chunk_rows <= max(before, after):
-        raise ValueError("chunk_rows must exceed the window reach")
+    chunk_rows = max(chunk_rows, before + 1, after + 1)
     home = F.floor(F.col("rn") / F.lit(chunk_rows)).cast("long")
     pos = F.col("rn") - home * F.lit(chunk_rows)
     targets = F.array_compact(

@@ -10,10 +10,9 @@ from barflow.functions.columns import ratio
 from barflow.operators.bars import timed_feed
 from barflow.operators.ema import exact_ema
 from barflow.operators.features import feature_table
-from barflow.operators.sequence import CHUNK_ROWS, add_chunk, by_chunk, index_series, longest_series_bound
+from barflow.operators.sequence import CHUNK_ROWS, add_chunk, by_chunk, index_series
 from barflow.plans.bars_sql import FEATURE_ROWS_CTE, FIRST_ARRIVAL_BARS_CTE, VOLUME_EMA_CTE, with_ctes
-from barflow.schema import MODEL_INPUTS, SERIES
-from barflow.session import checkpoint_root
+from barflow.schema import FEATURE_TABLE_COLUMNS, MODEL_INPUTS, SERIES
 from barflow.sources import tables
 
 
@@ -23,6 +22,11 @@ def build_feature_table(spark: SparkSession, base_dir: str, chunk_rows: int = CH
     return feature_table(tables.bar_feed(spark, base_dir), chunk_rows)
 
 
+def features_without_average(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The same rows without ``volume_ema_10``: no Python step, for jobs that don't read that column."""
+    return feature_table(tables.bar_feed(spark, base_dir), average=False)
+
+
 def write_feature_table(features: DataFrame, path: str) -> None:
     """Overwrite the feature table at ``path``, partitioned by series."""
     features.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*SERIES).parquet(
@@ -52,7 +56,7 @@ FROM feature_rows
 def volume_spike_direction(spark: SparkSession, base_dir: str) -> DataFrame:
     """Complete feature rows whose volume is strictly above its 20-bar mean plus two sample
     deviations, with the close five bars later and whether it was higher."""
-    features = build_feature_table(spark, base_dir)
+    features = features_without_average(spark, base_dir)
     return features.where(F.col("volume_spike") == 1).select(
         *SERIES,
         "timestamp",
@@ -79,12 +83,8 @@ def volume_ema(spark: SparkSession, base_dir: str, span: float = 1440, chunk_row
     """Exact EMA of volume per series over its whole history (missing volumes hold the EMA)."""
     feed = timed_feed(tables.bar_feed(spark, base_dir))
     indexed = index_series(feed, SERIES, first_by="recv_seq")
-    spanning = longest_series_bound(feed, SERIES) > chunk_rows
-    if spanning:
-        checkpoint_root(spark)
-        indexed = indexed.checkpoint(eager=True)
     chunked = by_chunk(add_chunk(indexed, chunk_rows), SERIES)
-    out = exact_ema(chunked, SERIES, "volume", span, out="ema", spanning=spanning)
+    out = exact_ema(chunked, SERIES, "volume", span, out="ema")
     return out.select(*SERIES, "timestamp", "volume", "ema")
 
 
@@ -111,7 +111,7 @@ def head_rows(features: DataFrame, k: int = 5) -> DataFrame:
 
 def head_per_series(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """The first k feature rows of each series by time."""
-    return head_rows(build_feature_table(spark, base_dir), k)
+    return head_rows(features_without_average(spark, base_dir), k)
 
 
 HEAD_PER_SERIES_SQL = (
@@ -187,7 +187,7 @@ def spike_forward_returns_of(features: DataFrame) -> DataFrame:
 
 def spike_forward_returns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Up-rate and mean five-bar forward return after volume-spike bars versus other bars, per series."""
-    return spike_forward_returns_of(build_feature_table(spark, base_dir))
+    return spike_forward_returns_of(features_without_average(spark, base_dir))
 
 
 SPIKE_FORWARD_RETURNS_SQL = (
@@ -199,3 +199,56 @@ SELECT exchange, symbol, timeframe, volume_spike, count(*) AS bars, avg(CAST(tar
 FROM feature_rows GROUP BY ALL
 """
 )
+
+
+def profile_of_features(features: DataFrame) -> DataFrame:
+    """One row per column: type, rows, filled rows and value range, and the table's time range.
+
+    One pass over the table; numbers have a range, text and times none.
+    """
+    kinds = {f.name: f.dataType.simpleString() for f in features.schema.fields}
+    numbers = [c for c, kind in kinds.items() if kind in ("double", "int")]
+    totals = features.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("timestamp").alias("first_timestamp"),
+        F.max("timestamp").alias("last_timestamp"),
+        *[F.count(c).alias(f"{c}__filled") for c in kinds],
+        *[f(F.col(c).cast("double")).alias(f"{c}__{f.__name__}") for c in numbers for f in (F.min, F.max, F.avg)],
+    )
+    nothing = F.lit(None).cast("double")
+    described = [
+        F.struct(
+            F.lit(i).alias("position"),
+            F.lit(c).alias("column_name"),
+            F.lit(kind).alias("data_type"),
+            F.col("rows"),
+            F.col(f"{c}__filled").alias("non_null"),
+            *[(F.col(f"{c}__{f}") if c in numbers else nothing).alias(name) for f, name in (("min", "min_value"), ("max", "max_value"), ("avg", "mean_value"))],
+            F.col("first_timestamp"),
+            F.col("last_timestamp"),
+        )
+        for i, (c, kind) in enumerate(kinds.items())
+    ]
+    return totals.select(F.explode(F.array(*described)).alias("c")).select("c.*")
+
+
+def profile_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Type, filled values and value range of every column of the feature table."""
+    return profile_of_features(build_feature_table(spark, base_dir))
+
+
+def _profile_sql(position: int, column: str) -> str:
+    kind = "string" if column in SERIES else "timestamp" if column == "timestamp" else "int" if column in ("volume_spike", "target") else "double"
+    bounds = [f'CAST({f}("{column}") AS DOUBLE)' if kind in ("int", "double") else "CAST(NULL AS DOUBLE)" for f in ("min", "max", "avg")]
+    return (
+        f"SELECT {position} AS position, '{column}' AS column_name, '{kind}' AS data_type, count(*) AS rows, "
+        f'count("{column}") AS non_null, {bounds[0]} AS min_value, {bounds[1]} AS max_value, {bounds[2]} AS mean_value, '
+        'min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp FROM feature_rows'
+    )
+
+
+PROFILE_FEATURE_TABLE_SQL = (
+    with_ctes(FIRST_ARRIVAL_BARS_CTE, FEATURE_ROWS_CTE)
+    + "\n"
+    + "\nUNION ALL\n".join(_profile_sql(i, c) for i, c in enumerate(FEATURE_TABLE_COLUMNS))
+)

@@ -19,9 +19,9 @@ from barflow.functions.columns import ratio
 from barflow.functions.metrics import confusion_aggs, log_loss_term, with_class1_metrics
 from barflow.ml import boosting
 from barflow.ml.scaling import FittedScaler, fit_minmax, fit_standard
-from barflow.ml.splits import chrono_split_of, global_chrono_split_of
+from barflow.ml.splits import VALIDATION_FRACTION, chrono_split_of, global_chrono_split_of
 from barflow.plans.bars_sql import FEATURE_ROWS_CTE, FIRST_ARRIVAL_BARS_CTE, with_ctes
-from barflow.plans.features import build_feature_table
+from barflow.plans.features import build_feature_table, features_without_average
 from barflow.schema import FEATURE_KEY, MODEL_INPUTS, SERIES, SPLITS
 from barflow.session import checkpoint_root, work_path
 
@@ -38,6 +38,12 @@ def materialized_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return build_feature_table(spark, base_dir).checkpoint(eager=True)
 
 
+def materialized_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Key, label and price change of every feature row, checkpointed once: all that splits and rules need."""
+    checkpoint_root(spark)
+    return features_without_average(spark, base_dir).select(*FEATURE_KEY, "price_change", "target").checkpoint(eager=True)
+
+
 def split_feature_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feature rows with their per-series position and split, materialised once."""
     return chrono_split_of(materialized_features(spark, base_dir)).checkpoint(eager=True)
@@ -45,7 +51,7 @@ def split_feature_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def chrono_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each feature row's split by time within its series: first 70% train, next 15% validation, rest test."""
-    return chrono_split_of(materialized_features(spark, base_dir)).select(*FEATURE_KEY, "rn", "split")
+    return chrono_split_of(materialized_labels(spark, base_dir)).select(*FEATURE_KEY, "rn", "split")
 
 
 _SPLIT_CTE = """,
@@ -69,7 +75,7 @@ SELECT exchange, symbol, timeframe, "timestamp", CAST(rn2 AS BIGINT) AS rn, spli
 
 def global_chrono_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pooled split across all series by (timestamp, exchange, symbol, timeframe) with a dense row index."""
-    return global_chrono_split_of(materialized_features(spark, base_dir)).select(*FEATURE_KEY, "row_index", "split")
+    return global_chrono_split_of(materialized_labels(spark, base_dir)).select(*FEATURE_KEY, "row_index", "split")
 
 
 GLOBAL_CHRONO_SPLIT_SQL = (
@@ -109,7 +115,7 @@ def split_shape_of(split_rows: DataFrame) -> DataFrame:
 
 def split_shape(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and positive labels per series and split, with series totals and the input count."""
-    return split_shape_of(chrono_split_of(materialized_features(spark, base_dir)))
+    return split_shape_of(chrono_split_of(materialized_labels(spark, base_dir)))
 
 
 SPLIT_SHAPE_SQL = (
@@ -230,7 +236,7 @@ def rule_baseline_of(split_rows: DataFrame) -> DataFrame:
 
 def rule_baseline_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Metrics per split of the fixed rule 'up after a falling bar', an exact baseline."""
-    return rule_baseline_of(chrono_split_of(materialized_features(spark, base_dir)))
+    return rule_baseline_of(chrono_split_of(materialized_labels(spark, base_dir)))
 
 
 RULE_BASELINE_METRICS_SQL = (
@@ -527,3 +533,50 @@ SELECT exchange, symbol, timeframe, day, feature, count(*) AS rows, avg(x) AS me
 FROM long GROUP BY exchange, symbol, timeframe, day, feature
 """
 )
+
+
+# ---------------------------------------------------------------- walk-forward evaluation
+
+WALK_FORWARD_SCHEMA = (
+    "fold int, test_from timestamp, test_to timestamp, train_rows long, validation_rows long, test_rows long, "
+    "positives long, accuracy double, precision double, recall double, f1 double, log_loss double"
+)
+
+
+def walk_forward_of(features: DataFrame, folds: int = 5) -> DataFrame:
+    """Train on all rows before each of ``folds`` consecutive periods and test on that period.
+
+    Rows are ordered by time over all series and cut into folds + 1 equal parts; the first part is only
+    trained on. The latest 15% of a fold's past decide when its training stops. Folds without rows are
+    left out. Only each fold's one row of metrics reaches the driver.
+    """
+    spark = features.sparkSession
+    checkpoint_root(spark)
+    rows = global_chrono_split_of(features.checkpoint(eager=True)).drop("split").checkpoint(eager=True)
+    n = rows.count()
+
+    def report_of(fold: int) -> tuple | None:
+        past, until = n * fold // (folds + 1), n * (fold + 1) // (folds + 1)
+        if past == 0 or past == until:
+            return None
+        held_out = int(past * VALIDATION_FRACTION)
+        index = F.col("row_index")
+        split = F.when(index < past - held_out, "train").when(index < past, "validation").otherwise("test")
+        part = rows.where(index < until).withColumn("split", split)
+        data = model_matrix(part, fitted_scaler(part))
+        trained = boosting.fit_logistic_boosting(data.where("split = 'train'"), data.where("split = 'validation'"))
+        tested = data.where("split = 'test'")
+        report = split_report(trained.model.transform(tested), trained.n_trees).where("split = 'test'").first()
+        first, last = tested.agg(F.min("timestamp"), F.max("timestamp")).first()
+        metrics = [report[c] for c in ("positives", "accuracy", "precision", "recall", "f1", "log_loss")]
+        return fold, first, last, past - held_out, held_out, until - past, *metrics
+
+    # Folds don't depend on each other, so the cluster works on all of them at once.
+    with ThreadPoolExecutor(folds) as pool:
+        reports = [r for r in pool.map(report_of, range(1, folds + 1)) if r]
+    return spark.createDataFrame(reports, WALK_FORWARD_SCHEMA)
+
+
+def walk_forward_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Metrics of the direction model on five consecutive periods, each trained on the past alone."""
+    return walk_forward_of(build_feature_table(spark, base_dir))

@@ -94,6 +94,7 @@ TABLE_SCHEMAS = {
     "bar_feed": BAR_FEED,
     "ohlcv_pages": OHLCV_PAGES,
     "ticks": TICKS,
+    "trade_archive": TICKS,
     "scores": SCORES,
     "instruments": INSTRUMENTS,
 }

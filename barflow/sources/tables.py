@@ -64,6 +64,10 @@ def ticks(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "ticks")
 
 
+def trade_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "trade_archive")
+
+
 def scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "scores")
 

@@ -217,8 +217,8 @@ def test_ema_continues_from_stored_state(spark):
         "exchange string, symbol string, timeframe string, _e_in double, _lp_in long, _lv_in double",
     )
     tail = df.where(F.col("open_time_ms") >= cut * 60_000)
-    for spanning, chunk in [(False, 1000), (True, 2)]:
+    for chunk in (1000, 2):
         part = exact_ema(
-            add_chunk(index_series(tail, SERIES), chunk), SERIES, "v", 10, out="ema", spanning=spanning, initial=initial
+            add_chunk(index_series(tail, SERIES), chunk), SERIES, "v", 10, out="ema", initial=initial
         ).orderBy("open_time_ms").collect()
         assert [r["ema"] for r in part] == pytest.approx([r["ema"] for r in whole_rows[cut:]], rel=1e-12)

@@ -22,10 +22,21 @@ def test_feature_table_plan(spark):
     scans = re.findall(r"ReadSchema: struct<([^>]*)>", df._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")))
     assert scans and all("received_at" not in s for s in scans)
-    # Full-width exchanges: numbering (series, bucket) and windows (series, chunk); the rest are
-    # narrow count tables.
+    # Rows with all their values are dealt once by (series, chunk); the moving average's carry reads volumes only.
     wide = [line for line in plan.splitlines() if "Exchange hashpartitioning(exchange, symbol, timeframe, _chunk" in line]
-    assert len(wide) == 1
+    assert sum("REPARTITION_BY_NUM" in line for line in wide) == 1
+
+
+def test_jobs_without_the_moving_average_have_no_python_step(spark):
+    base = data_dir("sf0.001")
+    for df in [
+        features.volume_spike_direction(spark, base),
+        features.head_per_series(spark, base),
+        features.spike_forward_returns(spark, base),
+        features.features_without_average(spark, base),
+    ]:
+        plan = _plan(df)
+        assert "Pandas" not in plan and "Python" not in plan and "Arrow" not in plan
 
 
 def test_series_filter_reaches_the_scan(spark):
