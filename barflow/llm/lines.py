@@ -24,7 +24,7 @@ from pyspark.sql.types import StringType
 
 from barflow.llm.similar import similar_groups
 from barflow.llm.tables import broadcast_if_small, documents, written
-from barflow.llm.words import mix64, shingle_hashes, text_blocks, word_hashes
+from barflow.llm.words import mix64, shingle_hashes, text_blocks, texts_in, word_hashes
 
 WORDS = 5
 PERCENT = 75
@@ -52,7 +52,7 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNTER_BITS, np.int64)
         for batch in batches:
-            for _, _, items, _ in _line_sets(batch.column("text").to_pylist()):
+            for _, _, items, _ in _line_sets(texts_in(batch.column("text"))):
                 total += np.bincount((items >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(total))
         yield pa.RecordBatch.from_pydict({"slice": list(range(SLICES)), "counts": [x.tobytes() for x in np.split(total.astype(np.uint64), SLICES)]}, schema)
 
@@ -79,7 +79,7 @@ def describe_lines(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFra
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id")
-            for text, line, items, offsets in _line_sets(batch.column("text").to_pylist()):
+            for text, line, items, offsets in _line_sets(texts_in(batch.column("text"))):
                 if not len(line):
                     continue
                 size = np.diff(offsets)
@@ -122,7 +122,7 @@ def _sets(places: DataFrame) -> DataFrame:
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             wanted = [set(x) for x in batch.column("lines").to_pylist()]
-            for text, line, items, offsets in _line_sets(batch.column("text").to_pylist()):
+            for text, line, items, offsets in _line_sets(texts_in(batch.column("text"))):
                 if len(line):
                     key = np.add.reduceat(mix64(items), offsets[:-1]).view(np.int64)
                     at = [i for i, (t, n) in enumerate(zip(text.tolist(), line.tolist())) if n in wanted[t]]

@@ -15,14 +15,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.llm.similar import similar_groups
 from barflow.llm.tables import documents, written
-from barflow.llm.words import mix64, shingle_hashes, text_blocks, word_hashes
+from barflow.llm.words import mix64, shingle_hashes, text_blocks, texts_in, word_hashes
 
 WORDS = 5
 PERCENT = 75
@@ -57,13 +56,12 @@ def _shingles(texts) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
 def describe(docs: DataFrame) -> DataFrame:
     """doc_id, the size of its set, a 128-bit digest of the set, and the signature's bands."""
 
-    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, count, items, offsets in _shingles(batch["text"]):
+            for first, count, items, offsets in _shingles(texts_in(batch.column("text"))):
                 size = np.diff(offsets)
                 full = np.flatnonzero(size)
-                out = pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[first : first + count], "n_shingles": size})
-                sums, bands = np.zeros((2, count), np.uint64), [[]] * count
+                sums, keys = np.zeros((2, count), np.uint64), np.empty(0, np.int64)
                 if len(full):
                     ends = np.append(offsets[full], offsets[-1])
                     for row, salt in zip(sums, (1, 2)):
@@ -72,11 +70,13 @@ def describe(docs: DataFrame) -> DataFrame:
                     key = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(full), 1))
                     for r in range(ROWS):
                         key = mix64(key * np.uint64(31) + banded[:, :, r])
-                    for at, row in zip(full, key.view(np.int64)):
-                        bands[at] = row
-                yield out.assign(low=sums[0].view(np.int64), high=sums[1].view(np.int64), bands=bands)
+                    keys = key.view(np.int64).ravel()
+                bands = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *np.where(size > 0, BANDS, 0)]), pa.int32()), pa.array(keys))
+                columns = [batch.column("doc_id")[first : first + count], pa.array(size), *map(pa.array, sums.view(np.int64)), bands]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "low", "high", "bands"])
 
-    return docs.select("doc_id", "text").mapInPandas(digest, "doc_id long, n_shingles long, low long, high long, bands array<long>")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return texts.mapInArrow(digest, "doc_id long, n_shingles long, low long, high long, bands array<long>")
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, count, items, offsets in _shingles(batch.column("text").to_pylist()):
+            for first, count, items, offsets in _shingles(texts_in(batch.column("text"))):
                 rows = [items[a:b].tobytes() for a, b in zip(offsets.tolist(), offsets[1:].tolist())]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id")[first : first + count], pa.array(rows, pa.binary())], ["id", "items"])
 

@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -312,13 +313,14 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _Shared.of(vocabulary.value)
         for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            sizes = np.cumsum([0, *map(len, texts)])
+            column = batch.column("text")
+            sizes = np.concatenate([[0], np.cumsum(pc.fill_null(pc.utf8_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)])
             at = 0
-            while at < len(texts):
+            while at < len(column):
                 to = max(at + 1, int(np.searchsorted(sizes, sizes[at] + BATCH_CHARS, "right")) - 1)
-                ids, ends = codec.encode(texts[at:to])
-                same = [a == b for a, b in zip(codec.decode(ids, ends), texts[at:to])]
+                texts = [t or "" for t in column[at:to].to_pylist()]
+                ids, ends = codec.encode(texts)
+                same = [a == b for a, b in zip(codec.decode(ids, ends), texts)]
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(ids, pa.int32()))
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id")[at:to], lists, pa.array(same)], ["doc_id", "ids", "round_trip"])
                 at = to

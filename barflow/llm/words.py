@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -48,6 +49,12 @@ class _PowerTable:
         return cls.up, cls.down
 
 
+def texts_in(column: pa.Array, rows: int = 256) -> Iterator[str | None]:
+    """The texts of an Arrow column, a few rows at a time, so a batch is never held twice."""
+    for start in range(0, len(column), rows):
+        yield from column.slice(start, rows).to_pylist()
+
+
 def text_blocks(texts, size: int = BLOCK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
     """Consecutive texts as UTF-8, `size` bytes or one text at a time; a null text is empty."""
     first, held, total = 0, [], 0
