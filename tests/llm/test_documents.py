@@ -124,3 +124,9 @@ def test_classifier_keeps_good_texts_and_rejects_noise(spark):
     labels = spark.createDataFrame([(i, 1, 0) for i in range(40)] + [(100, 0, 0)], "doc_id long, quality int, toxic int")
     kept = {r.doc_id for r in quality.good_documents(docs, labels).collect()}
     assert kept == {*range(60), 201}
+
+
+def test_model_is_cut_at_a_count_that_fits_the_limit(spark):
+    model = spark.createDataFrame([(9,), (5,), (5,), (2,), (2,), (2,)], "n long")
+    assert [quality._least_count(model, most) for most in (1, 2, 3, 5, 6, 10)] == [9, 9, 5, 5, 2, 2]
+    assert quality._least_count(model.limit(0), 10) == 0
