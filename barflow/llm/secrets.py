@@ -35,7 +35,7 @@ ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 USER = re.compile(r"""\b(?:user|username|login|account|client_id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,}""", re.IGNORECASE | re.ASCII)
-KEY = re.compile(r"(?<![A-Za-z0-9/+=])(?=[A-Za-z/+]*[0-9])[A-Za-z0-9/+]{40}(?![A-Za-z0-9/+=])")
+KEY = re.compile(r"(?<![A-Za-z0-9/+])(?=[A-Za-z/+]*[0-9])[A-Za-z0-9/+]{40}(?![A-Za-z0-9/+=])")
 ENDPOINT = re.compile(r"""\b(?:https?|ftp|jdbc:\w+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s"'<>]+""", re.ASCII)
 
 SCHEMA = "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string, n_linked long"
@@ -84,11 +84,9 @@ def linked_spans(text: str, base: list[Span], reach: int = REACH) -> list[Span]:
     secrets = _Parts([s for s in base if s[1] != 1] + keys)
     if not identifiers.spans or not secrets.spans:
         return []
+    addresses = [(m.start(), 5, m.end()) for m in ENDPOINT.finditer(text)]
     found = [s for s in users if secrets.near(s, reach)] + [s for s in keys if identifiers.near(s, reach)]
-    if found or base:
-        addresses = [(m.start(), 5, m.end()) for m in ENDPOINT.finditer(text)]
-        found += [s for s in addresses if identifiers.near(s, reach) and secrets.near(s, reach)]
-    return found
+    return found + [s for s in addresses if identifiers.near(s, reach) and secrets.near(s, reach)]
 
 
 def _joined(spans: list[Span]) -> str:

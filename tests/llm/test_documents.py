@@ -117,6 +117,18 @@ def test_weak_credentials_need_their_other_parts():
     assert secrets.scan_text(None)[4] == ""
 
 
+def test_keys_after_an_equals_sign_are_found():
+    """The credentials are made up for the test."""
+    text = f"AWS_ACCESS_KEY_ID=AKIA{'Q' * 16}\nAWS_SECRET_ACCESS_KEY=Ab1{'x' * 37}\n"
+    assert secrets.scan_text(text)[4] == "access:18:38,key:61:101"
+
+
+def test_an_address_can_lie_between_parts_that_are_far_apart():
+    """The credentials are made up for the test."""
+    text = f"login: someone{' ' * 150}http://host/path{' ' * 150}Ab1{'x' * 37}"
+    assert secrets.scan_text(text)[4] == "endpoint:164:180"
+
+
 def test_classifier_keeps_good_texts_and_rejects_noise(spark):
     good = [(i, _text(i, 80), "xx") for i in range(60)]
     noise = [(100 + i, "".join(random.Random(i).choice("#$%&XQZ@!") for _ in range(300)), "xx") for i in range(5)]
