@@ -1,14 +1,13 @@
 """Remove lines that repeat, exactly or nearly, a line that stands earlier in the corpus.
 
-A line's set holds the distinct five-word shingles of its lower-cased words. Lines with equal sets are
-one class, found by grouping. Between classes an exact set-similarity join runs: every line orders its
+A line's set holds the distinct five-word shingles of its lower-cased words; a shorter line is one
+shingle. Lines with equal sets are one class, found by grouping. Between classes an exact set-similarity join runs: every line orders its
 shingles by rarity, with counts over the whole corpus, and offers only as many of the rarest as must
 contain a common one if two sets are similar enough (the prefix filter, and what position and length
 allow a shared shingle to start). Lines that share such a shingle are compared on their full sets.
 
-Of lines that are linked, directly or over others, the first by doc_id and position stays. Lines of
-fewer than five words say too little to be called repeats and always stay, as do empty ones. Null texts
-stay null. Documents are told apart by doc_id.
+Of lines that are linked, directly or over others, the first by doc_id and position stays. Lines
+without words always stay. Null texts stay null. Documents are told apart by doc_id.
 """
 
 from __future__ import annotations
@@ -33,17 +32,16 @@ SLICES = 64
 
 
 def _line_sets(texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For lines of enough words: number of the text, number of the line, shingles and their offsets."""
+    """For lines with words: number of the text, number of the line, shingles and their offsets."""
     for first, block in text_blocks(texts):
         split = [text.split(b"\n") for text in block]
         counts = np.fromiter(map(len, split), np.int64, len(split))
         words, offsets = word_hashes([line for lines in split for line in lines])
         text = np.repeat(np.arange(first, first + len(split)), counts)
         line = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
-        long = np.diff(offsets) >= WORDS
         items, ends = shingle_hashes(words, offsets, WORDS)
-        keep = np.repeat(long, np.diff(ends))
-        yield text[long], line[long], items[keep], np.concatenate([[0], np.cumsum(np.diff(ends)[long])])
+        filled = np.diff(ends) > 0
+        yield text[filled], line[filled], items, np.append(0, ends[1:][filled])
 
 
 def shingle_counts(docs: DataFrame) -> np.ndarray:
@@ -87,7 +85,8 @@ def describe_lines(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFra
                 bounds = offsets.tolist()
                 for a, b in zip(bounds, bounds[1:]):
                     ordered[a:b].sort()
-                prefix = size - (percent * size + 99) // 100 + 1
+                # A set so small that one more shingle parts it from its like is similar to equal ones only.
+                prefix = np.where(100 * size >= percent * (size + 1), size - (percent * size + 99) // 100 + 1, 0)
                 at = np.arange(len(items)) - np.repeat(offsets[:-1], size) < np.repeat(prefix, size)
                 keys = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(prefix)]), pa.int32()), pa.array(ordered[at].view(np.int64)))
                 key = np.add.reduceat(mix64(items), offsets[:-1]).view(np.int64)

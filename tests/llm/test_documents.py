@@ -63,9 +63,16 @@ def test_repeated_lines_equal_brute_force(spark):
     texts = [f"{base}\nshort line", f"{_text(4, 20)}\n{base}x", None, "short line\n\n" + base + " more", base]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     removed = {(r.doc_id, n) for r in lines.repeated_lines(docs).collect() for n in r.lines}
-    assert removed == {(1, 1), (3, 2), (4, 0)}
+    assert removed == {(1, 1), (3, 0), (3, 2), (4, 0)}
     kept = {r.doc_id: r.text for r in lines.cleaned_documents(docs).collect()}
-    assert kept == {0: texts[0], 1: _text(4, 20), 2: None, 3: "short line\n"}
+    assert kept == {0: texts[0], 1: _text(4, 20), 2: None}
+
+
+def test_repeats_of_short_lines_are_removed(spark):
+    texts = ["Home\nAll rights reserved.\n\nHome page", "home\n\nall  rights reserved.\nnews", "news today\nHOME\n "]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in lines.cleaned_documents(docs).collect()}
+    assert kept == {0: texts[0], 1: "\nnews", 2: "news today\n "}
 
 
 def test_empty_tables_give_empty_results(no_docs):
