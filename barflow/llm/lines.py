@@ -6,8 +6,9 @@ shingles by rarity, with counts over the whole corpus, and offers only as many o
 contain a common one if two sets are similar enough (the prefix filter, and what position and length
 allow a shared shingle to start). Lines that share such a shingle are compared on their full sets.
 
-Of lines that are linked, directly or over others, the first by doc_id and position stays. Lines
-without words always stay. Null texts stay null. Documents are told apart by doc_id.
+A line goes if its set is similar enough to that of a line before it, by doc_id and position, whether or
+not that one stays. A line that is only linked to earlier ones over others stays. Lines without words
+always stay. Null texts stay null. Documents are told apart by doc_id.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from barflow.llm.similar import similar_groups
+from barflow.llm.similar import similar_to_earlier
 from barflow.llm.tables import broadcast_if_small, documents, written
 from barflow.llm.words import mix64, shingle_hashes, text_blocks, texts_in, word_hashes
 
@@ -104,31 +105,32 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     def sets_of(ids: DataFrame) -> DataFrame:
         firsts = classes.join(ids, "id", "left_semi").groupBy("first.doc_id").agg(F.collect_list("first.line").alias("lines"))
-        return _sets(docs.join(broadcast_if_small(written(firsts, "line-places")), "doc_id").select("text", "lines"))
-
-    groups = written(similar_groups(lines.select(F.explode("keys").alias("key"), "id"), sets_of, percent), "line-groups")
-    linked = classes.join(broadcast_if_small(groups), "id", "left").select("id", "first", "n", "component").where("n > 1 or component is not null")
-    linked = written(linked.withColumn("component", F.coalesce("component", "id")), "linked-lines")
-    stays = linked.groupBy("component").agg(F.min("first").alias("stays"))
-    repeats = written(linked.join(stays, "component").select("id", "stays"), "repeats")
-    removed = lines.drop("keys").join(broadcast_if_small(repeats), "id").where(place != F.col("stays"))
+        return _sets(docs.join(broadcast_if_small(written(firsts, "line-places")), "doc_id").select("doc_id", "text", "lines"))
+
+    near = written(similar_to_earlier(lines.select(F.explode("keys").alias("key"), "id"), sets_of, percent), "near-repeats")
+    # Of a class that resembles an earlier one no line stays, of any other class the first.
+    marked = classes.join(broadcast_if_small(near.withColumn("near", F.lit(True))), "id", "left").where("n > 1 or near")
+    repeats = written(marked.select("id", F.when(F.col("near").isNull(), F.col("first")).alias("stays")), "repeats")
+    removed = lines.drop("keys").join(broadcast_if_small(repeats), "id").where(F.col("stays").isNull() | (place != F.col("stays")))
     return written(removed.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines")), "removed-lines")
 
 
 def _sets(places: DataFrame) -> DataFrame:
-    """(id, items) of the chosen lines of each text."""
+    """(id, place, items) of the chosen lines of each text."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            wanted = [set(x) for x in batch.column("lines").to_pylist()]
+            wanted, ids = [set(x) for x in batch.column("lines").to_pylist()], batch.column("doc_id")
             for text, line, items, offsets in _line_sets(texts_in(batch.column("text"))):
                 if len(line):
                     key = np.add.reduceat(mix64(items), offsets[:-1]).view(np.int64)
                     at = [i for i, (t, n) in enumerate(zip(text.tolist(), line.tolist())) if n in wanted[t]]
                     rows = [items[offsets[i] : offsets[i + 1]].tobytes() for i in at]
-                    yield pa.RecordBatch.from_arrays([pa.array(key[at]), pa.array(rows, pa.binary())], ["id", "items"])
+                    columns = [pa.array(key[at]), ids.take(pa.array(text[at])), pa.array(line[at], pa.int32()), pa.array(rows, pa.binary())]
+                    yield pa.RecordBatch.from_arrays(columns, ["id", "doc_id", "line", "items"])
 
-    return places.mapInArrow(collect, "id long, items binary")
+    found = places.withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(collect, "id long, doc_id long, line int, items binary")
+    return found.select("id", F.struct("doc_id", "line").alias("place"), "items")
 
 
 @F.pandas_udf(StringType())

@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from barflow.llm import lines, mixing, neardup, pieces, quality, secrets, sharding
+from barflow.llm import lines, mixing, neardup, pieces, quality, secrets, sharding, similar
 
 SCHEMA = "doc_id long, text string, lang string, source string, shard string, id string, key string"
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -75,6 +75,18 @@ def test_repeats_of_short_lines_are_removed(spark):
     assert kept == {0: texts[0], 1: "\nnews", 2: "news today\n "}
 
 
+def test_only_lines_similar_to_an_earlier_one_are_removed(spark, monkeypatch):
+    """Windows of one long text: neighbours are similar, those further apart are not."""
+    monkeypatch.setattr(similar, "CHUNK_ITEMS", 4)
+    words = _text(5, 200).split()
+    starts = [0, 10, 5, *random.Random(6).sample(range(15, 160), 40)]
+    sets = [{tuple(words[i : i + 5]) for i in range(s, s + 36)} for s in starts]
+    expected = {i for i, a in enumerate(sets) if any(100 * len(a & b) >= 75 * len(a | b) for b in sets[:i])}
+    docs = spark.createDataFrame([(i, " ".join(words[s : s + 40])) for i, s in enumerate(starts)], "doc_id long, text string")
+    assert {r.doc_id for r in lines.repeated_lines(docs).collect()} == expected
+    assert 1 not in expected and 2 in expected
+
+
 def test_empty_tables_give_empty_results(no_docs):
     assert neardup.near_duplicates(no_docs).count() == 0
     assert lines.cleaned_documents(no_docs).count() == 0
