@@ -157,7 +157,12 @@ def test_classifier_keeps_good_texts_and_rejects_noise(spark):
     assert kept == {*range(60), 201}
 
 
-def test_model_is_cut_at_a_count_that_fits_the_limit(spark):
-    model = spark.createDataFrame([(9,), (5,), (5,), (2,), (2,), (2,)], "n long")
-    assert [quality._least_count(model, most) for most in (1, 2, 3, 5, 6, 10)] == [9, 9, 5, 5, 2, 2]
-    assert quality._least_count(model.limit(0), 10) == 0
+def test_a_model_in_parts_scores_like_a_whole_one(spark, monkeypatch):
+    texts = spark.createDataFrame([(i, _text(i, 60), "xx") for i in range(12)] + [(12, None, None), (13, "é?", "xx")], "doc_id long, text string, lang string")
+    encoder, model = quality.train(texts.where("doc_id < 6").select("text"))
+    model = model.cache()
+    whole = {r.doc_id: r for r in quality.score(texts, encoder, model).collect()}
+    monkeypatch.setattr(quality, "MODEL_GRAMS", model.count() // 3)
+    parts = {r.doc_id: r for r in quality.score(texts, encoder, model).collect()}
+    assert len(parts) == 14 and all(parts[i][:3] == whole[i][:3] for i in whole)
+    assert all(parts[i].logp == pytest.approx(whole[i].logp) for i in whole)
