@@ -3,8 +3,7 @@
 A line's set holds the distinct five-word shingles of its lower-cased words; a shorter line is one
 shingle. Lines with equal sets are one class, found by grouping. Between classes an exact set-similarity join runs: every line orders its
 shingles by rarity, with counts over the whole corpus, and offers only as many of the rarest as must
-contain a common one if two sets are similar enough (the prefix filter, and what position and length
-allow a shared shingle to start). Lines that share such a shingle are compared on their full sets.
+contain a common one if two sets are similar enough (the prefix filter). Lines that share such a shingle are compared on their full sets.
 
 A line goes if its set is similar enough to that of a line before it, by doc_id and position, whether or
 not that one stays. A line that is only linked to earlier ones over others stays. Lines without words
