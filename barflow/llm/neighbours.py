@@ -3,7 +3,8 @@
 A pseudo-rotation (three rounds of random sign flips, each followed by a fast Hadamard transform) turns
 a unit vector; its bucket is the signed axis it then lies nearest to. Each of several tables has its own
 rotation. A query probes, in every table, the buckets of the axes nearest to it, and the vectors found
-there are ranked by their exact cosine.
+there are ranked by their exact cosine. A query that finds fewer than it asks for, as in a small table, goes
+on to every bucket of one table, so to all vectors.
 
 The work is dealt out by bucket. Buckets with many vectors, such as those of a vector that occurs very
 often, are cut into chunks, and a query visits every chunk of its buckets; no pairs of ids are ever
@@ -20,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barflow.llm.tables import written
 from barflow.llm.vectors import best_rows, matrix, usable
 
 K = 5
@@ -90,8 +92,7 @@ def nearest(vectors: DataFrame, is_query, k: int = K, tables: int = TABLES, prob
     width = rows.agg(F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()[0]
     held = _hashed(rows, width, tables, 1)
     sizes = held.groupBy("bucket").agg(F.ceil(F.count("*") / CHUNK_ROWS).cast("int").alias("chunks"))
-    asked = _hashed(rows.where(is_query), width, tables, probes).join(sizes, "bucket")
-    asked = asked.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).drop("chunks")
+    queries = rows.where(is_query)
     held = held.join(sizes, "bucket").withColumn("chunk", F.pmod(F.xxhash64("vec_id"), F.col("chunks")).cast("int")).drop("chunks")
 
     def rank(queries: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
@@ -105,9 +106,22 @@ def nearest(vectors: DataFrame, is_query, k: int = K, tables: int = TABLES, prob
         parts = [_ranked(queries.iloc[start : start + 256], width, ids, data, k) for start in range(0, len(queries), 256)]
         return pd.concat(parts)
 
-    keys = ["bucket", "chunk"]
-    found = asked.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInPandas(rank, "query_id long, vec_id long, score double")
-    return best_rows(found, k)
+    def search(asked: DataFrame, among: DataFrame) -> DataFrame:
+        keys = ["bucket", "chunk"]
+        asked = asked.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).drop("chunks")
+        found = asked.groupBy(*keys).cogroup(among.groupBy(*keys)).applyInPandas(rank, "query_id long, vec_id long, score double")
+        return written(best_rows(found, k), "neighbours")
+
+    best = search(_hashed(queries, width, tables, probes).join(sizes, "bucket"), held)
+    full = best.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+    short = written(queries.join(full, "vec_id", "left_anti"), "short-queries")
+    if short.isEmpty():
+        return best
+    # Each vector lies in exactly one bucket of the first table.
+    in_first = F.col("bucket") < 2 * (1 << 20)
+    every = sizes.where(in_first).select(F.col("bucket").alias("bucket"), "chunks")
+    rest = search(short.crossJoin(every), held.where(in_first))
+    return best.join(full.withColumnRenamed("vec_id", "query_id"), "query_id", "left_semi").unionByName(rest)
 
 
 def nearest_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:

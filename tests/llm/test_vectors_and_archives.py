@@ -40,6 +40,15 @@ def test_neighbours_are_found_with_ties_in_order(vectors):
     assert [r.vec_id for r in sorted(rows, key=lambda r: r.rank) if r.query_id == 60] == [50, 51, 52, 53, 54]
 
 
+def test_small_tables_give_all_other_vectors(spark):
+    """Vectors that point away from the query count too when there are few."""
+    data = np.random.default_rng(8).normal(size=(3, 64))
+    rows = [(i, v.tolist()) for i, v in enumerate([*data, -data[0]])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert sorted(r.vec_id for r in found) == [1, 2, 3] and found[-1].vec_id == 3
+
+
 def test_archive_round_trip_and_filters(spark, scratch):
     pages = spark.createDataFrame([(1, "u1", "same"), (2, "u2", "same"), (3, None, None), (4, "u4", "é" * 50_000), (5, "u5\r\nX: y", "")], "page_id long, url string, html string")
     warc.register_warc(spark)
