@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.tables import broadcast_if_small, written
+from barflow.llm.tables import broadcast_if_small, runs, written
 
 CHUNK_ITEMS = 256
 
@@ -59,21 +59,6 @@ def lowest_reachable(linked: np.ndarray) -> np.ndarray:
         label = best
 
 
-def _runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[list[dict]]:
-    """Rows of sorted batches, one list for each value of the keys."""
-    held, current = [], None
-    for batch in batches:
-        for row in batch.to_pylist():
-            key = [row[k] for k in keys]
-            if held and key != current:
-                yield held
-                held = []
-            current = key
-            held.append(row)
-    if held:
-        yield held
-
-
 def _compare(grouped: DataFrame, keys: list[str], percent: int) -> DataFrame:
     """Links (a, b) within each group of (hub, id, items, side) rows, and the members apart from the hub.
 
@@ -82,7 +67,7 @@ def _compare(grouped: DataFrame, keys: list[str], percent: int) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = []
-        for rows in _runs(batches, keys):
+        for rows in runs(batches, keys):
             linked = overlaps([np.frombuffer(r["items"], np.uint64) for r in rows], percent)
             side = np.array([r["side"] for r in rows])
             if side.any():
@@ -176,7 +161,7 @@ def _followers(grouped: DataFrame, keys: list[str], percent: int) -> DataFrame:
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _runs(batches, keys):
+        for rows in runs(batches, keys):
             linked = np.triu(overlaps([np.frombuffer(r["items"], np.uint64) for r in rows], percent), 1)
             side = np.array([r["side"] for r in rows])
             found = linked[side != 1].any(axis=0) & (side != 2)

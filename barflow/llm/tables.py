@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barflow.session import work_path
@@ -27,5 +30,34 @@ def broadcast_if_small(df: DataFrame, most_rows: int = 4_000_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= most_rows else df
 
 
+def numbered(df: DataFrame, order: list[str], name: str) -> DataFrame:
+    """All rows with their place in the given order, from 0.
+
+    Spark sorts them by range, so no group has to fit one task; only the row counts of the parts are added
+    up in one place. Rows that are equal in all columns of order may change places.
+    """
+    dealt = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = written(dealt.withColumn("_row", F.monotonically_increasing_id()), "ordered")
+    part, row = F.shiftright("_row", 33), F.col("_row").bitwiseAND((1 << 33) - 1)
+    counts = rows.groupBy(part.alias("_part")).agg(F.count("*").alias("_rows"))
+    before = counts.select("_part", (F.sum("_rows").over(Window.orderBy("_part")) - F.col("_rows")).alias("_before"))
+    return rows.join(F.broadcast(before), part == F.col("_part")).withColumn(name, F.col("_before") + row).drop("_row", "_part", "_before")
+
+
+def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[list[dict]]:
+    """Rows of sorted batches, one list for each value of the keys."""
+    held, current = [], None
+    for batch in batches:
+        for row in batch.to_pylist():
+            key = [row[k] for k in keys]
+            if held and key != current:
+                yield held
+                held = []
+            current = key
+            held.append(row)
+    if held:
+        yield held
+
+
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/documents.parquet")
