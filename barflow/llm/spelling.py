@@ -33,7 +33,7 @@ from barflow.llm.words import texts_in
 SHORTEST = 5
 FEWEST = 3
 RATIO = 2
-HELD_WORDS = 500_000
+HELD_WORDS = 200_000
 CHUNK_WORDS = 2048
 CHUNK_LETTERS = 1 << 22
 # Frequent letters that share a count; all others are the last kind.
