@@ -29,7 +29,7 @@ def features_without_average(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def write_feature_table(features: DataFrame, path: str) -> None:
     """Overwrite the feature table at ``path``, partitioned by series."""
-    features.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*SERIES).parquet(
+    tables.by_series(features).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*SERIES).parquet(
         path
     )
 
