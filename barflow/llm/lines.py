@@ -1,13 +1,21 @@
 """Remove lines that repeat, exactly or nearly, a line that stands earlier in the corpus.
 
-A line's set holds the distinct five-word shingles of its lower-cased words; a shorter line is one
-shingle. Lines with equal sets are one class, found by grouping. Between classes an exact set-similarity join runs: every line orders its
-shingles by rarity, with counts over the whole corpus, and offers only as many of the rarest as must
-contain a common one if two sets are similar enough (the prefix filter). Lines that share such a shingle are compared on their full sets.
+A line's set holds its distinct lower-cased words. Lines with equal sets are one class, found by grouping,
+and its first line stands for it. Between classes an exact set-similarity join runs. Every line orders its
+words by rarity, with counts over the whole corpus, and offers only as many of the rarest as must contain a
+common one if two sets are similar enough (the prefix filter). Lines that share such a word are candidates
+if neither is too long for the other (length filter), enough words can still follow the shared one
+(positional filter), and 64-bit signatures of their sets don't differ in too many bits. What remains is
+checked on the full sets.
+
+A line needs one earlier match to go, so of each line only the FIRST_TRIES likeliest candidates per word are
+checked first. Lines that find no match among them, and whose other candidates were left out, are compared
+with all lines that share a word. Words that very many lines offer are dealt out to slices, which then
+meet in pairs, so no task holds all lines of a word.
 
 A line goes if its set is similar enough to that of a line before it, by doc_id and position, whether or
 not that one stays. A line that is only linked to earlier ones over others stays. Lines without words
-always stay. Null texts stay null. Documents are told apart by doc_id.
+always stay. Null texts stay null. Documents are told apart by doc_id. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -21,37 +29,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from barflow.llm.similar import similar_to_earlier
 from barflow.llm.tables import broadcast_if_small, documents, written
-from barflow.llm.words import mix64, shingle_hashes, text_blocks, texts_in, word_hashes
+from barflow.llm.words import mix64, text_blocks, texts_in, word_hashes
 
-WORDS = 5
 PERCENT = 75
-COUNTER_BITS = 20
+COUNTER_BITS = 22
 SLICES = 64
+FIRST_TRIES = 4
+SLICE_LINES = 2000
+SAMPLE = 64
+PLACE = ["doc_id", "line"]
 
 
-def _line_sets(texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For lines with words: number of the text, number of the line, shingles and their offsets."""
+def _line_words(texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Number of the text and of the line for every line of a block, hashes of its words, and their offsets."""
     for first, block in text_blocks(texts):
         split = [text.split(b"\n") for text in block]
         counts = np.fromiter(map(len, split), np.int64, len(split))
         words, offsets = word_hashes([line for lines in split for line in lines])
         text = np.repeat(np.arange(first, first + len(split)), counts)
-        line = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
-        items, ends = shingle_hashes(words, offsets, WORDS)
-        filled = np.diff(ends) > 0
-        yield text[filled], line[filled], items, np.append(0, ends[1:][filled])
+        yield text, np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts), words, offsets
 
 
-def shingle_counts(docs: DataFrame) -> np.ndarray:
-    """How often shingles occur in the corpus, in a table of fixed size indexed by their first bits."""
+def word_counts(docs: DataFrame) -> np.ndarray:
+    """How often words occur in the corpus, in a table of fixed size indexed by the first bits of their hashes."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNTER_BITS, np.int64)
         for batch in batches:
-            for _, _, items, _ in _line_sets(texts_in(batch.column("text"))):
-                total += np.bincount((items >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(total))
+            for _, _, words, _ in _line_words(texts_in(batch.column("text"))):
+                np.add.at(total, (words >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), 1)
         yield pa.RecordBatch.from_pydict({"slice": list(range(SLICES)), "counts": [x.tobytes() for x in np.split(total.astype(np.uint64), SLICES)]}, schema)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,67 +76,174 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
     return np.concatenate(table) if table else np.zeros(1 << COUNTER_BITS, np.uint64)
 
 
-def describe_lines(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
-    """(doc_id, line, id, keys): each line's set as a 64-bit digest, and its rarest shingles."""
-    level = np.ceil(np.log2(counts.astype(np.float64) + 1)).astype(np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast(level)
+class Rarity:
+    """Turns word hashes into numbers that put rare words first; equal words keep equal numbers."""
+
+    def __init__(self, docs: DataFrame):
+        levels = np.ceil(4 * np.log2(word_counts(docs).astype(np.float64) + 1)).astype(np.uint8)
+        self.levels = docs.sparkSession.sparkContext.broadcast(levels)
+
+    def line_sets(self, texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """For lines with words: number of the text, number of the line, distinct words in order of rarity, their offsets."""
+        for text, line, words, offsets in _line_words(texts):
+            items = self.levels.value[(words >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)].astype(np.uint64) << np.uint64(56) | mix64(words) >> np.uint64(8)
+            bounds = offsets.tolist()
+            for begin, end in zip(bounds, bounds[1:]):
+                items[begin:end].sort()
+            owner = np.repeat(np.arange(len(line)), np.diff(offsets))
+            fresh = np.ones(len(items), bool)
+            fresh[1:] = (owner[1:] != owner[:-1]) | (items[1:] != items[:-1])
+            ends = np.cumsum(np.bincount(owner[fresh], minlength=len(line)))
+            filled = np.diff(ends, prepend=0) > 0
+            yield text[filled], line[filled], items[fresh], np.append(0, ends[filled])
+
+
+def describe_lines(docs: DataFrame, rarity: Rarity, percent: int) -> DataFrame:
+    """(doc_id, line, id, size, bits, keys): each line's set as a digest, its size and signature, and its rarest words."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id")
-            for text, line, items, offsets in _line_sets(texts_in(batch.column("text"))):
+            for text, line, items, offsets in rarity.line_sets(texts_in(batch.column("text"))):
                 if not len(line):
                     continue
                 size = np.diff(offsets)
-                ordered = shared.value[(items >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)].astype(np.uint64) << np.uint64(56) | items >> np.uint64(8)
-                bounds = offsets.tolist()
-                for a, b in zip(bounds, bounds[1:]):
-                    ordered[a:b].sort()
-                # A set so small that one more shingle parts it from its like is similar to equal ones only.
+                # A set so small that one more word parts it from its like is similar to equal ones only.
                 prefix = np.where(100 * size >= percent * (size + 1), size - (percent * size + 99) // 100 + 1, 0)
                 at = np.arange(len(items)) - np.repeat(offsets[:-1], size) < np.repeat(prefix, size)
-                keys = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(prefix)]), pa.int32()), pa.array(ordered[at].view(np.int64)))
-                key = np.add.reduceat(mix64(items), offsets[:-1]).view(np.int64)
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(text)), pa.array(line, pa.int32()), pa.array(key), keys], ["doc_id", "line", "id", "keys"])
+                mixed = mix64(items)
+                keys = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(prefix)), pa.int32()), pa.array((mixed[at] >> np.uint64(32)).astype(np.uint32).view(np.int32)))
+                bits = np.bitwise_xor.reduceat(np.uint64(1) << (mixed & np.uint64(63)), offsets[:-1])
+                columns = [ids.take(pa.array(text)), pa.array(line, pa.int32()), pa.array(np.add.reduceat(mixed, offsets[:-1]).view(np.int64)), pa.array(size, pa.int32()), pa.array(bits.view(np.int64)), keys]
+                yield pa.RecordBatch.from_arrays(columns, [*PLACE, "id", "size", "bits", "keys"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(digest, "doc_id long, line int, id long, keys array<long>")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(digest, "doc_id long, line int, id long, size int, bits long, keys array<int>")
 
 
-def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """(doc_id, lines): the numbers, from 0, of the lines to remove from each document that has any."""
-    described = describe_lines(docs, shingle_counts(docs), percent)
-    lines = written(described, "lines")
-    place = F.struct("doc_id", "line")
-    classes = written(lines.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("n")), "line-classes")
-
-    def sets_of(ids: DataFrame) -> DataFrame:
-        firsts = classes.join(ids, "id", "left_semi").groupBy("first.doc_id").agg(F.collect_list("first.line").alias("lines"))
-        return _sets(docs.join(broadcast_if_small(written(firsts, "line-places")), "doc_id").select("doc_id", "text", "lines"))
+def _candidates(offers: DataFrame, group: list[str], percent: int, tries: int | None) -> DataFrame:
+    """Pairs of a line and an earlier one that pass all filters, from lines that offer the same word.
 
-    near = written(similar_to_earlier(lines.select(F.explode("keys").alias("key"), "id"), sets_of, percent), "near-repeats")
-    # Of a class that resembles an earlier one no line stays, of any other class the first.
-    marked = classes.join(broadcast_if_small(near.withColumn("near", F.lit(True))), "id", "left").where("n > 1 or near")
-    repeats = written(marked.select("id", F.when(F.col("near").isNull(), F.col("first")).alias("stays")), "repeats")
-    removed = lines.drop("keys").join(broadcast_if_small(repeats), "id").where(F.col("stays").isNull() | (place != F.col("stays")))
-    return written(removed.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines")), "removed-lines")
+    With tries, only that many of each line's likeliest partners are given, and one row without a partner
+    if there were more. side 1 marks lines that look for a partner among those of side 2; 0 is both.
+    """
 
-
-def _sets(places: DataFrame) -> DataFrame:
-    """(id, place, items) of the chosen lines of each text."""
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch]).combine_chunks()
+            last = np.logical_and.reduce([rows.column(c).to_numpy() == rows.column(c)[len(rows) - 1].as_py() for c in group])
+            whole = int(np.argmax(last))
+            yield from compared(rows.slice(0, whole))
+            held = rows.slice(whole)
+        if held is not None:
+            yield from compared(held)
+
+    def compared(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        doc, line, size, pos, bits, side = (rows.column(c).to_numpy() for c in (*PLACE, "size", "pos", "bits", "side"))
+        bits = bits.view(np.uint64)
+        run = np.zeros(len(rows), np.int64)
+        for c in group:
+            run[1:] |= np.diff(rows.column(c).to_numpy()) != 0
+        run = np.cumsum(run)
+        found, at, step = [], np.arange(len(rows)), 0
+        while len(at):
+            # Lines are in order of size: what is too short for the next one is so for all after it.
+            step += 1
+            at = at[at + step < len(rows)]
+            other = at + step
+            fits = (run[at] == run[other]) & (100 * size[at].astype(np.int64) >= percent * size[other].astype(np.int64))
+            at, other = at[fits], other[fits]
+            both = size[at].astype(np.int64) + size[other]
+            shared = -(-percent * both // (100 + percent))
+            apart = np.bitwise_count(bits[at] ^ bits[other])
+            close = (np.minimum(size[at] - pos[at], size[other] - pos[other]) >= shared) & (apart <= both - 2 * shared)
+            a, b, apart = at[close], other[close], apart[close]
+            later = (doc[a] > doc[b]) | (doc[a] == doc[b]) & (line[a] > line[b])
+            found.append(np.stack([np.where(later, a, b), np.where(later, b, a), apart]))
+        if not found:
+            return
+        late, early, apart = np.concatenate(found, axis=1)
+        wanted = (side[late] != 2) & (side[early] != 1) & ((doc[late] != doc[early]) | (line[late] != line[early]))
+        late, early, apart = late[wanted], early[wanted], apart[wanted]
+        if tries is not None:
+            order = np.lexsort((apart, late))
+            late, early = late[order], early[order]
+            rank = np.arange(len(late)) - np.searchsorted(late, late)
+            late, early, rank = late[rank <= tries], early[rank <= tries], rank[rank <= tries]
+        else:
+            rank = np.zeros(len(late))
+        left_out = pa.array(rank == (tries or -1))
+        columns = [pa.array(doc[late]), pa.array(line[late]), pa.array(doc[early], mask=np.asarray(left_out)), pa.array(line[early], mask=np.asarray(left_out))]
+        yield pa.RecordBatch.from_arrays(columns, [*PLACE, "early_doc", "early_line"])
+
+    dealt = offers.select(*group, *PLACE, "size", "pos", "bits", "side").repartition(*group).sortWithinPartitions(*group, "size")
+    return dealt.mapInArrow(search, "doc_id long, line int, early_doc long, early_line int").distinct()
+
+
+def _confirmed(docs: DataFrame, pairs: DataFrame, rarity: Rarity, percent: int) -> DataFrame:
+    """(doc_id, line) of the lines whose full sets are similar enough to that of an earlier partner."""
+    early = pairs.select(F.col("early_doc").alias("doc_id"), F.col("early_line").alias("line"))
+    places = pairs.select(*PLACE).unionByName(early).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+    places = written(places.withColumnRenamed("doc_id", "_of"), "line-places")
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             wanted, ids = [set(x) for x in batch.column("lines").to_pylist()], batch.column("doc_id")
-            for text, line, items, offsets in _line_sets(texts_in(batch.column("text"))):
-                if len(line):
-                    key = np.add.reduceat(mix64(items), offsets[:-1]).view(np.int64)
-                    at = [i for i, (t, n) in enumerate(zip(text.tolist(), line.tolist())) if n in wanted[t]]
-                    rows = [items[offsets[i] : offsets[i + 1]].tobytes() for i in at]
-                    columns = [pa.array(key[at]), ids.take(pa.array(text[at])), pa.array(line[at], pa.int32()), pa.array(rows, pa.binary())]
-                    yield pa.RecordBatch.from_arrays(columns, ["id", "doc_id", "line", "items"])
-
-    found = places.withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(collect, "id long, doc_id long, line int, items binary")
-    return found.select("id", F.struct("doc_id", "line").alias("place"), "items")
+            for text, line, items, offsets in rarity.line_sets(texts_in(batch.column("text"))):
+                at = np.array([i for i, (t, n) in enumerate(zip(text.tolist(), line.tolist())) if n in wanted[t]], np.int64)
+                sizes = np.diff(offsets)
+                kept = np.zeros(len(sizes), bool)
+                kept[at] = True
+                sets = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes[at])), pa.int32()), pa.array(items[np.repeat(kept, sizes)].view(np.int64)))
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(text[at])), pa.array(line[at], pa.int32()), sets], [*PLACE, "items"])
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = texts.join(places, texts["doc_id"] == places["_of"]).select("doc_id", "text", "lines")
+    sets = written(texts.mapInArrow(collect, "doc_id long, line int, items array<long>"), "line-sets")
+    partners = sets.select(F.col("doc_id").alias("early_doc"), F.col("line").alias("early_line"), F.col("items").alias("early_items"))
+    joined = pairs.join(sets, PLACE).join(partners, ["early_doc", "early_line"])
+    shared = F.size(F.array_intersect("items", "early_items"))
+    return joined.where(100 * shared >= percent * (F.size("items") + F.size("early_items") - shared)).select(*PLACE).distinct()
+
+
+def _near_repeats(docs: DataFrame, offers: DataFrame, rarity: Rarity, percent: int) -> DataFrame:
+    """(doc_id, line) of the lines that are similar to an earlier one; offers has a row for each word a line offers."""
+    # Words that very many lines offer show up in a sample of the lines.
+    sampled = offers.where(F.pmod(F.xxhash64(*PLACE), F.lit(SAMPLE)) == 0).groupBy("key").agg((F.count("*") * SAMPLE).alias("n"))
+    crowded = written(sampled.where(F.col("n") > SLICE_LINES).select("key", F.ceil(F.col("n") / SLICE_LINES).cast("int").alias("slices")), "crowded-words")
+    slice_of = F.pmod(F.xxhash64(F.lit(1), *PLACE), F.coalesce("slices", F.lit(1))).cast("int")
+    sliced = offers.join(broadcast_if_small(crowded), "key", "left").withColumn("slice", slice_of).withColumn("side", F.lit(0))
+    tried = written(_candidates(sliced, ["key", "slice"], percent, FIRST_TRIES), "line-pairs")
+    near = written(_confirmed(docs, tried.where("early_doc is not null"), rarity, percent), "near-repeats")
+
+    # What has found no match goes on to all partners that were left out, or lie in other slices.
+    left_out = tried.where("early_doc is null").select(*PLACE)
+    far = sliced.where("slices > 1").select(*PLACE)
+    unmatched = written(left_out.unionByName(far).distinct().join(near, PLACE, "left_anti"), "unmatched-lines")
+    if unmatched.isEmpty():
+        return near
+    seeking = written(sliced.join(broadcast_if_small(unmatched), PLACE, "left_semi").withColumn("slices", F.coalesce("slices", F.lit(1))), "seeking-lines")
+    every = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+    left = seeking.withColumn("part", F.col("slice")).withColumn("slice", every).withColumn("side", F.lit(1))
+    parts = seeking.select("key", F.col("slice").alias("part")).distinct()
+    right = sliced.join(broadcast_if_small(written(parts, "parts")), "key").withColumn("side", F.lit(2))
+    columns = ["key", "slice", "part", *PLACE, "size", "pos", "bits", "side"]
+    rest = written(_candidates(left.select(*columns).unionByName(right.select(*columns)), ["key", "slice", "part"], percent, None), "line-pairs")
+    return near.unionByName(_confirmed(docs, rest, rarity, percent)).distinct()
+
+
+def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """(doc_id, lines): the numbers, from 0, of the lines to remove from each document that has any."""
+    rarity = Rarity(docs)
+    lines = written(describe_lines(docs, rarity, percent), "lines")
+    place = F.struct(*PLACE)
+    classes = lines.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    repeats = broadcast_if_small(written(classes.select("id", "first"), "repeats"))
+    firsts = lines.join(repeats, "id", "left").where(F.col("first").isNull() | (place == F.col("first")))
+    offers = firsts.select(F.posexplode("keys").alias("pos", "key"), *PLACE, "size", "bits")
+    near = written(_near_repeats(docs, offers, rarity, percent), "near-repeats")
+    equal = lines.select("id", *PLACE).join(repeats, "id").where(place != F.col("first")).select(*PLACE)
+    return written(equal.unionByName(near).groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines")), "removed-lines")
 
 
 @F.pandas_udf(StringType())

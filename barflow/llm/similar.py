@@ -9,9 +9,6 @@ Families are cut into chunks of bounded size, each with the hub in it. Within a
 compared exactly. What a chunk finds linked to the hub needs no further comparison with the other
 chunks' items that are linked to it too; only the items left apart go on to meet the other chunks.
 Links come out as a few edges per item, never as pairs, and are joined into components by Spark.
-
-Where only items similar to an earlier one are wanted, no components are needed: an item is done as soon
-as its chunk holds such an earlier item, and only the others go on to meet the other chunks.
 """
 
 from __future__ import annotations
@@ -152,45 +149,3 @@ def similar_groups(keys: DataFrame, sets_of: Callable[[DataFrame], DataFrame], p
     right = right.select("hub", "id", "part", "chunk", F.lit(2).alias("side"))
     rest = _compare(left.unionByName(right).join(sets, "id"), ["hub", "part", "chunk"], percent)
     return components(first.select("a", "b").unionByName(rest.select("a", "b")))
-
-
-def _followers(grouped: DataFrame, keys: list[str], percent: int) -> DataFrame:
-    """Ids that are similar to an earlier one in a group of (id, place, items, side) rows.
-
-    A group with both sides, left and right, is only searched for left ids similar to earlier right ones.
-    """
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in runs(batches, keys):
-            linked = np.triu(overlaps([np.frombuffer(r["items"], np.uint64) for r in rows], percent), 1)
-            side = np.array([r["side"] for r in rows])
-            found = linked[side != 1].any(axis=0) & (side != 2)
-            if found.any():
-                yield pa.RecordBatch.from_pydict({"id": [rows[i]["id"] for i in np.flatnonzero(found)]}, schema)
-
-    schema = pa.schema([("id", pa.int64())])
-    dealt = grouped.repartition(*keys).sortWithinPartitions(*keys, "place")
-    return dealt.select(*keys, "id", "items", "side").mapInArrow(search, "id long")
-
-
-def similar_to_earlier(keys: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
-    """(id) of all items similar to one that stands before them.
-
-    As for similar_groups, but sets_of also returns each item's place, which differs from all others'.
-    """
-    family = _families(keys)
-    sets = written(sets_of(broadcast_if_small(written(family.select("id").distinct(), "ids"))), "sets")
-    dealt, members = _dealt(family)
-    first = written(_followers(members.join(sets, "id").withColumn("side", F.lit(0)), ["hub", "chunk"], percent).distinct(), "followers")
-
-    # A hub has met its whole family; other items without an earlier match go on to all other chunks.
-    large = dealt.where("chunks > 1")
-    open_ids = written(large.where("id != hub").join(broadcast_if_small(first), "id", "left_anti"), "open")
-    parts = open_ids.groupBy("hub").agg(F.ceil(F.count("*") / CHUNK_ITEMS).cast("int").alias("parts"))
-    left = open_ids.join(parts, "hub").withColumn("part", F.pmod(F.xxhash64("id", F.lit(1)), F.col("parts")).cast("int"))
-    left = left.withColumnRenamed("chunk", "own").withColumn("chunk", _everywhere()).where("chunk != own")
-    left = left.select("hub", "id", "part", "chunk", F.lit(1).alias("side"))
-    right = large.join(parts, "hub").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    right = right.select("hub", "id", "part", "chunk", F.lit(2).alias("side"))
-    rest = _followers(left.unionByName(right).join(sets, "id"), ["hub", "part", "chunk"], percent)
-    return first.unionByName(rest).distinct()

@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from barflow.llm import lines, mixing, neardup, pieces, quality, secrets, sharding, similar
+from barflow.llm import lines, mixing, neardup, pieces, quality, secrets, sharding
 
 SCHEMA = "doc_id long, text string, lang string, source string, shard string, id string, key string"
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -58,12 +58,47 @@ def test_near_duplicates_equal_brute_force(docs):
     assert neardup.distinct_documents(docs).columns == docs.columns
 
 
-def test_repeated_lines_equal_brute_force(spark):
+def _repeated_lines(texts: list[str | None]) -> set[tuple[int, int]]:
+    """Lines whose words are similar to those of an earlier line."""
+    found, before = set(), []
+    for doc, text in enumerate(texts):
+        for line, words in enumerate((text or "").split("\n")):
+            words = set(WORDS.findall(words.lower()))
+            if any(100 * len(words & other) >= 75 * len(words | other) for other in before) and words:
+                found.add((doc, line))
+            before.append(words)
+    return found
+
+
+@pytest.mark.parametrize("slice_lines", [2000, 3])
+def test_repeated_lines_equal_brute_force(spark, monkeypatch, slice_lines):
+    """Lines with changed words, windows of one text, equal words in another order, and odd ones.
+
+    With slices of three lines, most words count as crowded.
+    """
+    monkeypatch.setattr(lines, "SLICE_LINES", slice_lines)
+    monkeypatch.setattr(lines, "FIRST_TRIES", 4 if slice_lines > 3 else 1)
+    monkeypatch.setattr(lines, "SAMPLE", 64 if slice_lines > 3 else 1)
+    rng = random.Random(6)
+    long = _text(5, 200).split()
+    made = [long[s : s + 40] for s in rng.sample(range(160), 40)]
+    for k in range(60):
+        words = _text(k % 7, 5 + k % 20).split()
+        for _ in range(k % 4):
+            words[rng.randrange(len(words))] = rng.choice(long)
+        made.append(rng.sample(words, len(words)))
+    made += [["one", "two", "three"], ["Three", "two", "one", "four"], ["one"], ["one", "two"], []] * 2
+    rng.shuffle(made)
+    texts = ["\n".join(" ".join(words) for words in made[i : i + 3]) for i in range(0, len(made), 3)] + [None, "", " \n\t", "w " * 50_000]
+    docs = spark.createDataFrame([(i, t, "clash", 0) for i, t in enumerate(texts)], "doc_id long, text string, lines string, line int").repartition(3)
+    found = {(r.doc_id, n) for r in lines.repeated_lines(docs).collect() for n in r.lines}
+    assert found == _repeated_lines(texts) and found
+
+
+def test_cleaned_documents_lose_their_repeats(spark):
     base = _text(3, 30)
     texts = [f"{base}\nshort line", f"{_text(4, 20)}\n{base}x", None, "short line\n\n" + base + " more", base]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
-    removed = {(r.doc_id, n) for r in lines.repeated_lines(docs).collect() for n in r.lines}
-    assert removed == {(1, 1), (3, 0), (3, 2), (4, 0)}
     kept = {r.doc_id: r.text for r in lines.cleaned_documents(docs).collect()}
     assert kept == {0: texts[0], 1: _text(4, 20), 2: None}
 
@@ -75,18 +110,6 @@ def test_repeats_of_short_lines_are_removed(spark):
     assert kept == {0: texts[0], 1: "\nnews", 2: "news today\n "}
 
 
-def test_only_lines_similar_to_an_earlier_one_are_removed(spark, monkeypatch):
-    """Windows of one long text: neighbours are similar, those further apart are not."""
-    monkeypatch.setattr(similar, "CHUNK_ITEMS", 4)
-    words = _text(5, 200).split()
-    starts = [0, 10, 5, *random.Random(6).sample(range(15, 160), 40)]
-    sets = [{tuple(words[i : i + 5]) for i in range(s, s + 36)} for s in starts]
-    expected = {i for i, a in enumerate(sets) if any(100 * len(a & b) >= 75 * len(a | b) for b in sets[:i])}
-    docs = spark.createDataFrame([(i, " ".join(words[s : s + 40])) for i, s in enumerate(starts)], "doc_id long, text string")
-    assert {r.doc_id for r in lines.repeated_lines(docs).collect()} == expected
-    assert 1 not in expected and 2 in expected
-
-
 def test_empty_tables_give_empty_results(no_docs):
     assert neardup.near_duplicates(no_docs).count() == 0
     assert lines.cleaned_documents(no_docs).count() == 0
