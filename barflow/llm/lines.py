@@ -5,7 +5,7 @@ and its first line stands for it. Between classes an exact set-similarity join r
 words by rarity, with counts over the whole corpus, and offers only as many of the rarest as must contain a
 common one if two sets are similar enough (the prefix filter). Lines that share such a word are candidates
 if neither is too long for the other (length filter), enough words can still follow the shared one
-(positional filter), and 64-bit signatures of their sets don't differ in too many bits. What remains is
+(positional filter), and sketches of their sets don't differ in too many bits. What remains is
 checked on the full sets.
 
 A line needs one earlier match to go, so of each line only the FIRST_TRIES likeliest candidates per word are
@@ -38,6 +38,7 @@ SLICES = 64
 FIRST_TRIES = 4
 SLICE_LINES = 2000
 SAMPLE = 64
+SHORT = 48
 PLACE = ["doc_id", "line"]
 
 
@@ -98,8 +99,22 @@ class Rarity:
             yield text[filled], line[filled], items[fresh], np.append(0, ends[filled])
 
 
+def _signatures(words: np.ndarray, offsets: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Parity sketches of sets: every word flips one of 64 bits, or of 128 in sets with more than SHORT words."""
+    upper = (words & np.uint64(64) != 0) & np.repeat(size > SHORT, size)
+    flips = np.uint64(1) << (words & np.uint64(63))
+    return tuple(np.bitwise_xor.reduceat(np.where(half, flips, np.uint64(0)), offsets[:-1]) for half in (~upper, upper))
+
+
+def _bits_apart(bits: np.ndarray, more: np.ndarray, size: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """A lower bound on the number of words that only one of two sets has; a long set's sketch folds into a short one's."""
+    low, high = bits[a] ^ bits[b], more[a] ^ more[b]
+    long = np.minimum(size[a], size[b]) > SHORT
+    return np.where(long, np.bitwise_count(low).astype(np.int64) + np.bitwise_count(high), np.bitwise_count(low ^ high))
+
+
 def describe_lines(docs: DataFrame, rarity: Rarity, percent: int) -> DataFrame:
-    """(doc_id, line, id, size, bits, keys): each line's set as a digest, its size and signature, and its rarest words."""
+    """(doc_id, line, id, size, bits, more_bits, keys): each line's set as a digest, its size and signature, and its rarest words."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,11 +128,11 @@ def describe_lines(docs: DataFrame, rarity: Rarity, percent: int) -> DataFrame:
                 at = np.arange(len(items)) - np.repeat(offsets[:-1], size) < np.repeat(prefix, size)
                 mixed = mix64(items)
                 keys = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(prefix)), pa.int32()), pa.array((mixed[at] >> np.uint64(32)).astype(np.uint32).view(np.int32)))
-                bits = np.bitwise_xor.reduceat(np.uint64(1) << (mixed & np.uint64(63)), offsets[:-1])
-                columns = [ids.take(pa.array(text)), pa.array(line, pa.int32()), pa.array(np.add.reduceat(mixed, offsets[:-1]).view(np.int64)), pa.array(size, pa.int32()), pa.array(bits.view(np.int64)), keys]
-                yield pa.RecordBatch.from_arrays(columns, [*PLACE, "id", "size", "bits", "keys"])
+                bits, more = _signatures(mixed, offsets, size)
+                columns = [ids.take(pa.array(text)), pa.array(line, pa.int32()), pa.array(np.add.reduceat(mixed, offsets[:-1]).view(np.int64)), pa.array(size, pa.int32()), pa.array(bits.view(np.int64)), pa.array(more.view(np.int64)), keys]
+                yield pa.RecordBatch.from_arrays(columns, [*PLACE, "id", "size", "bits", "more_bits", "keys"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(digest, "doc_id long, line int, id long, size int, bits long, keys array<int>")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(digest, "doc_id long, line int, id long, size int, bits long, more_bits long, keys array<int>")
 
 
 def _candidates(offers: DataFrame, group: list[str], percent: int, tries: int | None) -> DataFrame:
@@ -139,8 +154,8 @@ def _candidates(offers: DataFrame, group: list[str], percent: int, tries: int |
             yield from compared(held)
 
     def compared(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        doc, line, size, pos, bits, side = (rows.column(c).to_numpy() for c in (*PLACE, "size", "pos", "bits", "side"))
-        bits = bits.view(np.uint64)
+        doc, line, size, pos, bits, more, side = (rows.column(c).to_numpy() for c in (*PLACE, "size", "pos", "bits", "more_bits", "side"))
+        bits, more = bits.view(np.uint64), more.view(np.uint64)
         run = np.zeros(len(rows), np.int64)
         for c in group:
             run[1:] |= np.diff(rows.column(c).to_numpy()) != 0
@@ -155,7 +170,7 @@ def _candidates(offers: DataFrame, group: list[str], percent: int, tries: int |
             at, other = at[fits], other[fits]
             both = size[at].astype(np.int64) + size[other]
             shared = -(-percent * both // (100 + percent))
-            apart = np.bitwise_count(bits[at] ^ bits[other])
+            apart = _bits_apart(bits, more, size, at, other)
             close = (np.minimum(size[at] - pos[at], size[other] - pos[other]) >= shared) & (apart <= both - 2 * shared)
             a, b, apart = at[close], other[close], apart[close]
             later = (doc[a] > doc[b]) | (doc[a] == doc[b]) & (line[a] > line[b])
@@ -176,7 +191,7 @@ def _candidates(offers: DataFrame, group: list[str], percent: int, tries: int |
         columns = [pa.array(doc[late]), pa.array(line[late]), pa.array(doc[early], mask=np.asarray(left_out)), pa.array(line[early], mask=np.asarray(left_out))]
         yield pa.RecordBatch.from_arrays(columns, [*PLACE, "early_doc", "early_line"])
 
-    dealt = offers.select(*group, *PLACE, "size", "pos", "bits", "side").repartition(*group).sortWithinPartitions(*group, "size")
+    dealt = offers.select(*group, *PLACE, "size", "pos", "bits", "more_bits", "side").repartition(*group).sortWithinPartitions(*group, "size")
     return dealt.mapInArrow(search, "doc_id long, line int, early_doc long, early_line int").distinct()
 
 
@@ -227,7 +242,7 @@ def _near_repeats(docs: DataFrame, offers: DataFrame, rarity: Rarity, percent: i
     left = seeking.withColumn("part", F.col("slice")).withColumn("slice", every).withColumn("side", F.lit(1))
     parts = seeking.select("key", F.col("slice").alias("part")).distinct()
     right = sliced.join(broadcast_if_small(written(parts, "parts")), "key").withColumn("side", F.lit(2))
-    columns = ["key", "slice", "part", *PLACE, "size", "pos", "bits", "side"]
+    columns = ["key", "slice", "part", *PLACE, "size", "pos", "bits", "more_bits", "side"]
     rest = written(_candidates(left.select(*columns).unionByName(right.select(*columns)), ["key", "slice", "part"], percent, None), "line-pairs")
     return near.unionByName(_confirmed(docs, rest, rarity, percent)).distinct()
 
@@ -240,7 +255,7 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     classes = lines.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     repeats = broadcast_if_small(written(classes.select("id", "first"), "repeats"))
     firsts = lines.join(repeats, "id", "left").where(F.col("first").isNull() | (place == F.col("first")))
-    offers = firsts.select(F.posexplode("keys").alias("pos", "key"), *PLACE, "size", "bits")
+    offers = firsts.select(F.posexplode("keys").alias("pos", "key"), *PLACE, "size", "bits", "more_bits")
     near = written(_near_repeats(docs, offers, rarity, percent), "near-repeats")
     equal = lines.select("id", *PLACE).join(repeats, "id").where(place != F.col("first")).select(*PLACE)
     return written(equal.unionByName(near).groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines")), "removed-lines")
