@@ -198,23 +198,19 @@ def _candidates(offers: DataFrame, group: list[str], percent: int, tries: int |
 def _confirmed(docs: DataFrame, pairs: DataFrame, rarity: Rarity, percent: int) -> DataFrame:
     """(doc_id, line) of the lines whose full sets are similar enough to that of an earlier partner."""
     early = pairs.select(F.col("early_doc").alias("doc_id"), F.col("early_line").alias("line"))
-    places = pairs.select(*PLACE).unionByName(early).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
-    places = written(places.withColumnRenamed("doc_id", "_of"), "line-places")
+    places = written(pairs.select(*PLACE).unionByName(early).distinct(), "line-places")
+    ids = broadcast_if_small(written(places.select("doc_id").distinct(), "line-owners"))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            wanted, ids = [set(x) for x in batch.column("lines").to_pylist()], batch.column("doc_id")
+            owners = batch.column("doc_id")
             for text, line, items, offsets in rarity.line_sets(texts_in(batch.column("text"))):
-                at = np.array([i for i, (t, n) in enumerate(zip(text.tolist(), line.tolist())) if n in wanted[t]], np.int64)
-                sizes = np.diff(offsets)
-                kept = np.zeros(len(sizes), bool)
-                kept[at] = True
-                sets = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes[at])), pa.int32()), pa.array(items[np.repeat(kept, sizes)].view(np.int64)))
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(text[at])), pa.array(line[at], pa.int32()), sets], [*PLACE, "items"])
-
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    texts = texts.join(places, texts["doc_id"] == places["_of"]).select("doc_id", "text", "lines")
-    sets = written(texts.mapInArrow(collect, "doc_id long, line int, items array<long>"), "line-sets")
+                sets = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(items.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([owners.take(pa.array(text)), pa.array(line, pa.int32()), sets], [*PLACE, "items"])
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(ids, "doc_id", "left_semi")
+    every = texts.mapInArrow(collect, "doc_id long, line int, items array<long>")
+    sets = written(every.join(broadcast_if_small(places), PLACE, "left_semi"), "line-sets")
     partners = sets.select(F.col("doc_id").alias("early_doc"), F.col("line").alias("early_line"), F.col("items").alias("early_items"))
     joined = pairs.join(sets, PLACE).join(partners, ["early_doc", "early_line"])
     shared = F.size(F.array_intersect("items", "early_items"))
