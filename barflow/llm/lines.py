@@ -35,7 +35,7 @@ from barflow.llm.words import mix64, text_blocks, texts_in, word_hashes
 PERCENT = 75
 COUNTER_BITS = 22
 SLICES = 64
-FIRST_TRIES = 4
+FIRST_TRIES = 16
 SLICE_LINES = 2000
 SAMPLE = 64
 SHORT = 48
@@ -138,8 +138,8 @@ def describe_lines(docs: DataFrame, rarity: Rarity, percent: int) -> DataFrame:
 def _candidates(offers: DataFrame, group: list[str], percent: int, tries: int | None) -> DataFrame:
     """Pairs of a line and an earlier one that pass all filters, from lines that offer the same word.
 
-    With tries, only that many of each line's likeliest partners are given, and one row without a partner
-    if there were more. side 1 marks lines that look for a partner among those of side 2; 0 is both.
+    With tries, only that many of each line's likeliest partners are given, and one row with the word but
+    without a partner if there were more. side 1 marks lines that look for a partner among those of side 2; 0 is both.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +154,7 @@ def _candidates(offers: DataFrame, group: list[str], percent: int, tries: int |
             yield from compared(held)
 
     def compared(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        doc, line, size, pos, bits, more, side = (rows.column(c).to_numpy() for c in (*PLACE, "size", "pos", "bits", "more_bits", "side"))
+        key, doc, line, size, pos, bits, more, side = (rows.column(c).to_numpy() for c in ("key", *PLACE, "size", "pos", "bits", "more_bits", "side"))
         bits, more = bits.view(np.uint64), more.view(np.uint64)
         run = np.zeros(len(rows), np.int64)
         for c in group:
@@ -187,12 +187,12 @@ def _candidates(offers: DataFrame, group: list[str], percent: int, tries: int |
             late, early, rank = late[rank <= tries], early[rank <= tries], rank[rank <= tries]
         else:
             rank = np.zeros(len(late))
-        left_out = pa.array(rank == (tries or -1))
-        columns = [pa.array(doc[late]), pa.array(line[late]), pa.array(doc[early], mask=np.asarray(left_out)), pa.array(line[early], mask=np.asarray(left_out))]
-        yield pa.RecordBatch.from_arrays(columns, [*PLACE, "early_doc", "early_line"])
+        left_out = rank == (tries or -1)
+        columns = [pa.array(doc[late]), pa.array(line[late]), pa.array(doc[early], mask=left_out), pa.array(line[early], mask=left_out), pa.array(key[late], mask=~left_out)]
+        yield pa.RecordBatch.from_arrays(columns, [*PLACE, "early_doc", "early_line", "key"])
 
     dealt = offers.select(*group, *PLACE, "size", "pos", "bits", "more_bits", "side").repartition(*group).sortWithinPartitions(*group, "size")
-    return dealt.mapInArrow(search, "doc_id long, line int, early_doc long, early_line int").distinct()
+    return dealt.mapInArrow(search, "doc_id long, line int, early_doc long, early_line int, key int").distinct()
 
 
 def _confirmed(docs: DataFrame, pairs: DataFrame, rarity: Rarity, percent: int) -> DataFrame:
@@ -228,12 +228,12 @@ def _near_repeats(docs: DataFrame, offers: DataFrame, rarity: Rarity, percent: i
     near = written(_confirmed(docs, tried.where("early_doc is not null"), rarity, percent), "near-repeats")
 
     # What has found no match goes on to all partners that were left out, or lie in other slices.
-    left_out = tried.where("early_doc is null").select(*PLACE)
-    far = sliced.where("slices > 1").select(*PLACE)
+    left_out = tried.where("early_doc is null").select("key", *PLACE)
+    far = sliced.where("slices > 1").select("key", *PLACE)
     unmatched = written(left_out.unionByName(far).distinct().join(near, PLACE, "left_anti"), "unmatched-lines")
     if unmatched.isEmpty():
         return near
-    seeking = written(sliced.join(broadcast_if_small(unmatched), PLACE, "left_semi").withColumn("slices", F.coalesce("slices", F.lit(1))), "seeking-lines")
+    seeking = written(sliced.join(broadcast_if_small(unmatched), ["key", *PLACE], "left_semi").withColumn("slices", F.coalesce("slices", F.lit(1))), "seeking-lines")
     every = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
     left = seeking.withColumn("part", F.col("slice")).withColumn("slice", every).withColumn("side", F.lit(1))
     parts = seeking.select("key", F.col("slice").alias("part")).distinct()

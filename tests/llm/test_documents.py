@@ -77,7 +77,7 @@ def test_repeated_lines_equal_brute_force(spark, monkeypatch, slice_lines):
     With slices of three lines, most words count as crowded.
     """
     monkeypatch.setattr(lines, "SLICE_LINES", slice_lines)
-    monkeypatch.setattr(lines, "FIRST_TRIES", 4 if slice_lines > 3 else 1)
+    monkeypatch.setattr(lines, "FIRST_TRIES", 16 if slice_lines > 3 else 1)
     monkeypatch.setattr(lines, "SAMPLE", 64 if slice_lines > 3 else 1)
     rng = random.Random(6)
     long = _text(5, 200).split()
