@@ -22,6 +22,22 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The place that Spark means by path, in the form that Arrow's file systems open in tasks.
+
+    A path without a scheme lies in the cluster's default file system, which may not be a local one.
+    """
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return arrow_scheme(store.makeQualified(place).toString())
+
+
+def arrow_scheme(uri: str) -> str:
+    """Hadoop has several names for S3, Arrow has one."""
+    scheme, _, rest = uri.partition("://")
+    return f"s3://{rest}" if scheme in ("s3a", "s3n") else uri
+
+
 def broadcast_if_small(df: DataFrame, most_rows: int = 4_000_000) -> DataFrame:
     """df marked for broadcasting if it has few rows; for tables of a few short columns only.
 

@@ -9,7 +9,12 @@ A record is one gzip member whose header carries its compressed length, so a rea
 a record steps over it without decompressing its payload. Files are the units of work: writers begin a
 new one when it is full, readers plan small files together. Filters on the record type and on header
 columns are applied after the headers are parsed and before the payload is decoded; a schema without
-`payload` decodes none. A decoded payload that differs from its digest stops the read.
+`payload` decodes none. `digest_matches` says whether a decoded payload has the SHA-1 digest that its
+record states; it is null for payloads that weren't decoded and for other kinds of digests, which keep
+their prefix, as in `md5:...`.
+
+Files of other writers are read too, compressed record by record or not at all. Paths are opened by
+Arrow: `arrow_uri(spark, path)` turns one of Spark's into such a path.
 
 A task writes under a name of its own and only committed files are listed in the archive's manifest,
 so lost executors and repeated tasks leave no double records. Folders without a manifest are read
@@ -41,14 +46,15 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
-from barflow.llm.tables import written
+from barflow.llm.tables import arrow_scheme, arrow_uri, written
 from barflow.session import work_path
 
 FILE_BYTES = 64 << 20
 PART_BYTES = 32 << 20
 BATCH_BYTES = 8 << 20
 MANIFEST = "_records.json"
-SCHEMA = "record_type string, record_id string, target_uri string, refers_to string, payload_digest string, payload_bytes long, payload binary"
+SCHEMA = "record_type string, record_id string, target_uri string, refers_to string, payload_digest string, payload_bytes long, payload binary, digest_matches boolean"
+DECODED = {"payload", "digest_matches"}
 HEADERS = {
     "record_type": "WARC-Type",
     "record_id": "WARC-Record-ID",
@@ -57,7 +63,9 @@ HEADERS = {
     "payload_digest": "WARC-Payload-Digest",
     "payload_bytes": "X-Payload-Length",
 }
+_PROFILE = b"WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
+_GZIP_MAGIC = b"\x1f\x8b"
 _GZIP = struct.Struct("<4sIBBH2sHII")
 
 
@@ -73,6 +81,8 @@ def encode_record(record: dict, payload: bytes | None) -> bytes:
         if record.get(column) is not None:
             value = str(record[column]).replace("\r", "%0D").replace("\n", "%0A")
             lines.append(f"{header}: {'sha1:' if column == 'payload_digest' else ''}{value}".encode("utf-8", "surrogatepass"))
+    if record.get("record_type") == "revisit":
+        lines.append(_PROFILE)
     lines += [b"WARC-Date: 1970-01-01T00:00:00Z", b"Content-Type: application/http; msgtype=response", b"Content-Length: %d" % len(block)]
     raw = b"\r\n".join(lines) + b"\r\n\r\n" + block + b"\r\n\r\n"
     packer = zlib.compressobj(1, zlib.DEFLATED, -15)
@@ -89,8 +99,15 @@ def parse_headers(text: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in pairs}
 
 
-class _Members:
-    """The gzip members of a file: headers first, the rest only on demand."""
+def digest_matches(payload: bytes, digest: str | None) -> bool | None:
+    """Whether a payload has the given SHA-1 digest, in base 32 or hexadecimal; null for other digests."""
+    if digest is None or ":" in digest:
+        return None
+    return digest.upper() in (payload_digest(payload), hashlib.sha1(payload).hexdigest().upper())
+
+
+class _Records:
+    """The records of a file, each a gzip member or plain text: headers first, the rest only on demand."""
 
     def __init__(self, stream):
         self.stream, self.held, self.done = stream, b"", False
@@ -104,8 +121,12 @@ class _Members:
 
     def next(self) -> tuple[dict[str, str], object] | None:
         """Headers of the next record, and a function that returns its block."""
-        if not self._fill(1):
+        while self._fill(1) and self.held[:1] in b"\r\n":
+            self.held = self.held[1:]
+        if not self.held:
             return None
+        if self._fill(2) and self.held[:2] != _GZIP_MAGIC:
+            return self._plain()
         skip = 0
         if self._fill(_GZIP.size) and self.held[3] == 4 and self.held[12:14] == b"sl":
             skip = _GZIP.unpack_from(self.held)[7]
@@ -138,16 +159,33 @@ class _Members:
         def leave() -> None:
             if not skip:
                 block()
-            size = skip or taken
-            if size <= len(self.held):
-                self.held = self.held[size:]
-            else:
-                self.stream.seek(size - len(self.held), 1)
-                self.held = b""
+            self._skip(skip or taken)
 
         self.leave = leave
         return headers, block
 
+    def _plain(self) -> tuple[dict[str, str], object]:
+        while (end := self.held.find(b"\r\n\r\n")) < 0:
+            if not self._fill(len(self.held) + 1):
+                raise ValueError("the archive ends within a record")
+        headers = parse_headers(self.held[:end])
+        begin, size = end + 4, int(headers.get("content-length", 0))
+
+        def block() -> bytes:
+            if not self._fill(begin + size):
+                raise ValueError("the archive ends within a record")
+            return self.held[begin : begin + size]
+
+        self.leave = lambda: self._skip(begin + size)
+        return headers, block
+
+    def _skip(self, size: int) -> None:
+        if size <= len(self.held):
+            self.held = self.held[size:]
+        else:
+            self.stream.seek(size - len(self.held), 1)
+            self.held = b""
+
 
 @dataclass
 class _Files(InputPartition):
@@ -172,7 +210,7 @@ class WarcReader(DataSourceReader):
                 yield f
 
     def partitions(self):
-        store, root = fs.FileSystem.from_uri(self.path)
+        store, root = fs.FileSystem.from_uri(arrow_scheme(self.path))
         found = [x for x in store.get_file_info(fs.FileSelector(root)) if x.is_file]
         manifest = [x.path for x in found if x.base_name.startswith(MANIFEST)]
         if manifest:
@@ -188,16 +226,16 @@ class WarcReader(DataSourceReader):
         return parts or [_Files([])]
 
     def read(self, partition) -> Iterator[pa.RecordBatch]:
-        store, _ = fs.FileSystem.from_uri(self.path)
-        kinds = {"payload": pa.binary(), "payload_bytes": pa.int64()}
+        store, _ = fs.FileSystem.from_uri(arrow_scheme(self.path))
+        kinds = {"payload": pa.binary(), "payload_bytes": pa.int64(), "digest_matches": pa.bool_()}
         schema = pa.schema([(n, kinds.get(n, pa.string())) for n in self.names])
         rows, size = [], 0
         for path in partition.paths:
             with store.open_input_file(path) as stream:
-                members = _Members(stream)
-                while (record := members.next()) is not None:
+                records = _Records(stream)
+                while (record := records.next()) is not None:
                     row = self._row(*record)
-                    members.leave()
+                    records.leave()
                     if row is None:
                         continue
                     rows.append(row)
@@ -214,11 +252,10 @@ class WarcReader(DataSourceReader):
         if any(row[column] not in values for column, values in self.wanted):
             return None
         row["payload_bytes"] = int(row["payload_bytes"]) if row["payload_bytes"] else None
-        if "payload" in self.names and row["record_type"] != "revisit":
+        if DECODED & set(self.names) and row["record_type"] != "revisit":
             body = block()
             row["payload"] = body.partition(b"\r\n\r\n")[2] if body.startswith(b"HTTP/") else body
-            if row["payload_digest"] and payload_digest(row["payload"]) != row["payload_digest"]:
-                raise ValueError(f"payload of {row['record_id']} differs from its digest")
+            row["digest_matches"] = digest_matches(row["payload"], row["payload_digest"])
         return {n: row.get(n) for n in self.names}
 
 
@@ -227,7 +264,7 @@ class WarcWriter(DataSourceArrowWriter):
         self.path = path
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Written:
-        store, root = fs.FileSystem.from_uri(self.path)
+        store, root = fs.FileSystem.from_uri(arrow_scheme(self.path))
         store.create_dir(root, recursive=True)
         names, out, size = [], None, 0
         for batch in iterator:
@@ -245,7 +282,7 @@ class WarcWriter(DataSourceArrowWriter):
         return _Written(names)
 
     def commit(self, messages) -> None:
-        store, root = fs.FileSystem.from_uri(self.path)
+        store, root = fs.FileSystem.from_uri(arrow_scheme(self.path))
         store.create_dir(root, recursive=True)
         names = [name for m in messages if m for name in m.paths]
         with store.open_output_stream(f"{root}/{MANIFEST}-{uuid.uuid4().hex}", compression=None) as out:
@@ -310,14 +347,15 @@ def base32(hex_column: str):
 def page_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     """Archive all pages, read the archive back, and describe each page as the archive holds it.
 
-    Payloads are decoded, and checked against their digests, for responses only.
+    Payloads are decoded for responses only. One that came back changed stops the job.
     """
     register_warc(spark)
-    path = work_path(spark, "warc", fresh=True)
+    path = arrow_uri(spark, work_path(spark, "warc", fresh=True))
     archive_records(spark.read.parquet(f"{base_dir.rstrip('/')}/pages.parquet")).write.format("warc").mode("append").save(path)
-    full = spark.read.format("warc").load(path).where("record_type = 'response'").withColumn("payload_bytes", F.length("payload").cast("long"))
-    bare = spark.read.format("warc").schema(SCHEMA.removesuffix(", payload binary")).load(path).where("record_type = 'revisit'")
+    whole = F.when(F.col("digest_matches"), F.length("payload").cast("long")).otherwise(F.raise_error(F.concat(F.lit("changed payload: "), "record_id")).cast("long"))
+    full = spark.read.format("warc").load(path).where("record_type = 'response'").withColumn("payload_bytes", whole)
+    bare = spark.read.format("warc").schema(SCHEMA.partition(", payload binary")[0]).load(path).where("record_type = 'revisit'")
     page = lambda column: F.regexp_extract(column, r"(-?\d+)>$", 1).cast("long")
-    return full.drop("payload").unionByName(bare).select(
+    return full.drop(*DECODED).unionByName(bare).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
     )

@@ -189,3 +189,19 @@ def test_a_model_in_parts_scores_like_a_whole_one(spark, monkeypatch):
     parts = {r.doc_id: r for r in quality.score(texts, encoder, model).collect()}
     assert len(parts) == 14 and all(parts[i][:3] == whole[i][:3] for i in whole)
     assert all(parts[i].logp == pytest.approx(whole[i].logp) for i in whole)
+
+
+def test_every_character_has_a_spelling_of_its_own(spark):
+    """Also in texts with more characters than the alphabet holds."""
+    chars = [chr(c) for c in (*range(32, 127), *range(0x4E00, 0x4E00 + 6000), 0x1F600, 0x10FFFF)]
+    encoder = quality.Encoder([ord(c) for c in chars[: quality.ALPHABET]])
+    spelt = {tuple(encoder.spell(c)[1]) for c in chars}
+    assert len(spelt) == len(chars) and max(map(max, spelt)) < 1 << quality.BITS
+    n, symbols = encoder.spell("".join(chars))
+    assert n == len(chars) and symbols.tolist() == [x for c in chars for x in encoder.spell(c)[1]]
+
+    seen = "".join(chars[95:5095])
+    texts = spark.createDataFrame([(0, seen, "xx"), (1, seen[4000:4500], "xx"), (2, "".join(chars[5095:5595]), "xx")], "doc_id long, text string, lang string")
+    scored = {r.doc_id: r for r in quality.score(texts, *quality.train(texts.where("doc_id = 0").select("text"))).collect()}
+    assert scored[1].n_chars == scored[2].n_chars == 500
+    assert scored[1].logp > 0.7 * scored[2].logp

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import gzip
+import hashlib
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from barflow.llm import neighbours, topk, warc
+from barflow.llm.tables import arrow_scheme, arrow_uri
 
 
 @pytest.fixture(scope="module")
@@ -61,3 +65,37 @@ def test_archive_round_trip_and_filters(spark, scratch):
     assert rows["<urn:page:2>"].payload_digest == warc.payload_digest(b"same")
     found = spark.read.format("warc").load(path).where("record_type = 'response' and target_uri = 'u4'")
     assert [r.record_id for r in found.collect()] == ["<urn:page:4>"]
+
+
+def test_archives_of_other_writers_are_read(spark, scratch):
+    """Plain and compressed files; digests that are wrong, hexadecimal, of another kind or missing."""
+
+    def record(name: str, payload: bytes, digest: str | None) -> bytes:
+        headers = [f"WARC-Type: resource\r\nWARC-Record-ID: <{name}>\r\nContent-Length: {len(payload)}"]
+        headers += [f"WARC-Payload-Digest: {digest}"] if digest else []
+        return f"WARC/1.0\r\n{'\r\n'.join(headers)}\r\n\r\n".encode() + payload + b"\r\n\r\n"
+
+    right = "sha1:" + warc.payload_digest(b"one")
+    plain = [record("a", b"one", right), record("b", b"x" * 200_000, right), record("c", b"\r\n\r\n", "md5:0123"), record("d", b"", None)]
+    with open(f"{scratch}/plain.warc", "wb") as out:
+        out.write(b"".join(plain))
+    with open(f"{scratch}/packed.warc.gz", "wb") as out:
+        out.write(gzip.compress(record("e", b"two" * 90_000, None)) + gzip.compress(record("f", b"one", "sha1:" + hashlib.sha1(b"one").hexdigest())))
+    warc.register_warc(spark)
+    rows = {r.record_id[1]: r for r in spark.read.format("warc").load(scratch).collect()}
+    assert {k: len(r.payload) for k, r in rows.items()} == {"a": 3, "b": 200_000, "c": 4, "d": 0, "e": 270_000, "f": 3}
+    assert {k: r.digest_matches for k, r in rows.items()} == {"a": True, "b": False, "c": None, "d": None, "e": None, "f": True}
+    assert rows["c"].payload_digest == "md5:0123"
+
+
+def test_an_empty_table_makes_an_empty_archive(spark, scratch):
+    warc.register_warc(spark)
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    warc.archive_records(pages).write.format("warc").mode("append").save(f"{scratch}/none")
+    assert spark.read.format("warc").load(f"{scratch}/none").count() == 0
+
+
+def test_paths_are_resolved_as_spark_resolves_them(spark, scratch):
+    assert arrow_uri(spark, scratch).endswith(scratch) and arrow_uri(spark, scratch).startswith("file:")
+    assert arrow_scheme("s3a://bucket/folder") == "s3://bucket/folder"
+    assert arrow_scheme("hdfs://name/folder") == "hdfs://name/folder"
