@@ -28,7 +28,7 @@ from barflow.plans.features import BUILD_FEATURE_TABLE_SQL
 from barflow.schema import BAR_FEED, BAR_KEY, BAR_VALUES, FEATURE_TABLE_COLUMNS, SCORES, SERIES
 from barflow.session import work_path
 from barflow.streaming.bars import FirstArrivalSink, read_stream
-from barflow.streaming.tables import BATCH, read_batches, run_available, series_of, write_batch
+from barflow.streaming.tables import BATCH, earlier_batches, read_batches, run_available, series_of, write_batch
 
 SPIKE_WINDOW = 20
 
@@ -75,8 +75,8 @@ class SpikeAlertSink:
     series the sink re-evaluates bars from its earliest new bar onward, reading
     the 19 bars before that as context (a per-series top-19 with partial
     limits, never the whole history), and stores a decision per re-assessed bar.
-    The latest decision of each bar wins; alerts that appear for the first
-    time are also logged once.
+    The latest decision of each bar wins. Each bar's alert is logged once, also
+    if it was withdrawn in between.
     """
 
     def __init__(self, root: str):
@@ -84,12 +84,10 @@ class SpikeAlertSink:
         self.decisions = f"{root}/decisions"
         self.log = f"{root}/emitted"
 
-    def current_decisions(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame | None:
+    def current_decisions(self, spark: SparkSession) -> DataFrame | None:
         held = read_batches(spark, self.decisions, DECISION_SCHEMA)
         if held is None:
             return None
-        if before_batch is not None:
-            held = held.where(F.col(BATCH) < F.lit(before_batch))
         rest = [c for c in DECISION_SCHEMA.fieldNames() if c not in BAR_KEY]
         latest = held.groupBy(*BAR_KEY).agg(F.max_by(F.struct(*rest), F.col(BATCH)).alias("v"))
         return latest.select(*BAR_KEY, "v.*")
@@ -109,10 +107,10 @@ class SpikeAlertSink:
         window_rows = after.unionByName(context)
         assessed = assess_spikes(window_rows).join(start, SERIES).where(F.col("open_time_ms") >= F.col("_t0"))
         decisions = assessed.select(*DECISION_SCHEMA.fieldNames()).checkpoint(eager=True)
-        previous = self.current_decisions(spark, before_batch=batch_id)
         fresh = decisions.where(F.col("alert"))
-        if previous is not None:
-            fresh = fresh.join(previous.where(F.col("alert")).select(*BAR_KEY), BAR_KEY, "left_anti")
+        logged = earlier_batches(read_batches(spark, self.log, DECISION_SCHEMA), batch_id)
+        if logged is not None:
+            fresh = fresh.join(logged.select(*BAR_KEY), BAR_KEY, "left_anti")
         write_batch(decisions, self.decisions, batch_id)
         write_batch(fresh, self.log, batch_id)
 

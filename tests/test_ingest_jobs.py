@@ -295,6 +295,31 @@ def test_spike_alert_stream_ends_with_the_batch_alert_set(spark, scratch, in_ord
     assert_frames_match(got, want, [*SERIES, "timestamp"])
 
 
+def test_an_alert_that_is_withdrawn_and_returns_is_logged_once(spark, scratch):
+    """Made-up bars: a late one with a huge volume hides the alert until later ones push it out of the window."""
+    from barflow.schema import BAR_FEED
+    from barflow.streaming.monitors import SpikeAlertSink
+    from barflow.streaming.tables import read_batches
+
+    def bars(minutes: list[int], volumes: list[float]):
+        arrived = dt.datetime(2024, 1, 1)
+        rows = [(i, "x", "A/B", "1m", 60_000 * m, 1.0, 1.0, 1.0, 1.0, v, arrived) for i, (m, v) in enumerate(zip(minutes, volumes))]
+        return spark.createDataFrame(rows, BAR_FEED)
+
+    sink, last = SpikeAlertSink(scratch), 1000
+    batches = [
+        (bars([*range(0, 900, 30), last], [10.0 + i % 2 for i in range(30)] + [30.0]), 1),
+        (bars([901], [10_000.0]), 0),
+        (bars(list(range(910, 935)), [10.0 + i % 2 for i in range(25)]), 1),
+    ]
+    for number, (batch, expected) in enumerate(batches):
+        sink(batch, number)
+        current = sink.current_decisions(spark).where(F.col("alert") & (F.col("open_time_ms") == 60_000 * last))
+        assert current.count() == expected
+    logged = read_batches(spark, sink.log, current.schema).where(F.col("open_time_ms") == 60_000 * last)
+    assert logged.count() == 1
+
+
 @pytest.mark.parametrize("in_order", [True, False])
 def test_feature_stream_ends_with_the_batch_feature_table(spark, scratch, in_order):
     from barflow.streaming.monitors import FeatureTableSink
