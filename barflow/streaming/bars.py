@@ -51,44 +51,48 @@ def read_stream(spark: SparkSession, directory: str, schema: T.StructType, name:
 BAR_TABLE_SCHEMA = T.StructType([f for f in BAR_FEED.fields])
 
 
-DAY = "_day"
-BAR_PARTITIONS = [*SERIES, DAY]
+# Days of bars that share a folder. Folders follow the time that a batch spans, not its number of series.
+PERIOD_DAYS = 30
+PERIOD = "_period"
 
 
-def _with_day(df: DataFrame) -> DataFrame:
-    return df.withColumn(DAY, F.floor(F.col("open_time_ms") / F.lit(MS_PER_DAY)).cast("long"))
+def _with_period(df: DataFrame) -> DataFrame:
+    return df.withColumn(PERIOD, F.floor(F.col("open_time_ms") / F.lit(PERIOD_DAYS * MS_PER_DAY)).cast("long"))
 
 
 class FirstArrivalSink:
     """foreachBatch sink maintaining the first-arrived message of every bar.
 
-    Rows are stored per batch and partitioned by series and bar day, so a
-    batch reads back only the (series, day) partitions its own messages
-    fall in (dynamic partition pruning on the small set of touched days).
+    Rows are stored per batch and partitioned by 30-day period, so a batch
+    reads back only the periods its own messages fall in (dynamic partition
+    pruning on the small set of touched periods).
     """
 
     def __init__(self, table: str):
         self.table = table
 
     def held(self, spark: SparkSession) -> DataFrame | None:
-        extra = [T.StructField(DAY, T.LongType())]
-        return read_batches(spark, self.table, BAR_TABLE_SCHEMA, SERIES, extra)
+        return read_batches(spark, self.table, BAR_TABLE_SCHEMA, extra=[T.StructField(PERIOD, T.LongType())])
 
     def new_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        candidates = _with_day(first_arrivals(batch))
+        candidates = _with_period(first_arrivals(batch))
         held = earlier_batches(self.held(batch.sparkSession), batch_id)
         if held is None:
             return candidates
-        touched_days = candidates.select(*BAR_PARTITIONS).distinct()
-        touched = held.join(touched_days, BAR_PARTITIONS, "left_semi")
+        periods = candidates.select(PERIOD).distinct()
+        touched = held.join(F.broadcast(periods), PERIOD, "left_semi")
         best = touched.groupBy(*BAR_KEY).agg(F.min("recv_seq").alias("_held"))
         joined = candidates.join(best, BAR_KEY, "left")
         return joined.where(F.col("_held").isNull() | (F.col("recv_seq") < F.col("_held"))).drop("_held")
 
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the new rows of a batch, in files that follow the size of each period."""
+        write_batch(rows.hint("rebalance", F.col(PERIOD)), self.table, batch_id, [PERIOD])
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # The held rows are read only from earlier batches' folders, so writing
         # this batch's folder while reading the table is safe, also on a retry.
-        write_batch(self.new_rows(batch, batch_id), self.table, batch_id, BAR_PARTITIONS)
+        self.write(self.new_rows(batch, batch_id), batch_id)
 
 
 def read_bar_table(spark: SparkSession, table: str) -> DataFrame:
@@ -96,7 +100,7 @@ def read_bar_table(spark: SparkSession, table: str) -> DataFrame:
     held = FirstArrivalSink(table).held(spark)
     if held is None:
         return spark.createDataFrame([], BAR_TABLE_SCHEMA)
-    return first_arrivals(held.drop("_batch", DAY))
+    return first_arrivals(held.drop("_batch", PERIOD))
 
 
 BAR_STREAM_COLUMNS = [*SERIES, "timestamp", *BAR_VALUES, "recv_seq", "received_at"]

@@ -27,7 +27,7 @@ from barflow.plans.evaluation import DAILY_METRIC_DRIFT_SQL, daily_metric_drift_
 from barflow.plans.features import BUILD_FEATURE_TABLE_SQL
 from barflow.schema import BAR_FEED, BAR_KEY, BAR_VALUES, FEATURE_TABLE_COLUMNS, SCORES, SERIES
 from barflow.session import work_path
-from barflow.streaming.bars import FirstArrivalSink, read_stream
+from barflow.streaming.bars import PERIOD, FirstArrivalSink, read_stream
 from barflow.streaming.tables import BATCH, earlier_batches, read_batches, run_available, series_of, write_batch
 
 SPIKE_WINDOW = 20
@@ -95,15 +95,15 @@ class SpikeAlertSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         inserted = self.bars.new_rows(batch, batch_id).checkpoint(eager=True)
-        write_batch(inserted, self.bars.table, batch_id, [*SERIES, "_day"])
+        self.bars.write(inserted, batch_id)
         start = inserted.groupBy(*SERIES).agg(F.min("open_time_ms").alias("_t0")).checkpoint(eager=True)
         held = self.bars.held(spark).where(F.col(BATCH) <= F.lit(batch_id)).join(start, SERIES)
-        after = first_arrivals(held.where(F.col("open_time_ms") >= F.col("_t0")).drop(BATCH, "_day"))
+        after = first_arrivals(held.where(F.col("open_time_ms") >= F.col("_t0")).drop(BATCH, PERIOD))
         latest_first = Window.partitionBy(*SERIES).orderBy(F.desc("open_time_ms"))
         earlier = held.where(F.col("open_time_ms") < F.col("_t0")).withColumn(
             "_r", F.dense_rank().over(latest_first)
         )
-        context = first_arrivals(earlier.where(F.col("_r") < SPIKE_WINDOW).drop(BATCH, "_day", "_r"))
+        context = first_arrivals(earlier.where(F.col("_r") < SPIKE_WINDOW).drop(BATCH, PERIOD, "_r"))
         window_rows = after.unionByName(context)
         assessed = assess_spikes(window_rows).join(start, SERIES).where(F.col("open_time_ms") >= F.col("_t0"))
         decisions = assessed.select(*DECISION_SCHEMA.fieldNames()).checkpoint(eager=True)
@@ -208,14 +208,14 @@ class FeatureTableSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         inserted = self.bars.new_rows(batch, batch_id).checkpoint(eager=True)
-        write_batch(inserted, self.bars.table, batch_id, [*SERIES, "_day"])
+        self.bars.write(inserted, batch_id)
         start = inserted.groupBy(*SERIES).agg(F.min("open_time_ms").alias("_t0")).checkpoint(eager=True)
         held = self.bars.held(spark).where(F.col(BATCH) <= F.lit(batch_id)).join(start, SERIES)
-        after = first_arrivals(held.where(F.col("open_time_ms") >= F.col("_t0")).drop(BATCH, "_day"))
+        after = first_arrivals(held.where(F.col("open_time_ms") >= F.col("_t0")).drop(BATCH, PERIOD))
         reach = LOOK_AHEAD + LOOK_BACK + 1
         latest_first = Window.partitionBy(*SERIES).orderBy(F.desc("open_time_ms"))
         earlier = held.where(F.col("open_time_ms") < F.col("_t0")).withColumn("_r", F.dense_rank().over(latest_first))
-        earlier = first_arrivals(earlier.where(F.col("_r") <= reach).drop(BATCH, "_day")).checkpoint(eager=True)
+        earlier = first_arrivals(earlier.where(F.col("_r") <= reach).drop(BATCH, PERIOD)).checkpoint(eager=True)
         # Recompute from the fifth bar before the earliest new bar; anchor the EMA just before the context.
         recompute_from = (
             start.join(
@@ -315,7 +315,7 @@ class ScoreMonitor:
         since_ms = int((earliest - dt.date(1970, 1, 1)).days) * MS_PER_DAY
         dated = scores.drop(BATCH).withColumn("day", utc_date_of_ms("open_time_ms"))
         in_groups = dated.join(groups, ["model_version", "day"], "left_semi").drop("day")
-        recent_bars = bar_rows.where(F.col("open_time_ms") >= F.lit(since_ms)).drop(BATCH, "_day")
+        recent_bars = bar_rows.where(F.col("open_time_ms") >= F.lit(since_ms)).drop(BATCH, PERIOD)
         drift = daily_metric_drift_of(labelled_scores_of(in_groups, recent_bars))
         # Groups whose scores all lack labels yet get no row; record them so older rows are replaced.
         result = groups.join(drift, ["model_version", "day"], "left").select(*DRIFT_SCHEMA.fieldNames())
@@ -324,7 +324,7 @@ class ScoreMonitor:
     def bar_sink(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         inserted = self.bars.new_rows(batch, batch_id).checkpoint(eager=True)
-        write_batch(inserted, self.bars.table, batch_id, [*SERIES, "_day"])
+        self.bars.write(inserted, batch_id)
         scores = self.score_table(spark)
         if scores is None:
             return

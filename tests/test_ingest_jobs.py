@@ -8,10 +8,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from barflow.functions.columns import MS_PER_DAY
 from barflow.plans import history, ingest
 from barflow.plans.refresh import incremental_feature_update
 from barflow.plans.features import build_feature_table
-from barflow.schema import OHLCV_PAGES, SERIES
+from barflow.schema import BAR_VALUES, OHLCV_PAGES, SERIES
 from barflow.sources import paged, tables
 from barflow.sources.pages import UnresolvedFetchError, decode
 from barflow.streaming import bars as stream_bars
@@ -211,6 +212,23 @@ def test_bar_stream_survives_restart_without_loss_or_duplicates(spark, scratch,
         assert held.count() == held.select("exchange", "symbol", "timeframe", "open_time_ms").distinct().count()
 
 
+def test_a_batch_of_many_series_is_stored_in_few_folders(spark, scratch):
+    # Made-up bars of 40 series on two neighbouring days.
+    feed = spark.range(80).select(
+        F.col("id").alias("recv_seq"),
+        F.lit("ex").alias("exchange"),
+        F.concat(F.lit("S"), F.col("id") % 40).alias("symbol"),
+        F.lit("1m").alias("timeframe"),
+        (F.floor(F.col("id") / 40) * MS_PER_DAY).alias("open_time_ms"),
+        *[F.lit(1.0).alias(c) for c in BAR_VALUES],
+        F.lit(T0).alias("received_at"),
+    )
+    stream_bars.FirstArrivalSink(scratch)(feed, 0)
+    folders = {os.path.dirname(path) for path in spark.read.parquet(scratch).inputFiles()}
+    assert len(folders) == 1
+    assert stream_bars.read_bar_table(spark, scratch).count() == 80
+
+
 def test_tick_stream_ends_equal_to_batch_bars(spark, scratch):
     base = data_dir("odd")
     ticks = tables.ticks(spark, base)
