@@ -104,7 +104,8 @@ class SpikeAlertSink:
             "_r", F.dense_rank().over(latest_first)
         )
         context = first_arrivals(earlier.where(F.col("_r") < SPIKE_WINDOW).drop(BATCH, PERIOD, "_r"))
-        window_rows = after.unionByName(context)
+        # Numbering the rows of a series reads them twice.
+        window_rows = after.unionByName(context).checkpoint(eager=True)
         assessed = assess_spikes(window_rows).join(start, SERIES).where(F.col("open_time_ms") >= F.col("_t0"))
         decisions = assessed.select(*DECISION_SCHEMA.fieldNames()).checkpoint(eager=True)
         fresh = decisions.where(F.col("alert"))
