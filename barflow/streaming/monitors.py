@@ -238,7 +238,8 @@ class FeatureTableSink:
                 F.col(STATE_LAST).alias("_lv_in"),
             )
         timed = clean_values(window_bars.withColumn("timestamp", ms_to_timestamp("open_time_ms")))
-        bars = timed.select(*SERIES, "open_time_ms", "timestamp", *BAR_VALUES)
+        # The features read the bars several times.
+        bars = timed.select(*SERIES, "open_time_ms", "timestamp", *BAR_VALUES).checkpoint(eager=True)
         rows = all_features(bars, SERIES, initial=initial, state=True)
         rows = rows.join(recompute_from, SERIES).where(F.col("open_time_ms") >= F.col("_tr"))
         flagged = rows.withColumn("complete", complete(rows, FEATURE_TABLE_COLUMNS[len(SERIES) + 1 :]))
