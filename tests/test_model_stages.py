@@ -137,6 +137,23 @@ def test_boosting_learns_a_planted_signal_and_reloads(spark, scratch):
     assert sum(result.model.feature_importances) == pytest.approx(1.0)
 
 
+def test_training_rows_are_packed_and_their_order_does_not_change_the_model(spark):
+    from pyspark.ml.linalg import Vectors
+
+    from barflow.ml import trees
+    from barflow.ml.boosting import fit_logistic_boosting
+
+    # Made-up training data with a noisy label.
+    rows = [(Vectors.dense([(i * 37) % 101 / 7.0, (i * 11) % 13 / 3.0]), int((i * 37) % 101 + (i * 7) % 60 > 80)) for i in range(300)]
+    data = spark.createDataFrame(rows, ["vec", "target"])
+    cuts = trees.bin_cuts(data, "vec")
+    blocks = trees.blocks_of(data.coalesce(1).withColumn("late", F.lit(False)), "vec", "target", "late", cuts)
+    assert [len(r.bins) for r in blocks.collect()] == [600], "one byte per row and input"
+    backwards = spark.createDataFrame(rows[::-1], ["vec", "target"]).repartition(3)
+    models = [fit_logistic_boosting(df, df, max_rounds=2, depth=3).model for df in (data, backwards)]
+    assert [t.to_dict() for t in models[0].trees] == [t.to_dict() for t in models[1].trees]
+
+
 def test_boosted_regression_stops_on_validation_error(spark):
     from pyspark.ml.linalg import Vectors
 
