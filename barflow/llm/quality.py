@@ -1,12 +1,12 @@
 """Judge texts by their perplexity under a character model of trusted texts.
 
-The model is an interpolated n-gram model with modified Kneser-Ney smoothing. Its counts come from a
-bounded, seeded sample of the documents labelled good and not toxic. N-grams are whole numbers (12 bits
+The model is an interpolated n-gram model with modified Kneser-Ney smoothing. Its counts come from
+half of the documents labelled good and not toxic, all of their text. N-grams are whole numbers (12 bits
 a symbol), so contexts and shorter n-grams are shifts and masks of them, and every step of the
 smoothing is a join of count tables that Spark shards by n-gram: continuation counts from the next
 longer n-grams, context totals, then probabilities order by order.
 
-The most frequent characters of the sample are one symbol each. All others are spelt with two, the upper
+The most frequent characters of these texts are one symbol each. All others are spelt with two, the upper
 and the lower part of their code point, so the model tells every character of every script apart.
 
 Every n-gram counts, however large the model. One of more than MODEL_GRAMS rows is scored in parts of
@@ -42,7 +42,6 @@ ORDER = 5
 BITS = 12
 ALPHABET = 1900
 UPPERS, LOWERS = 0x110000 >> 10, 1 << 10
-TRAIN_DOCS = 10_000
 MODEL_GRAMS = 4_000_000
 SEED = 104_729
 TOP = 0.95
@@ -114,7 +113,7 @@ class Encoder:
 
 
 def _alphabet(texts: DataFrame) -> list[int]:
-    """The most frequent characters of the sample, at most ALPHABET."""
+    """The most frequent characters of the texts, at most ALPHABET."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -275,12 +274,11 @@ def _limits(known: DataFrame) -> DataFrame:
     return tops.select("lang", "middle", (F.col("middle") + SPREAD * spread).alias("highest"))
 
 
-def classify(docs: DataFrame, labels: DataFrame, train_docs: int = TRAIN_DOCS) -> DataFrame:
+def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id, lang, n_chars, perplexity, the limit it is held to, and whether the document is kept."""
     half = F.pmod(F.xxhash64(F.lit(SEED), "doc_id"), F.lit(2))
     trusted = written(trusted_ids(labels).withColumn("half", half), "trusted")
-    sample = trusted.where("half = 0").orderBy(F.xxhash64("doc_id"), "doc_id").limit(train_docs)
-    texts = written(docs.join(sample, "doc_id", "left_semi").select("text"), "trusted-texts")
+    texts = written(docs.join(trusted.where("half = 0"), "doc_id", "left_semi").select("text"), "trusted-texts")
     scored = written(score(docs, *train(texts)), "scores")
     bits = -F.col("logp") / F.greatest("n_chars", F.lit(1))
     limits = written(_limits(scored.where("n_chars > 0").withColumn("bits", bits).join(trusted.where("half = 1"), "doc_id", "left_semi")), "limits")
@@ -302,9 +300,9 @@ def classify(docs: DataFrame, labels: DataFrame, train_docs: int = TRAIN_DOCS) -
     )
 
 
-def good_documents(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
+def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the classifier keeps, with all their columns."""
-    kept = classify(docs, labels, **options).where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
+    kept = classify(docs, labels).where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
     return docs.join(kept, F.col("doc_id") == F.col("_kept_id"), "left_semi")
 
 

@@ -205,3 +205,19 @@ def test_every_character_has_a_spelling_of_its_own(spark):
     scored = {r.doc_id: r for r in quality.score(texts, *quality.train(texts.where("doc_id = 0").select("text"))).collect()}
     assert scored[1].n_chars == scored[2].n_chars == 500
     assert scored[1].logp > 0.7 * scored[2].logp
+
+
+def test_the_quality_model_learns_from_every_text_of_its_half(spark, monkeypatch):
+    class Enough(Exception):
+        pass
+
+    def counted(texts):
+        raise Enough(texts.count())
+
+    # Made-up texts, all of them trusted.
+    docs = spark.range(24_000).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang"), F.col("id").cast("string").alias("text"))
+    labels = docs.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
+    monkeypatch.setattr(quality, "train", counted)
+    with pytest.raises(Enough) as seen:
+        quality.classify(docs, labels)
+    assert seen.value.args[0] > 11_000
