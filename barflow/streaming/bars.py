@@ -26,7 +26,7 @@ from barflow.plans.ingest import BUILD_BARS_FROM_TICKS_SQL, INGEST_BAR_FEED_SQL
 from barflow.schema import BAR_FEED, BAR_KEY, BAR_VALUES, SERIES, TICKS
 from barflow.session import work_path
 from barflow.sources.tables import is_folder, table_path
-from barflow.streaming.tables import earlier_batches, read_batches, run_available, write_batch
+from barflow.streaming.tables import BATCH, earlier_batches, read_batches, run_available, write_batch
 
 # ---------------------------------------------------------------- sources
 
@@ -89,6 +89,10 @@ class FirstArrivalSink:
         """Store the new rows of a batch, in files that follow the size of each period."""
         write_batch(rows.hint("rebalance", F.col(PERIOD)), self.table, batch_id, [PERIOD])
 
+    def inserted(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows that a batch has stored."""
+        return self.held(spark).where(F.col(BATCH) == F.lit(batch_id)).drop(BATCH)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # The held rows are read only from earlier batches' folders, so writing
         # this batch's folder while reading the table is safe, also on a retry.

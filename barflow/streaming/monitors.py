@@ -28,7 +28,7 @@ from barflow.plans.features import BUILD_FEATURE_TABLE_SQL
 from barflow.schema import BAR_FEED, BAR_KEY, BAR_VALUES, FEATURE_TABLE_COLUMNS, SCORES, SERIES
 from barflow.session import work_path
 from barflow.streaming.bars import PERIOD, FirstArrivalSink, read_stream
-from barflow.streaming.tables import BATCH, earlier_batches, read_batches, run_available, series_of, write_batch
+from barflow.streaming.tables import BATCH, earlier_batches, not_rewritten, read_batches, run_available, series_of, stored_batch, write_batch
 
 SPIKE_WINDOW = 20
 
@@ -193,6 +193,7 @@ class FeatureTableSink:
     """
 
     def __init__(self, root: str):
+        self.root = root
         self.bars = FirstArrivalSink(f"{root}/bars")
         self.rows = f"{root}/rows"
 
@@ -202,21 +203,19 @@ class FeatureTableSink:
             return None
         if before_batch is not None:
             held = held.where(F.col(BATCH) < F.lit(before_batch))
-        rest = [c for c in FEATURE_STATE_SCHEMA.fieldNames() if c not in BAR_KEY]
-        latest = held.groupBy(*BAR_KEY).agg(F.max_by(F.struct(*rest), F.col(BATCH)).alias("r"))
-        return latest.select(*BAR_KEY, "r.*")
+        return not_rewritten(held, "open_time_ms").drop(BATCH)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        inserted = self.bars.new_rows(batch, batch_id).checkpoint(eager=True)
-        self.bars.write(inserted, batch_id)
-        start = inserted.groupBy(*SERIES).agg(F.min("open_time_ms").alias("_t0")).checkpoint(eager=True)
+        self.bars(batch, batch_id)
+        inserted = self.bars.inserted(spark, batch_id)
+        start = F.broadcast(stored_batch(inserted.groupBy(*SERIES).agg(F.min("open_time_ms").alias("_t0")), f"{self.root}/starts", batch_id))
         held = self.bars.held(spark).where(F.col(BATCH) <= F.lit(batch_id)).join(start, SERIES)
-        after = first_arrivals(held.where(F.col("open_time_ms") >= F.col("_t0")).drop(BATCH, PERIOD))
+        after = first_arrivals(held.where(F.col("open_time_ms") >= F.col("_t0")).drop(BATCH, PERIOD, "_t0"))
         reach = LOOK_AHEAD + LOOK_BACK + 1
         latest_first = Window.partitionBy(*SERIES).orderBy(F.desc("open_time_ms"))
         earlier = held.where(F.col("open_time_ms") < F.col("_t0")).withColumn("_r", F.dense_rank().over(latest_first))
-        earlier = first_arrivals(earlier.where(F.col("_r") <= reach).drop(BATCH, PERIOD)).checkpoint(eager=True)
+        earlier = stored_batch(first_arrivals(earlier.where(F.col("_r") <= reach).drop(BATCH, PERIOD, "_t0")), f"{self.root}/earlier", batch_id)
         # Recompute from the fifth bar before the earliest new bar; anchor the EMA just before the context.
         recompute_from = (
             start.join(
@@ -231,7 +230,7 @@ class FeatureTableSink:
         initial = None
         previous = self.latest_rows(spark, before_batch=batch_id)
         if previous is not None:
-            initial = previous.join(anchor, BAR_KEY).select(
+            initial = previous.join(F.broadcast(anchor), BAR_KEY).select(
                 *SERIES,
                 F.col("volume_ema_10").alias("_e_in"),
                 (F.lit(-1) - F.col(STATE_SINCE)).alias("_lp_in"),
@@ -239,9 +238,9 @@ class FeatureTableSink:
             )
         timed = clean_values(window_bars.withColumn("timestamp", ms_to_timestamp("open_time_ms")))
         # The features read the bars several times.
-        bars = timed.select(*SERIES, "open_time_ms", "timestamp", *BAR_VALUES).checkpoint(eager=True)
+        bars = stored_batch(timed.select(*SERIES, "open_time_ms", "timestamp", *BAR_VALUES), f"{self.root}/assessed", batch_id)
         rows = all_features(bars, SERIES, initial=initial, state=True)
-        rows = rows.join(recompute_from, SERIES).where(F.col("open_time_ms") >= F.col("_tr"))
+        rows = rows.join(F.broadcast(recompute_from), SERIES).where(F.col("open_time_ms") >= F.col("_tr"))
         flagged = rows.withColumn("complete", complete(rows, FEATURE_TABLE_COLUMNS[len(SERIES) + 1 :]))
         write_batch(flagged.select(*FEATURE_STATE_SCHEMA.fieldNames()), self.rows, batch_id)
 

@@ -11,7 +11,7 @@ latest snapshot per key), reading only the partitions they need.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,8 @@ from barflow.schema import SERIES
 from barflow.sources.tables import _exists
 
 BATCH = "_batch"
+# Most rows, of one series and batch each, that are sent to every task.
+MOST_BROADCAST = 1_000_000
 
 
 def batch_path(table: str, batch_id: int) -> str:
@@ -33,6 +35,12 @@ def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: list[str
     writer.parquet(batch_path(table, batch_id))
 
 
+def stored_batch(df: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """Write rows that a micro-batch reads several times, and read them back."""
+    write_batch(df, table, batch_id)
+    return df.sparkSession.read.schema(df.schema).parquet(batch_path(table, batch_id))
+
+
 def read_batches(
     spark: SparkSession,
     table: str,
@@ -77,3 +85,33 @@ def series_of(df: DataFrame) -> DataFrame:
 
 def earlier_batches(held: DataFrame | None, batch_id: int) -> DataFrame | None:
     return None if held is None else held.where(F.col(BATCH) < F.lit(batch_id))
+
+
+def _starts(held: DataFrame, time: str) -> DataFrame:
+    return held.groupBy(*SERIES, BATCH).agg(F.min(time).alias("_start"))
+
+
+def not_rewritten(held: DataFrame, time: str) -> DataFrame:
+    """The latest version of every row, if each batch writes all rows of its series from some time on.
+
+    A row is the latest if it lies before everything that later batches wrote of its series, so
+    versions needn't be grouped by row.
+    """
+    later = Window.partitionBy(*SERIES).orderBy(BATCH).rowsBetween(1, Window.unboundedFollowing)
+    ends = _starts(held, time).select(*SERIES, BATCH, F.min("_start").over(later).alias("_end"))
+    if ends.count() <= MOST_BROADCAST:
+        ends = F.broadcast(ends)
+    return held.join(ends, [*SERIES, BATCH]).where(F.col("_end").isNull() | (F.col(time) < F.col("_end"))).drop("_end")
+
+
+def latest_versions(held: DataFrame, key: list[str], time: str) -> DataFrame:
+    """The version of each row with the largest batch number, which stays as ``_batch``.
+
+    Only rows that lie where a second batch wrote to their series can have several versions.
+    """
+    second = _starts(held, time).groupBy(*SERIES).agg(F.get(F.sort_array(F.collect_list("_start")), F.lit(1)).alias("_second"))
+    known = held.join(F.broadcast(second), SERIES)
+    alone = F.col("_second").isNull() | (F.col(time) < F.col("_second"))
+    rest = [c for c in held.columns if c not in key]
+    latest = known.where(~alone).groupBy(*key).agg(F.max_by(F.struct(*rest), F.col(BATCH)).alias("_latest"))
+    return known.where(alone).select(*key, *rest).unionByName(latest.select(*key, "_latest.*"))
