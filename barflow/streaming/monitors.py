@@ -324,12 +324,11 @@ class ScoreMonitor:
 
     def bar_sink(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        inserted = self.bars.new_rows(batch, batch_id).checkpoint(eager=True)
-        self.bars.write(inserted, batch_id)
+        self.bars(batch, batch_id)
         scores = self.score_table(spark)
         if scores is None:
             return
-        changed_from = recompute_start(self.bars, spark, inserted, batch_id, LOOK_AHEAD)
+        changed_from = recompute_start(self.bars, spark, self.bars.inserted(spark, batch_id), batch_id, LOOK_AHEAD)
         touched = scores.join(changed_from, SERIES).where(F.col("open_time_ms") >= F.col("_tr"))
         self.refresh(spark, touched.select("model_version", utc_date_of_ms("open_time_ms").alias("day")))
 
