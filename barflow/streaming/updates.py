@@ -18,18 +18,12 @@ from barflow.schema import BAR_FEED, FEATURE_KEY, FEATURE_TABLE_COLUMNS, MODEL_I
 from barflow.session import work_path
 from barflow.streaming.bars import read_stream
 from barflow.streaming.monitors import FEATURE_STATE_SCHEMA, FeatureTableSink
-from barflow.streaming.tables import BATCH, read_batches, run_available, write_batch
+from barflow.streaming.tables import BATCH, latest_versions, read_batches, run_available, write_batch
 
 VALUES = [c for c in FEATURE_TABLE_COLUMNS if c not in FEATURE_KEY]
 TOLERANCE = 1e-9
 
 
-def latest_entries(log: DataFrame) -> DataFrame:
-    """The entry with the largest batch number of each key; the number stays as ``_batch``."""
-    rest = [c for c in log.columns if c not in FEATURE_KEY]
-    return log.groupBy(*FEATURE_KEY).agg(F.max_by(F.struct(*rest), F.col(BATCH)).alias("_e")).select(*FEATURE_KEY, "_e.*")
-
-
 class _BatchLog:
     """A table of one folder per micro-batch next to the maintained feature table."""
 
@@ -65,7 +59,7 @@ class UpdateLogSink(_BatchLog):
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = self.reassessed(batch, batch_id)
-        before = latest_entries(self.entries(batch.sparkSession, batch_id)).where(~F.col("removed"))
+        before = latest_versions(self.entries(batch.sparkSession, batch_id), FEATURE_KEY, "timestamp").where(~F.col("removed"))
         before = before.select(*FEATURE_KEY, F.struct(*VALUES).alias("_old"))
         joined = rows.join(before, FEATURE_KEY, "left")
         known = F.col("_old").isNotNull()
@@ -77,7 +71,7 @@ class UpdateLogSink(_BatchLog):
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The feature table that applying the log gives, with the batch that last changed each row."""
-        held = latest_entries(self.entries(spark)).where(~F.col("removed"))
+        held = latest_versions(self.entries(spark), FEATURE_KEY, "timestamp").where(~F.col("removed"))
         return held.select(*FEATURE_TABLE_COLUMNS, F.col(BATCH).alias("batch_id"))
 
 
@@ -123,7 +117,7 @@ class PredictionSink(_BatchLog):
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The latest prediction of every bar that has one."""
-        return latest_entries(self.entries(spark)).where(F.col("prob_up").isNotNull()).drop(BATCH)
+        return latest_versions(self.entries(spark), FEATURE_KEY, "timestamp").where(F.col("prob_up").isNotNull()).drop(BATCH)
 
 
 def stream_live_predictions(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,11 +10,13 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from barflow.operators.bars import timed_feed
+from barflow.operators.bars import first_arrivals, timed_feed
 from barflow.plans import features, indicators, trades, training
 from barflow.schema import BAR_FEED, FEATURE_KEY, FEATURE_TABLE_COLUMNS, MODEL_INPUTS, SERIES, TICKS
 from barflow.sources import tables
 from barflow.streaming import updates
+from barflow.streaming.monitors import ScoreMonitor
+from barflow.streaming.tables import latest_versions, not_rewritten
 from oracle import assert_frames_match, assert_matches_sql, data_dir
 
 DAY = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
@@ -113,3 +115,30 @@ def test_walk_forward_folds_partition_the_later_rows(spark):
     folds = training.walk_forward_of(made, folds=2).orderBy("fold").collect()
     assert [(r.train_rows, r.validation_rows, r.test_rows) for r in folds] == [(170, 30, 200), (340, 60, 200)]
     assert folds[0].test_to < folds[1].test_from and all(r.accuracy > 0.9 for r in folds)
+
+
+def test_first_arrivals_are_found_without_sorting(spark):
+    rows = _feed(spark, [(2, 0, 1.0, 1.0), (1, 0, 2.0, None), (3, 1, 3.0, 3.0)])
+    first = first_arrivals(rows)
+    assert "SortAggregate" not in first._jdf.queryExecution().executedPlan().toString()
+    assert {(r.recv_seq, r.close, r.volume) for r in first.collect()} == {(1, 2.0, None), (3, 3.0, 3.0)}
+
+
+def test_current_rows_follow_from_where_batches_start(spark):
+    rows = [("a", 1, 0), ("a", 2, 0), ("a", 3, 0), ("a", 2, 1), ("a", 3, 1), ("a", 3, 2), ("b", 1, 0)]
+    held = spark.createDataFrame(rows, "symbol string, time int, _batch long").withColumns({"exchange": F.lit("x"), "timeframe": F.lit("1m")})
+    expected = {("a", 1, 0), ("a", 2, 1), ("a", 3, 2), ("b", 1, 0)}
+    for current in (not_rewritten(held, "time"), latest_versions(held, [*SERIES, "time"], "time")):
+        assert {(r.symbol, r.time, r._batch) for r in current.collect()} == expected
+
+
+def test_new_bars_are_not_computed_twice(spark, scratch, monkeypatch):
+    feed = _feed(spark, [(i, i, 1.0, 1.0) for i in range(3)])
+
+    def refused(*_, **__):
+        raise AssertionError("a checkpoint computes its rows twice")
+
+    monkeypatch.setattr(type(feed), "checkpoint", refused)
+    monitor = ScoreMonitor(scratch)
+    monitor.bar_sink(feed, 0)
+    assert monitor.bars.held(spark).count() == 3
