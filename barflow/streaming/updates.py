@@ -18,7 +18,7 @@ from barflow.schema import BAR_FEED, FEATURE_KEY, FEATURE_TABLE_COLUMNS, MODEL_I
 from barflow.session import work_path
 from barflow.streaming.bars import read_stream
 from barflow.streaming.monitors import FEATURE_STATE_SCHEMA, FeatureTableSink
-from barflow.streaming.tables import BATCH, latest_versions, read_batches, run_available, write_batch
+from barflow.streaming.tables import BATCH, latest_versions, not_rewritten, read_batches, run_available, write_batch
 
 VALUES = [c for c in FEATURE_TABLE_COLUMNS if c not in FEATURE_KEY]
 TOLERANCE = 1e-9
@@ -117,7 +117,7 @@ class PredictionSink(_BatchLog):
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The latest prediction of every bar that has one."""
-        return latest_versions(self.entries(spark), FEATURE_KEY, "timestamp").where(F.col("prob_up").isNotNull()).drop(BATCH)
+        return not_rewritten(self.entries(spark), "timestamp").where(F.col("prob_up").isNotNull()).drop(BATCH)
 
 
 def stream_live_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
