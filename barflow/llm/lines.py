@@ -37,7 +37,6 @@ COUNTER_BITS = 22
 SLICES = 64
 FIRST_TRIES = 16
 SLICE_LINES = 2000
-SAMPLE = 64
 SHORT = 48
 PLACE = ["doc_id", "line"]
 
@@ -60,7 +59,8 @@ def word_counts(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             for _, _, words, _ in _line_words(texts_in(batch.column("text"))):
                 np.add.at(total, (words >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), 1)
-        yield pa.RecordBatch.from_pydict({"slice": list(range(SLICES)), "counts": [x.tobytes() for x in np.split(total.astype(np.uint64), SLICES)]}, schema)
+        for part, counts in enumerate(np.split(total, SLICES)):
+            yield pa.RecordBatch.from_pydict({"slice": [part], "counts": [counts.tobytes()]}, schema)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -219,9 +219,8 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, rarity: Rarity, percent: int)
 
 def _near_repeats(docs: DataFrame, offers: DataFrame, rarity: Rarity, percent: int) -> DataFrame:
     """(doc_id, line) of the lines that are similar to an earlier one; offers has a row for each word a line offers."""
-    # Words that very many lines offer show up in a sample of the lines.
-    sampled = offers.where(F.pmod(F.xxhash64(*PLACE), F.lit(SAMPLE)) == 0).groupBy("key").agg((F.count("*") * SAMPLE).alias("n"))
-    crowded = written(sampled.where(F.col("n") > SLICE_LINES).select("key", F.ceil(F.col("n") / SLICE_LINES).cast("int").alias("slices")), "crowded-words")
+    counted = offers.groupBy("key").agg(F.count("*").alias("n"))
+    crowded = written(counted.where(F.col("n") > SLICE_LINES).select("key", F.ceil(F.col("n") / SLICE_LINES).cast("int").alias("slices")), "crowded-words")
     slice_of = F.pmod(F.xxhash64(F.lit(1), *PLACE), F.coalesce("slices", F.lit(1))).cast("int")
     sliced = offers.join(broadcast_if_small(crowded), "key", "left").withColumn("slice", slice_of).withColumn("side", F.lit(0))
     tried = written(_candidates(sliced, ["key", "slice"], percent, FIRST_TRIES), "line-pairs")

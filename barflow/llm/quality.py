@@ -34,7 +34,7 @@ from pyarrow import dataset, fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm.tables import arrow_uri, documents, written
+from barflow.llm.tables import arrow_uri, broadcast_if_small, documents, written
 from barflow.llm.words import texts_in
 from barflow.session import work_path
 
@@ -302,8 +302,9 @@ def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the classifier keeps, with all their columns."""
-    kept = classify(docs, labels).where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id") == F.col("_kept_id"), "left_semi")
+    kept = written(classify(docs, labels).where("kept").select(F.col("doc_id").alias("_kept_id")).distinct(), "kept")
+    # With few ids the texts stay where they are; shuffling them takes far more memory than the ids do.
+    return docs.join(broadcast_if_small(kept), F.col("doc_id") == F.col("_kept_id"), "left_semi")
 
 
 def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:

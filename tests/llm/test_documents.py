@@ -78,7 +78,6 @@ def test_repeated_lines_equal_brute_force(spark, monkeypatch, slice_lines):
     """
     monkeypatch.setattr(lines, "SLICE_LINES", slice_lines)
     monkeypatch.setattr(lines, "FIRST_TRIES", 16 if slice_lines > 3 else 1)
-    monkeypatch.setattr(lines, "SAMPLE", 64 if slice_lines > 3 else 1)
     rng = random.Random(6)
     long = _text(5, 200).split()
     made = [long[s : s + 40] for s in rng.sample(range(160), 40)]
@@ -95,6 +94,21 @@ def test_repeated_lines_equal_brute_force(spark, monkeypatch, slice_lines):
     assert found == _repeated_lines(texts) and found
 
 
+def test_every_line_counts_towards_a_crowded_word(spark, monkeypatch):
+    class Enough(Exception):
+        pass
+
+    def dealt(offers, *_):
+        raise Enough({row["slices"] for row in offers.select("slices").collect()})
+
+    monkeypatch.setattr(lines, "SLICE_LINES", 4)
+    monkeypatch.setattr(lines, "_candidates", dealt)
+    offers = spark.range(20).select(F.col("id").alias("doc_id"), F.lit(0).alias("line"), F.lit(7).alias("key"))
+    with pytest.raises(Enough) as seen:
+        lines._near_repeats(None, offers, None, 75)
+    assert seen.value.args[0] == {5}
+
+
 def test_cleaned_documents_lose_their_repeats(spark):
     base = _text(3, 30)
     texts = [f"{base}\nshort line", f"{_text(4, 20)}\n{base}x", None, "short line\n\n" + base + " more", base]
