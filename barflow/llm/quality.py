@@ -181,10 +181,8 @@ class Scorer:
 
     loaded: dict[tuple[str, int], Scorer] = {}
 
-    def __init__(self, encoder: Encoder, model: pd.DataFrame, part: int = 0, parts: int = 1):
-        self.encoder, self.part, self.parts, self.tables = encoder, part, parts, {}
-        for order, rows in model.sort_values(["order", "gram"]).groupby("order"):
-            self.tables[int(order)] = rows["gram"].to_numpy(np.int64), rows["value"].to_numpy(np.float32)
+    def __init__(self, encoder: Encoder, tables: dict[int, tuple[np.ndarray, np.ndarray]], part: int = 0, parts: int = 1):
+        self.encoder, self.tables, self.part, self.parts = encoder, tables, part, parts
 
     @classmethod
     def load(cls, encoder: Encoder, uri: str, part: int, parts: int) -> Scorer:
@@ -192,14 +190,22 @@ class Scorer:
         if (uri, part) not in cls.loaded:
             cls.loaded.clear()
             store, root = fs.FileSystem.from_uri(uri)
-            held = []
-            for batch in dataset.dataset(root, filesystem=store, format="parquet").to_batches(columns=["order", "gram", "value"]):
-                order, gram = (batch.column(c).to_numpy() for c in ("order", "gram"))
+            held: dict[int, list] = {}
+            # Read ahead, a model would be in memory twice.
+            batches = dataset.dataset(root, filesystem=store, format="parquet").to_batches(columns=["order", "gram", "value"], batch_readahead=1, fragment_readahead=1)
+            for batch in batches:
+                order, gram, value = (batch.column(c).to_numpy() for c in ("order", "gram", "value"))
                 # N-grams of one or two symbols are in every part.
                 own = (np.abs(order) <= 2) | (_part_of(np.where(order > 0, gram >> BITS, gram), parts) == part)
-                held.append(pd.DataFrame({"order": order[own], "gram": gram[own], "value": batch.column("value").to_numpy()[own].astype(np.float32)}))
-            model = pd.concat(held) if held else pd.DataFrame({"order": [], "gram": [], "value": []})
-            cls.loaded[uri, part] = cls(encoder, model, part, parts)
+                for k in np.unique(order[own]).tolist():
+                    rows = own & (order == k)
+                    held.setdefault(k, []).append((gram[rows], value[rows].astype(np.float32)))
+            tables = {}
+            for k in list(held):
+                grams, values = (np.concatenate(x) for x in zip(*held.pop(k)))
+                at = np.argsort(grams)
+                tables[k] = grams[at], values[at]
+            cls.loaded[uri, part] = cls(encoder, tables, part, parts)
         return cls.loaded[uri, part]
 
     def _find(self, order: int, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

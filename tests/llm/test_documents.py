@@ -235,3 +235,24 @@ def test_the_quality_model_learns_from_every_text_of_its_half(spark, monkeypatch
     with pytest.raises(Enough) as seen:
         quality.classify(docs, labels)
     assert seen.value.args[0] > 11_000
+
+
+def test_model_is_loaded_without_copies(scratch):
+    import tracemalloc
+
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from barflow.llm.quality import Encoder, Scorer
+
+    n = 1_000_000
+    grams = np.random.default_rng(1).permutation(n)
+    pq.write_table(pa.table({"order": np.where(grams % 2, 3, -3).astype(np.int32), "gram": grams, "value": grams / 2}), f"{scratch}/model.parquet")
+    tracemalloc.start()
+    scorer = Scorer.load(Encoder([]), f"file://{scratch}", 0, 1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    found, values = scorer._find(3, np.array([1, 2, 9]))
+    assert found.tolist() == [True, False, True] and values[[0, 2]].tolist() == [0.5, 4.5]
+    assert peak < 40 * n, "an n-gram takes 12 bytes, and while they are sorted not much more"
