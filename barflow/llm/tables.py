@@ -8,18 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barflow.session import work_path
-
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write df to a new folder of shared storage and read it back.
-
-    The result depends on no executor and no earlier stage, and Spark knows its true size when it
-    chooses how to join it.
-    """
-    path = work_path(df.sparkSession, name, fresh=True)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from barflow.session import written
 
 
 def arrow_uri(spark: SparkSession, path: str) -> str:

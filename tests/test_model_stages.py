@@ -166,3 +166,23 @@ def test_boosted_regression_stops_on_validation_error(spark):
     assert result.curve[result.best_round] == min(result.curve)
     mse = result.model.transform(val).agg(F.avg((F.col("prediction") - F.col("y")) ** 2)).first()[0]
     assert mse == pytest.approx(result.curve[result.best_round], rel=1e-9)
+
+
+def test_splits_found_from_keys_equal_numbered_ones(spark):
+    from barflow.ml.splits import chrono_split_of, with_chrono_split
+
+    rows = [("x", name, "1m", i) for name, n in (("a", 1), ("b", 7), ("c", 90)) for i in range(n)]
+    table = spark.createDataFrame(rows, "exchange string, symbol string, timeframe string, i long")
+    table = table.select("exchange", "symbol", "timeframe", F.timestamp_millis(F.col("i") * 60_000).alias("timestamp"))
+    expected, found = ({tuple(r) for r in df.select("symbol", "timestamp", "split").collect()} for df in (chrono_split_of(table), with_chrono_split(table)))
+    assert found == expected and len(found) == 98
+
+
+def test_bin_limits_are_quantiles_of_all_rows(spark, monkeypatch):
+    from barflow.ml import trees
+
+    rows = spark.range(9000, numPartitions=3).select(F.array((F.col("id") * 7 % 9000).cast("double"), F.lit(1.0)).alias("x"))
+    monkeypatch.setattr(trees, "SORTED_ROWS", 2000)
+    cuts, constant = trees.bin_cuts(rows, "x")
+    assert len(cuts) == 255 and constant.tolist() == [1.0]
+    assert max(abs(cut - 9000 * i / 256) for i, cut in enumerate(cuts, 1)) < 9000 / 1024 + 1
