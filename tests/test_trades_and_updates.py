@@ -6,6 +6,7 @@ All bars and trades built here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,20 +104,39 @@ def test_newest_bars_are_scored_and_agree_with_the_batch_job(spark, scratch):
     assert both.count() == stored.count() < live.count()
 
 
-def test_walk_forward_folds_partition_the_later_rows(spark):
-    rows = 600
+def _made_features(spark, rows):
+    """Made-up feature rows of one series; the label is whether the price changed upwards."""
     made = spark.range(rows).select(
         *[F.lit("x").alias(c) for c in SERIES],
         F.timestamp_millis(F.lit(DAY_MS) + F.col("id") * 60_000).alias("timestamp"),
         *[(F.hash("id", F.lit(c)) % 100).cast("double").alias(c) for c in MODEL_INPUTS],
         F.lit(1.0).alias("future_close"),
     )
-    made = made.withColumn("target", (F.col("price_change") > 0).cast("int"))
-    folds = training.walk_forward_of(made, folds=2).orderBy("fold").collect()
+    return made.withColumn("target", (F.col("price_change") > 0).cast("int"))
+
+
+def test_walk_forward_folds_partition_the_later_rows(spark):
+    folds = training.walk_forward_of(_made_features(spark, 600), folds=2).orderBy("fold").collect()
     assert [(r.train_rows, r.validation_rows, r.test_rows) for r in folds] == [(170, 30, 200), (340, 60, 200)]
     assert folds[0].test_to < folds[1].test_from and all(r.accuracy > 0.9 for r in folds)
 
 
+def test_training_stores_only_packed_rows_and_scoring_builds_features_once(spark, monkeypatch):
+    stored, built, made = [], [], _made_features(spark, 300)
+    checkpoint = type(made).checkpoint
+
+    def recorded(df, *args, **kwargs):
+        stored.append(df.columns)
+        return checkpoint(df, *args, **kwargs)
+
+    monkeypatch.setattr(type(made), "checkpoint", recorded)
+    monkeypatch.setattr(training.boosting, "fit_logistic_boosting", partial(training.boosting.fit_logistic_boosting, max_rounds=2))
+    monkeypatch.setattr(training, "build_feature_table", lambda *_: built.append(1) or made)
+    assert training.score_with_saved_model(spark, "").count() == 300 and len(built) == 1
+    training.walk_forward_of(made, folds=1)
+    assert {tuple(columns) for columns in stored} == {("held_out", "bins", "y", "margin")}
+
+
 def test_first_arrivals_are_found_without_sorting(spark):
     rows = _feed(spark, [(2, 0, 1.0, 1.0), (1, 0, 2.0, None), (3, 1, 3.0, 3.0)])
     first = first_arrivals(rows)
