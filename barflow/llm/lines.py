@@ -25,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -60,29 +60,39 @@ def word_counts(docs: DataFrame) -> np.ndarray:
             for _, _, words, _ in _line_words(texts_in(batch.column("text"))):
                 np.add.at(total, (words >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), 1)
         for part, counts in enumerate(np.split(total, SLICES)):
-            yield pa.RecordBatch.from_pydict({"slice": [part], "counts": [counts.tobytes()]}, schema)
+            at = np.flatnonzero(counts)
+            yield pa.RecordBatch.from_pydict({"slice": [part], "at": [at.astype(np.int32).tobytes()], "counts": [counts[at].tobytes()]}, schema)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for part, counts in zip(batch.column("slice").to_pylist(), batch.column("counts").to_pylist()):
-                sums[part] = sums.get(part, 0) + np.frombuffer(counts, np.uint64)
-        yield pa.RecordBatch.from_pydict({"slice": list(sums), "counts": [x.tobytes() for x in sums.values()]}, schema)
-
-    schema = pa.schema([("slice", pa.int32()), ("counts", pa.binary())])
-    kind = "slice int, counts binary"
-    # Each task counts on its own; the tables are added up slice by slice.
+            for part, at, counts in zip(*batch.columns):
+                total = sums.setdefault(part.as_py(), np.zeros((1 << COUNTER_BITS) // SLICES, np.int64))
+                total[np.frombuffer(at.as_buffer(), np.int32)] += np.frombuffer(counts.as_buffer(), np.int64)
+        for part, total in sums.items():
+            at = np.flatnonzero(total)
+            yield pa.RecordBatch.from_pydict({"slice": [part], "at": [at.astype(np.int32).tobytes()], "counts": [total[at].tobytes()]}, schema)
+
+    schema = pa.schema([("slice", pa.int32()), ("at", pa.binary()), ("counts", pa.binary())])
+    kind = "slice int, at binary, counts binary"
+    # Each task counts on its own and passes on what it has met; the counts are added up slice by slice.
     parts = docs.select("text").mapInArrow(count, kind).repartition(SLICES, "slice").mapInArrow(add, kind).collect()
-    table = [np.frombuffer(row["counts"], np.uint64) for row in sorted(parts, key=lambda r: r["slice"])]
-    return np.concatenate(table) if table else np.zeros(1 << COUNTER_BITS, np.uint64)
+    table = np.zeros((SLICES, (1 << COUNTER_BITS) // SLICES), np.int64)
+    for row in parts:
+        table[row["slice"], np.frombuffer(row["at"], np.int32)] = np.frombuffer(row["counts"], np.int64)
+    return table.ravel()
+
+
+def _level(counts):
+    """How common words with these counts are, in steps of a quarter of a doubling."""
+    return np.ceil(4 * np.log2(counts + 1.0)).astype(np.uint8)
 
 
 class Rarity:
     """Turns word hashes into numbers that put rare words first; equal words keep equal numbers."""
 
     def __init__(self, docs: DataFrame):
-        levels = np.ceil(4 * np.log2(word_counts(docs).astype(np.float64) + 1)).astype(np.uint8)
-        self.levels = docs.sparkSession.sparkContext.broadcast(levels)
+        self.levels = docs.sparkSession.sparkContext.broadcast(_level(word_counts(docs)))
 
     def line_sets(self, texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """For lines with words: number of the text, number of the line, distinct words in order of rarity, their offsets."""
@@ -114,7 +124,9 @@ def _bits_apart(bits: np.ndarray, more: np.ndarray, size: np.ndarray, a: np.ndar
 
 
 def describe_lines(docs: DataFrame, rarity: Rarity, percent: int) -> DataFrame:
-    """(doc_id, line, id, size, bits, more_bits, keys): each line's set as a digest, its size and signature, and its rarest words."""
+    """(doc_id, line, id, size, bits, more_bits, keys, common): each line's set as a digest, its size and signature, and its rarest
+    words. common holds those of them that more than SLICE_LINES lines may offer."""
+    crowd = _level(SLICE_LINES + 1)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,39 +139,40 @@ def describe_lines(docs: DataFrame, rarity: Rarity, percent: int) -> DataFrame:
                 prefix = np.where(100 * size >= percent * (size + 1), size - (percent * size + 99) // 100 + 1, 0)
                 at = np.arange(len(items)) - np.repeat(offsets[:-1], size) < np.repeat(prefix, size)
                 mixed = mix64(items)
-                keys = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(prefix)), pa.int32()), pa.array((mixed[at] >> np.uint64(32)).astype(np.uint32).view(np.int32)))
+                keys, common = (
+                    pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(some))[np.append(offsets[:-1], len(some))], pa.int32()), pa.array((mixed[some] >> np.uint64(32)).astype(np.uint32).view(np.int32)))
+                    for some in (at, at & (items >> np.uint64(56) >= crowd))
+                )
                 bits, more = _signatures(mixed, offsets, size)
-                columns = [ids.take(pa.array(text)), pa.array(line, pa.int32()), pa.array(np.add.reduceat(mixed, offsets[:-1]).view(np.int64)), pa.array(size, pa.int32()), pa.array(bits.view(np.int64)), pa.array(more.view(np.int64)), keys]
-                yield pa.RecordBatch.from_arrays(columns, [*PLACE, "id", "size", "bits", "more_bits", "keys"])
+                columns = [ids.take(pa.array(text)), pa.array(line, pa.int32()), pa.array(np.add.reduceat(mixed, offsets[:-1]).view(np.int64)), pa.array(size, pa.int32()), pa.array(bits.view(np.int64)), pa.array(more.view(np.int64)), keys, common]
+                yield pa.RecordBatch.from_arrays(columns, [*PLACE, "id", "size", "bits", "more_bits", "keys", "common"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(digest, "doc_id long, line int, id long, size int, bits long, more_bits long, keys array<int>")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(digest, "doc_id long, line int, id long, size int, bits long, more_bits long, keys array<int>, common array<int>")
 
 
-def _candidates(offers: DataFrame, group: list[str], percent: int, tries: int | None) -> DataFrame:
-    """Pairs of a line and an earlier one that pass all filters, from lines that offer the same word.
+def _candidates(offers: DataFrame, group: Column, percent: int, tries: int | None) -> DataFrame:
+    """Pairs of a line and an earlier one that pass all filters, from lines with the same group, a long.
 
-    With tries, only that many of each line's likeliest partners are given, and one row with the word but
-    without a partner if there were more. side 1 marks lines that look for a partner among those of side 2; 0 is both.
+    With tries, only that many of each line's likeliest partners are given, and one row with the word, which
+    is the upper half of the group, but without a partner if there were more. side 1 marks lines that look
+    for a partner among those of side 2; 0 is both.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
             rows = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch]).combine_chunks()
-            last = np.logical_and.reduce([rows.column(c).to_numpy() == rows.column(c)[len(rows) - 1].as_py() for c in group])
-            whole = int(np.argmax(last))
+            groups = rows.column("group").to_numpy()
+            whole = int(np.argmax(groups == groups[-1]))
             yield from compared(rows.slice(0, whole))
             held = rows.slice(whole)
         if held is not None:
             yield from compared(held)
 
     def compared(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        key, doc, line, size, pos, bits, more, side = (rows.column(c).to_numpy() for c in ("key", *PLACE, "size", "pos", "bits", "more_bits", "side"))
+        by_size = np.lexsort((rows.column("size").to_numpy(), rows.column("group").to_numpy()))
+        run, doc, line, size, pos, bits, more, side = (rows.column(c).to_numpy()[by_size] for c in ("group", *PLACE, "size", "pos", "bits", "more_bits", "side"))
         bits, more = bits.view(np.uint64), more.view(np.uint64)
-        run = np.zeros(len(rows), np.int64)
-        for c in group:
-            run[1:] |= np.diff(rows.column(c).to_numpy()) != 0
-        run = np.cumsum(run)
         found, at, step = [], np.arange(len(rows)), 0
         while len(at):
             # Lines are in order of size: what is too short for the next one is so for all after it.
@@ -188,10 +201,11 @@ def _candidates(offers: DataFrame, group: list[str], percent: int, tries: int |
         else:
             rank = np.zeros(len(late))
         left_out = rank == (tries or -1)
-        columns = [pa.array(doc[late]), pa.array(line[late]), pa.array(doc[early], mask=left_out), pa.array(line[early], mask=left_out), pa.array(key[late], mask=~left_out)]
+        columns = [pa.array(doc[late]), pa.array(line[late]), pa.array(doc[early], mask=left_out), pa.array(line[early], mask=left_out), pa.array((run[late] >> 32).astype(np.int32), mask=~left_out)]
         yield pa.RecordBatch.from_arrays(columns, [*PLACE, "early_doc", "early_line", "key"])
 
-    dealt = offers.select(*group, *PLACE, "size", "pos", "bits", "more_bits", "side").repartition(*group).sortWithinPartitions(*group, "size")
+    # Spark sorts by a single number several times faster than by several columns.
+    dealt = offers.select(group.alias("group"), *PLACE, "size", "pos", "bits", "more_bits", "side").repartition("group").sortWithinPartitions("group")
     return dealt.mapInArrow(search, "doc_id long, line int, early_doc long, early_line int, key int").distinct()
 
 
@@ -217,18 +231,23 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, rarity: Rarity, percent: int)
     return joined.where(100 * shared >= percent * (F.size("items") + F.size("early_items") - shared)).select(*PLACE).distinct()
 
 
-def _near_repeats(docs: DataFrame, offers: DataFrame, rarity: Rarity, percent: int) -> DataFrame:
-    """(doc_id, line) of the lines that are similar to an earlier one; offers has a row for each word a line offers."""
-    counted = offers.groupBy("key").agg(F.count("*").alias("n"))
+def _near_repeats(docs: DataFrame, offers: DataFrame, rarity: Rarity, percent: int, common: DataFrame | None = None) -> DataFrame:
+    """(doc_id, line) of the lines that are similar to an earlier one; offers has a row for each word a line offers.
+
+    common has those of all words that more than SLICE_LINES lines may offer; without it, all offers are counted.
+    """
+    common = offers if common is None else common
+    counted = common.groupBy("key").agg(F.count("*").alias("n"))
     crowded = written(counted.where(F.col("n") > SLICE_LINES).select("key", F.ceil(F.col("n") / SLICE_LINES).cast("int").alias("slices")), "crowded-words")
     slice_of = F.pmod(F.xxhash64(F.lit(1), *PLACE), F.coalesce("slices", F.lit(1))).cast("int")
     sliced = offers.join(broadcast_if_small(crowded), "key", "left").withColumn("slice", slice_of).withColumn("side", F.lit(0))
-    tried = written(_candidates(sliced, ["key", "slice"], percent, FIRST_TRIES), "line-pairs")
+    word_and_slice = F.shiftleft(F.col("key").cast("long"), 32).bitwiseOR(F.col("slice").cast("long"))
+    tried = written(_candidates(sliced, word_and_slice, percent, FIRST_TRIES), "line-pairs")
     near = written(_confirmed(docs, tried.where("early_doc is not null"), rarity, percent), "near-repeats")
 
     # What has found no match goes on to all partners that were left out, or lie in other slices.
     left_out = tried.where("early_doc is null").select("key", *PLACE)
-    far = sliced.where("slices > 1").select("key", *PLACE)
+    far = common.join(broadcast_if_small(crowded), "key").select("key", *PLACE)
     unmatched = written(left_out.unionByName(far).distinct().join(near, PLACE, "left_anti"), "unmatched-lines")
     if unmatched.isEmpty():
         return near
@@ -238,7 +257,8 @@ def _near_repeats(docs: DataFrame, offers: DataFrame, rarity: Rarity, percent: i
     parts = seeking.select("key", F.col("slice").alias("part")).distinct()
     right = sliced.join(broadcast_if_small(written(parts, "parts")), "key").withColumn("side", F.lit(2))
     columns = ["key", "slice", "part", *PLACE, "size", "pos", "bits", "more_bits", "side"]
-    rest = written(_candidates(left.select(*columns).unionByName(right.select(*columns)), ["key", "slice", "part"], percent, None), "line-pairs")
+    # Should two groups share a hash, more lines are compared.
+    rest = written(_candidates(left.select(*columns).unionByName(right.select(*columns)), F.xxhash64("key", "slice", "part"), percent, None), "line-pairs")
     return near.unionByName(_confirmed(docs, rest, rarity, percent)).distinct()
 
 
@@ -251,7 +271,8 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     repeats = broadcast_if_small(written(classes.select("id", "first"), "repeats"))
     firsts = lines.join(repeats, "id", "left").where(F.col("first").isNull() | (place == F.col("first")))
     offers = firsts.select(F.posexplode("keys").alias("pos", "key"), *PLACE, "size", "bits", "more_bits")
-    near = written(_near_repeats(docs, offers, rarity, percent), "near-repeats")
+    common = firsts.select(F.explode("common").alias("key"), *PLACE)
+    near = written(_near_repeats(docs, offers, rarity, percent, common), "near-repeats")
     equal = lines.select("id", *PLACE).join(repeats, "id").where(place != F.col("first")).select(*PLACE)
     return written(equal.unionByName(near).groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines")), "removed-lines")
 
@@ -277,5 +298,7 @@ def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = documents(spark, base_dir)
     removed = broadcast_if_small(repeated_lines(docs), 1_000_000)
     joined = docs.join(removed, "doc_id", "left").select("doc_id", "text", F.coalesce("lines", F.array().cast("array<int>")).alias("removed_lines"))
-    text = F.when(F.size("removed_lines") > 0, _without("text", "removed_lines")).otherwise(F.col("text"))
+    shorter = F.size("removed_lines") > 0
+    # Texts that stay as they are need not pass through Python.
+    text = F.when(shorter, _without(F.when(shorter, F.col("text")), "removed_lines")).otherwise(F.col("text"))
     return joined.select("doc_id", text.alias("text"), "removed_lines")

@@ -15,10 +15,6 @@ import pyarrow as pa
 BLOCK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
 
 
 def mix64(x: np.ndarray) -> np.ndarray:
@@ -73,7 +69,11 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     """A 64-bit hash of values[start:end] for every span; equal contents have equal hashes."""
     up, down = _PowerTable.upto(max(len(values), BLOCK_BYTES + (BLOCK_BYTES >> 2)))
     sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * up[: len(values)], out=sums[1:])
+    terms = sums[1:]
+    terms[:] = values
+    terms += np.uint64(1)
+    terms *= up[: len(values)]
+    np.cumsum(terms, out=terms)
     return mix64((sums[ends] - sums[starts]) * down[starts])
 
 
@@ -84,10 +84,12 @@ def word_hashes(texts: list[bytes], lower: bool = True) -> tuple[np.ndarray, np.
     """
     data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
     lengths = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
-    space = _IS_SPACE[data]
+    space = (data == 0x20) | (data - np.uint8(0x09) < 5)
     edge = np.flatnonzero(np.diff(space, prepend=True))
     starts, ends = edge[::2], edge[1::2]
-    hashes = span_hashes(_LOWER[data] if lower else data, starts, ends)
+    if lower:
+        data = data + np.uint8(32) * (data - np.uint8(65) < 26)
+    hashes = span_hashes(data, starts, ends)
     offsets = np.searchsorted(starts, np.concatenate([[0], np.cumsum(lengths)]))
     return hashes, offsets
 

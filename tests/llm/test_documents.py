@@ -109,6 +109,22 @@ def test_every_line_counts_towards_a_crowded_word(spark, monkeypatch):
     assert seen.value.args[0] == {5}
 
 
+def test_only_words_that_may_be_crowded_are_marked(spark, monkeypatch):
+    monkeypatch.setattr(lines, "SLICE_LINES", 3)
+    docs = spark.createDataFrame([(i, f"often rare{i}") for i in range(4)], "doc_id long, text string")
+    found = lines.describe_lines(docs, lines.Rarity(docs), 25).collect()
+    assert {(len(r["keys"]), len(r["common"])) for r in found} == {(2, 1)}
+
+
+def test_word_counts_send_only_words_that_occur(spark, monkeypatch):
+    sent = []
+    docs = spark.createDataFrame([(i, "a b b") for i in range(4)], "doc_id long, text string").repartition(4)
+    collect = type(docs).collect
+    monkeypatch.setattr(type(docs), "collect", lambda self: sent.append(collect(self)) or sent[-1])
+    assert sorted(n for n in lines.word_counts(docs).tolist() if n) == [4, 8]
+    assert sum(len(row["counts"]) for rows in sent for row in rows) == 2 * 8
+
+
 def test_cleaned_documents_lose_their_repeats(spark):
     base = _text(3, 30)
     texts = [f"{base}\nshort line", f"{_text(4, 20)}\n{base}x", None, "short line\n\n" + base + " more", base]
